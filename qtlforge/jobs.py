@@ -226,3 +226,62 @@ region_lead_snps = _analysis("region_lead_snps")
 region_extents = _analysis("region_extents")
 genes_in_regions = _analysis("genes_in_regions")
 score_density = _analysis("score_density")
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh output root and checkpoint folder for one run of a stream."""
+    import uuid
+
+    from qtlforge.session import shared_dir
+
+    base = f"{shared_dir(spark)}/qtlforge-streams/{name}-{uuid.uuid4().hex}"
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def gwas_upload_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the GWAS uploads through the running lead-SNP state."""
+    from qtlforge.sources.tables import table_path
+    from qtlforge.streaming.gwas_leads import current_leads, start_gwas_lead_stream
+
+    wh = _wh(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "gwas_upload_leads")
+    _run(start_gwas_lead_stream(
+        spark, table_path(tables_dir, "gwas_stats"), wh.inputs.snp_positions, wh.inputs.search_regions, out, checkpoint
+    ))
+    return current_leads(spark, out)
+
+
+def incremental_qtl_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the association deliveries into a slice-replacing fact_qtl."""
+    from qtlforge.sources.tables import table_path
+    from qtlforge.streaming.qtl_stream import current_fact_qtl, start_qtl_stream
+
+    wh = _wh(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "incremental_qtl_load")
+    _run(start_qtl_stream(
+        spark, table_path(tables_dir, "qtl_raw"), wh.table("dim_tissue"), wh.table("dim_gene"),
+        wh.table("dim_data_source"), out, checkpoint,
+    ))
+    return current_fact_qtl(spark, out)
+
+
+def incremental_expression_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the matrix lines into an append-only fact_expr."""
+    from qtlforge.sources.tables import table_path
+    from qtlforge.streaming.expression_stream import current_fact_expr, start_expression_stream
+
+    wh = _wh(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "incremental_expression_load")
+    _run(start_expression_stream(
+        spark, table_path(tables_dir, "gct_lines"), wh.sample_labels(), wh.table("dim_tissue"), wh.table("dim_gene"),
+        wh.table("dim_data_source"), out, checkpoint,
+    ))
+    return current_fact_expr(spark, out)

@@ -43,16 +43,12 @@ def stub_pieces(dim_tissue: DataFrame) -> DataFrame:
     return dim_tissue.select("tissue_id", F.explode(F.array_distinct(pieces)).alias("_piece"))
 
 
-def qtl_file_inventory(qtl_raw: DataFrame, dim_tissue: DataFrame, dim_data_source: DataFrame) -> DataFrame:
-    """One row per delivery (file_path, delivered_at): row count, tissue key,
-    number of matching tissues, the tissue when exactly one matches, the
-    source, and whether it is the latest delivery of its (source, tissue)."""
-    deliveries = (
-        qtl_deliveries(qtl_raw).groupBy("file_path", "delivered_at").agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    files = deliveries.select("file_path").distinct().withColumn("tissue_key", tissue_key(F.col("file_path")))
+def file_tissues(files: DataFrame, dim_tissue: DataFrame) -> DataFrame:
+    """Per distinct ``file_path``: its tissue key, the number of tissues whose
+    stub contains the key, and the tissue when exactly one does."""
+    files = files.withColumn("tissue_key", tissue_key(F.col("file_path")))
     pieces = stub_pieces(dim_tissue)
-    matched = (
+    return (
         files.join(pieces, files["tissue_key"] == pieces["_piece"], "left")
         .groupBy("file_path", "tissue_key")
         .agg(F.count_distinct("tissue_id").cast("int").alias("n_matches"), F.min("tissue_id").alias("_tid"))
@@ -61,6 +57,16 @@ def qtl_file_inventory(qtl_raw: DataFrame, dim_tissue: DataFrame, dim_data_sourc
             F.when(F.col("n_matches") == 1, F.col("_tid")).cast("tinyint").alias("tissue_id"),
         )
     )
+
+
+def qtl_file_inventory(qtl_raw: DataFrame, dim_tissue: DataFrame, dim_data_source: DataFrame) -> DataFrame:
+    """One row per delivery (file_path, delivered_at): row count, tissue key,
+    number of matching tissues, the tissue when exactly one matches, the
+    source, and whether it is the latest delivery of its (source, tissue)."""
+    deliveries = (
+        qtl_deliveries(qtl_raw).groupBy("file_path", "delivered_at").agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    matched = file_tissues(deliveries.select("file_path").distinct(), dim_tissue)
     sources = dim_data_source.select("source_id", "source_name")
     inv = (
         deliveries.join(matched, "file_path", "inner")

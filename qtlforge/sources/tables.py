@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from qtlforge import schemas
@@ -27,3 +29,18 @@ class Inputs:
         if name in schemas.INPUTS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of Parquet files landing in the folder ``path``.
+
+    A file source watches a folder; when ``path`` is a single local file, the
+    stream watches its folder for that file name only.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(os.path.abspath(path))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
