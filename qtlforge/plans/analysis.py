@@ -225,9 +225,10 @@ def genes_in_regions(wh: Warehouse) -> DataFrame:
 # --- SNP-centred ---------------------------------------------------------------
 
 def _rsid_targets(wh: Warehouse) -> DataFrame:
-    """Distinct rsIDs of the uploads at every autosomal placement."""
+    """Distinct rsIDs of the uploads at each of their distinct autosomal
+    placements (a placement listed twice counts once)."""
     targets = wh.inputs.gwas_stats.where(F.col("snp").startswith("rs")).select("snp").distinct()
-    placed = gwas.placed_snps(wh.inputs.snp_positions)
+    placed = gwas.placed_snps(wh.inputs.snp_positions).distinct()
     return targets.join(placed, "snp", "inner")
 
 
