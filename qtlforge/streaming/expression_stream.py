@@ -124,7 +124,7 @@ def start_expression_stream(
 def _finished(tables: BatchTables, table: str) -> DataFrame:
     """Rows of the finished batches."""
     done = tables.read("commits").select("batch_id")
-    return tables.read(table).join(F.broadcast(done), "batch_id", "left_semi").drop("batch_id")
+    return tables.read(table).join(done, "batch_id", "left_semi").drop("batch_id")
 
 
 def current_fact_expr(spark: SparkSession, out_root: str) -> DataFrame:

@@ -30,6 +30,8 @@ from qtlforge.streaming.batch_tables import BatchTables
 
 S, D, I, L, B, TS = schemas.S, schemas.D, schemas.I, schemas.L, schemas.B, schemas.TS
 
+# A slice is one (source, tissue); both ids are tinyint, so the manifest and
+# any per-slice table hold at most 256 * 256 rows and are safe to broadcast.
 SLICE_KEYS = ("source_id", "tissue_id")
 MANIFEST = schemas._schema(("source_id", B), ("tissue_id", B), ("delivered_at", TS))
 SLICE_ROWS = schemas._schema(*[(f.name, f.dataType) for f in schemas.FACT_QTL.fields], ("delivered_us", L))
@@ -96,7 +98,7 @@ def load_batch(
         )
         tables.write("slices", batch_id, qtl_load_layout(slice_rows))
         rejects = qtl_load.qtl_load_rejects(rows, inv).join(
-            F.broadcast(inv.select("file_path", "delivered_at", "source_id", "tissue_id")), ["file_path", "delivered_at"], "left"
+            inv.select("file_path", "delivered_at", "source_id", "tissue_id"), ["file_path", "delivered_at"], "left"
         )
         tables.write("rejects", batch_id, rejects)
         # The manifest goes last: it is what makes the batch's rows visible.
