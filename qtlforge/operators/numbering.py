@@ -70,3 +70,43 @@ def dense_numbers(
     numbered = number_rows(keys, order_by=[f"_dk_{c}" for c in key], name=name, start=start)
     cond = [df[c].eqNullSafe(numbered[f"_dk_{c}"]) for c in key]
     return df.join(numbered, cond, "inner").select(*[df[c] for c in df.columns], numbered[name])
+
+
+def running_totals(
+    df: DataFrame,
+    weight: str,
+    order_by: Sequence[Column | str],
+    partition_by: Sequence[str] = (),
+    name: str = "_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = the sum of ``weight`` over the rows of the same
+    ``partition_by`` group that come before the row in ``order_by`` order.
+
+    The distributed form of a running sum over a window: like
+    :func:`number_rows`, rows are range-partitioned on the keys, each
+    partition sums its block of every group, block offsets come from the
+    (small) table of block sums, and each row adds the running sum inside its
+    block.  A group larger than one task is spread over many partitions.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
+    tagged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_ID, F.monotonically_increasing_id())
+        .withColumn(_PART, F.shiftright(F.col(_ID), _PARTITION_SHIFT))
+    ).checkpoint(eager=True)
+    inside = Window.partitionBy(_PART, *partition_by).orderBy(_ID).rowsBetween(Window.unboundedPreceding, -1)
+    rows = tagged.withColumn("_rt_in", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    blocks = tagged.groupBy(_PART, *partition_by).agg(F.sum(weight).alias(_ROWS))
+    earlier = Window.partitionBy(*partition_by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn(_BEFORE, F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)))
+    r = rows.alias("_rt_r")
+    b = blocks.alias("_rt_b")
+    cond = [F.col(f"_rt_r.{_PART}") == F.col(f"_rt_b.{_PART}")]
+    cond += [F.col(f"_rt_r.{c}").eqNullSafe(F.col(f"_rt_b.{c}")) for c in partition_by]
+    total = F.col(f"_rt_b.{_BEFORE}") + F.col("_rt_r._rt_in")
+    return r.join(b, cond, "inner").select(*[F.col(f"_rt_r.{c}") for c in df.columns], total.alias(name))

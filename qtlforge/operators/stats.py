@@ -8,6 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+
+from qtlforge.operators.quantiles import counted_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 WHISKER_IQR = 1.5
@@ -91,50 +94,121 @@ def kernel_density(
     ``grid_group`` (a coarser grouping, by default the group itself), with
     ``points`` points numbered from 1.  Groups with fewer than ``min_rows``
     rows are left out.  Equal values are counted first, so the kernel is
-    evaluated once per distinct value and grid point; the sums are grouped by
-    (group, grid point), which spreads even a very large group over many tasks.
+    evaluated once per distinct value and grid point.  Each partition sums
+    the kernels of the values it holds (vectorised, in bounded blocks) and
+    Spark adds the partial sums per (group, grid point), so even a group with
+    a large share of all rows is spread over many tasks.
 
     Returns ``group``, ``grid_index``, ``x`` and ``density``.
     """
     group = list(group)
     grid_group = list(grid_group) if grid_group is not None else group
     x = F.col(value)
+    # Every statistic below derives from the counts of equal values, built once.
+    counts = df.where(x.isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")).persist()
+    quartiles = counted_quantiles(counts, group, value, "_c", [0.25, 0.75], ["_q1", "_q3"]).withColumnRenamed("n", "_n")
+    means = counts.groupBy(*group).agg(
+        (F.sum(F.col("_c") * x) / F.sum("_c")).alias("_mean"), F.min(x).alias("_min"), F.max(x).alias("_max"),
+        F.count(F.lit(1)).alias("_d"),
+    )
+    spread = (
+        counts.join(means, group, "inner")
+        .groupBy(*group, "_min", "_max", "_d")
+        .agg(F.sum(F.col("_c") * (x - F.col("_mean")) * (x - F.col("_mean"))).alias("_ss"))
+    )
     stats = (
-        df.groupBy(*group)
-        .agg(
-            F.count(x).alias("_n"),
-            F.stddev_samp(x).alias("_sd"),
-            F.percentile(x, [0.25, 0.75]).alias("_q"),
-            F.min(x).alias("_min"),
-            F.max(x).alias("_max"),
-        )
-        .where(F.col("_n") >= min_rows)
+        quartiles.where(F.col("_n") >= min_rows)
+        .join(spread, group, "inner")
         .select(
-            *group, "_n", "_min", "_max",
-            bandwidth(F.col("_n"), F.col("_sd"), F.col("_q")[1] - F.col("_q")[0], F.col("_min")).alias("_h"),
+            *group, "_n", "_min", "_max", "_d",
+            bandwidth(
+                F.col("_n"), F.sqrt(F.col("_ss") / (F.col("_n") - 1)), F.col("_q3") - F.col("_q1"), F.col("_min")
+            ).alias("_h"),
         )
     )
     ranges = stats.groupBy(*grid_group).agg(F.min("_min").alias("_lo"), F.max("_max").alias("_hi"))
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Each group goes to one partition, or, when it has many distinct values,
+    # to several (a salt of the value), so partial sums come back as about one
+    # grid per group while a very large group is still split over tasks.
+    pieces = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(KERNEL_PIECE)))
+    inputs = (
+        counts.join(stats.select(*group, "_n", "_h", "_d"), group, "inner")
+        .join(ranges, grid_group, "inner")
+        .withColumn("_salt", F.pmod(F.xxhash64(x), pieces))
+        # An explicit count: adaptive execution must not fold this work into one task.
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group, "_salt")
+        .select(*group, F.col(value).cast("double").alias("_x"), "_c", "_lo", "_hi", "_h")
+    )
+    schema = StructType(
+        [f for f in df.schema.fields if f.name in group]
+        + [StructField("grid_index", IntegerType(), False), StructField("_k", DoubleType(), False)]
+    )
+    partials = inputs.mapInPandas(_kernel_partials(group, points), schema)
+    sums = partials.groupBy(*group, "grid_index").agg(F.sum("_k").alias("_k"))
     step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
-    grid_x = F.col("_lo") + (F.col("grid_index") - F.lit(1)).cast("double") * step
-    z = (grid_x - x) / F.col("_h")
-    kernel = F.col("_c") * F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
     return (
-        counts.join(stats.select(*group, "_n", "_h"), group, "inner")
+        sums.join(stats.select(*group, "_n", "_h"), group, "inner")
         .join(ranges, grid_group, "inner")
-        .withColumn("grid_index", F.explode(F.sequence(F.lit(1), F.lit(points))))
-        .groupBy(*group, "grid_index", "_n", "_h", "_lo", "_hi")
-        .agg(F.sum(kernel).alias("_k"))
         .select(
             *group,
-            F.col("grid_index").cast("int").alias("grid_index"),
-            grid_x.alias("x"),
+            "grid_index",
+            (F.col("_lo") + (F.col("grid_index") - F.lit(1)).cast("double") * step).alias("x"),
             (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"),
         )
     )
 
 
+# Distinct values of one group handled by one task when summing kernels.
+KERNEL_PIECE = 50_000
+# Values per numpy block when summing kernels: a block is at most
+# KERNEL_BLOCK x points doubles (8 MB at 2,000 x 512).
+KERNEL_BLOCK = 2_000
+
+
+def _kernel_partials(group: Sequence[str], points: int):
+    """Partition-local kernel sums: for every group present in a batch, the
+    sum over its values of count * exp(-z^2 / 2) / sqrt(2 pi) at each grid
+    point.  Spark adds the partial sums of all partitions afterwards, so no
+    group is ever gathered in one task."""
+    group = list(group)
+    norm = 1.0 / math.sqrt(2.0 * math.pi)
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        k = np.arange(points, dtype=np.float64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            codes = pdf.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
+            order = np.argsort(codes, kind="stable")
+            codes = codes[order]
+            x = pdf["_x"].to_numpy(dtype=np.float64)[order]
+            c = pdf["_c"].to_numpy(dtype=np.float64)[order]
+            lo = pdf["_lo"].to_numpy(dtype=np.float64)[order]
+            step = (pdf["_hi"].to_numpy(dtype=np.float64)[order] - lo) / (points - 1)
+            h = pdf["_h"].to_numpy(dtype=np.float64)[order]
+            n_groups = int(codes[-1]) + 1
+            acc = np.zeros((n_groups, points))
+            for i in range(0, len(x), KERNEL_BLOCK):
+                j = slice(i, i + KERNEL_BLOCK)
+                grid = lo[j, None] + k[None, :] * step[j, None]
+                z = (grid - x[j, None]) / h[j, None]
+                contrib = c[j, None] * np.exp(-0.5 * z * z)
+                block = codes[j]
+                starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+                acc[block[starts]] += np.add.reduceat(contrib, starts, axis=0)
+            first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            keys = pdf[group].iloc[order[first]].reset_index(drop=True)
+            out = keys.loc[keys.index.repeat(points)].reset_index(drop=True)
+            out["grid_index"] = np.tile(np.arange(1, points + 1, dtype=np.int32), len(first))
+            out["_k"] = (acc[codes[first]] * norm).reshape(-1)
+            yield out
+
+    return run
+
+
 def density_grid(ranges: DataFrame, group: Sequence[str], points: int = DENSITY_POINTS) -> DataFrame:
     """The grid of ``kernel_density`` for ranges given as ``_lo``/``_hi`` columns."""
     step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)

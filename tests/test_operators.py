@@ -145,3 +145,25 @@ def test_kernel_density_matches_brute_force(spark):
             gx, d = got[g][k + 1]
             assert math.isclose(gx, grid[k], rel_tol=1e-9, abs_tol=1e-12)
             assert math.isclose(d, dens[k], rel_tol=1e-9)
+
+
+def test_exact_quantiles_match_interpolation(spark):
+    from qtlforge.operators.quantiles import exact_quantiles
+
+    rng = random.Random(21)
+    groups = {
+        "hot": [float(rng.randint(0, 40)) for _ in range(3000)],
+        "example": [1.0, 2.0, 3.0, 4.0, 100.0],
+        "one": [7.0],
+        "pair": [1.0, 2.0],
+    }
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [("hot", None), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    names = ["p0", "p25", "p50", "p75", "p100"]
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert got[g]["n"] == len(vs)
+        for p, name in zip(probs, names):
+            assert math.isclose(got[g][name], _interp(vs, p), rel_tol=1e-12, abs_tol=1e-12)
