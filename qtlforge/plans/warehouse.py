@@ -191,9 +191,14 @@ class Warehouse:
 
 def layout_fact_qtl(fact: DataFrame) -> DataFrame:
     """Range-partition by slice and position, so a large slice is split over
-    several tasks and every file is sorted for row-group skipping by position."""
+    several tasks and every file is sorted for row-group skipping by position.
+
+    The partition count is explicit (the session's shuffle partitions): left
+    to adaptive coalescing, a small load would write its many folders from
+    one or two tasks."""
     keys = ["source_id", "tissue_id", "chromosome", "build_37_pos"]
-    return fact.repartitionByRange(*keys).sortWithinPartitions(*keys, "gene_id")
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fact.repartitionByRange(n, *keys).sortWithinPartitions(*keys, "gene_id")
 
 
 def layout_fact_expr(fact: DataFrame) -> DataFrame:

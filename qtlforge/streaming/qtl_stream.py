@@ -111,7 +111,8 @@ def load_batch(
 def qtl_load_layout(rows: DataFrame) -> DataFrame:
     """Cluster rows by the folders they go to, sorted by locus in each file."""
     keys = ["source_id", "tissue_id", "delivered_us", "chromosome", "build_37_pos"]
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys, "gene_id")
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys, "gene_id")
 
 
 def start_qtl_stream(

@@ -48,7 +48,9 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_value(v) for v in r) for r in _plain(df).itertuples(index=False, name=None)]
 
     def key(t):
-        return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in t)
+        rounded = tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in t)
+        exact = tuple((x is None, x if isinstance(x, float) else 0.0) for x in t)
+        return rounded, exact
 
     return sorted(rows, key=key)
 
