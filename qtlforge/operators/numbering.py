@@ -110,3 +110,22 @@ def running_totals(
     cond += [F.col(f"_rt_r.{c}").eqNullSafe(F.col(f"_rt_b.{c}")) for c in partition_by]
     total = F.col(f"_rt_b.{_BEFORE}") + F.col("_rt_r._rt_in")
     return r.join(b, cond, "inner").select(*[F.col(f"_rt_r.{c}") for c in df.columns], total.alias(name))
+
+
+def extend_ids(
+    existing: DataFrame,
+    candidates: DataFrame,
+    key: Sequence[str],
+    id_col: str,
+    order_by: Sequence[Column | str],
+) -> DataFrame:
+    """A dimension grown by the ``candidates`` rows whose ``key`` it lacks.
+
+    Existing rows keep their ids; new rows are numbered after the existing
+    maximum in ``order_by`` order, so ids never change once given.  The
+    maximum is one scalar read from the dimension."""
+    fresh = candidates.join(existing.select(*key), list(key), "left_anti")
+    top = existing.agg(F.max(id_col)).collect()[0][0] or 0
+    id_type = existing.schema[id_col].dataType
+    numbered = number_rows(fresh, order_by, name=id_col, start=int(top) + 1)
+    return existing.unionByName(numbered.withColumn(id_col, F.col(id_col).cast(id_type)).select(*existing.columns))

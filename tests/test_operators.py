@@ -167,3 +167,17 @@ def test_exact_quantiles_match_interpolation(spark):
         assert got[g]["n"] == len(vs)
         for p, name in zip(probs, names):
             assert math.isclose(got[g][name], _interp(vs, p), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_extend_ids_keeps_existing_ids(spark):
+    from qtlforge.operators.numbering import extend_ids
+
+    existing = spark.createDataFrame([(1, "Brain", "Brain - Cortex"), (2, "Skin", "Skin - Leg")],
+                                     "tissue_id tinyint, smts string, smtsd string")
+    candidates = spark.createDataFrame(
+        [("Skin", "Skin - Leg"), ("Adipose", "Adipose - Visceral"), ("Blood", "Whole Blood")], "smts string, smtsd string"
+    )
+    got = {(r.smts, r.smtsd): r.tissue_id for r in extend_ids(existing, candidates, ["smts", "smtsd"], "tissue_id",
+                                                              ["smts", "smtsd"]).collect()}
+    assert got == {("Brain", "Brain - Cortex"): 1, ("Skin", "Skin - Leg"): 2,
+                   ("Adipose", "Adipose - Visceral"): 3, ("Blood", "Whole Blood"): 4}
