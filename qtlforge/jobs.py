@@ -285,3 +285,7 @@ def incremental_expression_load(spark: SparkSession, tables_dir: str) -> DataFra
         wh.table("dim_data_source"), out, checkpoint,
     ))
     return current_fact_expr(spark, out)
+
+
+qtl_tissue_coverage = _analysis("qtl_tissue_coverage")
+qtl_gene_offsets = _analysis("qtl_gene_offsets")

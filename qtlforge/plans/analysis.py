@@ -392,3 +392,38 @@ def expression_tissue_rollup(wh: Warehouse) -> DataFrame:
     level = F.when(F.col("_gid") == 0, F.lit("detailed")).when(F.col("_gid") == 1, F.lit("broad")).otherwise(F.lit("all"))
     # grouping_id bits follow (gene_symbol, smts, smtsd): 0 detailed, 1 broad, 3 all.
     return agg.select("gene_symbol", level.alias("level"), "smts", "smtsd", "n", "mean_rpkm", "median_rpkm")
+
+
+def qtl_tissue_coverage(wh: Warehouse) -> DataFrame:
+    """Per (source, tissue): association rows, genes and variant positions
+    loaded, next to the expression samples and genes loaded, so a load can be
+    checked tissue by tissue.  A slice loaded into only one fact shows zeros
+    for the other."""
+    qtl = wh.table("fact_qtl").groupBy("source_id", "tissue_id").agg(
+        F.count(F.lit(1)).alias("qtl_rows"),
+        F.count_distinct("gene_id").alias("qtl_genes"),
+        F.count_distinct("chromosome", "build_37_pos").alias("qtl_variants"),
+    )
+    expr = wh.table("fact_expr").groupBy("source_id", "tissue_id").agg(
+        F.count_distinct("sample_id").alias("expr_samples"),
+        F.count_distinct("gene_id").alias("expr_genes"),
+    )
+    counts = ["qtl_rows", "qtl_genes", "qtl_variants", "expr_samples", "expr_genes"]
+    both = qtl.join(expr, ["source_id", "tissue_id"], "full_outer")
+    return both.join(wh.table("dim_tissue"), "tissue_id", "left").select(
+        "source_id", "tissue_id", "smts", "smtsd", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+
+
+def qtl_gene_offsets(wh: Warehouse) -> DataFrame:
+    """Every loaded association with the signed distance from its variant to
+    its gene's start and end, and whether the variant lies inside the gene:
+    the cis-window check of a load."""
+    genes = wh.table("dim_gene").select("gene_id", "gene_symbol", "start_pos", "end_pos")
+    pos = F.col("build_37_pos").cast("bigint")
+    return wh.table("fact_qtl").join(genes, "gene_id", "inner").select(
+        "gene_id", "gene_symbol", "tissue_id", "source_id", "chromosome", "build_37_pos", "pvalue",
+        (pos - F.col("start_pos")).alias("offset_from_start"),
+        (pos - F.col("end_pos")).alias("offset_from_end"),
+        pos.between(F.col("start_pos"), F.col("end_pos")).alias("inside_gene"),
+    )
