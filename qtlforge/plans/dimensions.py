@@ -7,7 +7,7 @@ ids never change once assigned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qtlforge.functions import AUTOSOMES, gene_key, source_name, trim_ws
@@ -54,7 +54,10 @@ def build_dim_tissue(sample_attributes: DataFrame, tissue_fixes: DataFrame | Non
         .select("smts", "smtsd")
         .distinct()
     )
-    numbered = number_rows(pairs, order_by=["smts", "smtsd"], name="tissue_id")
+    # tissue_id is a tinyint: the dimension holds at most 127 rows, so one
+    # ordered window over the distinct pairs is bounded (an overflowing cast
+    # fails the build rather than wrapping).
+    numbered = pairs.withColumn("tissue_id", F.row_number().over(Window.orderBy("smts", "smtsd")))
     return numbered.select(F.col("tissue_id").cast("tinyint"), "smts", "smtsd")
 
 
@@ -74,7 +77,8 @@ def build_dim_data_source(qtl_raw: DataFrame, gct_lines: DataFrame) -> DataFrame
         .union(gct_lines.select(source_name(F.col("file_path")).alias("source_name")))
         .distinct()
     )
-    numbered = number_rows(names, order_by=["source_name"], name="source_id")
+    # source_id is a tinyint: at most 127 sources, so one ordered window is bounded.
+    numbered = names.withColumn("source_id", F.row_number().over(Window.orderBy("source_name")))
     return numbered.select(
         F.col("source_id").cast("tinyint"), "source_name", F.lit(None).cast("string").alias("source_description")
     )
