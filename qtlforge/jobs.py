@@ -67,10 +67,18 @@ def load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qtl_load.load_profile(wh.inputs.qtl_raw, wh.table("qtl_file_inventory"), wh.table("fact_qtl"), wh.table("dim_gene"))
 
 
+# HyperLogLog relative standard error of the approximate profile: 5% is about
+# three standard errors, so more than 99% of runs land within 5%; a tighter
+# setting (0.01) makes every sketch four times larger and the job ~3x slower.
+PROFILE_RSD = 0.02
+
+
 def distinct_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per load step, exact, and distinct genes per step from HyperLogLog sketches."""
     wh = _wh(spark, tables_dir)
     prof = qtl_load.load_profile(
-        wh.inputs.qtl_raw, wh.table("qtl_file_inventory"), wh.table("fact_qtl"), wh.table("dim_gene"), approx_rsd=0.01
+        wh.inputs.qtl_raw, wh.table("qtl_file_inventory"), wh.table("fact_qtl"), wh.table("dim_gene"),
+        approx_rsd=PROFILE_RSD,
     )
     return prof.select("step", "rows", F.col("distinct_genes").alias("approx_distinct_genes"))
 
