@@ -132,12 +132,15 @@ def backfill_qtl_slice(wh: Warehouse) -> DataFrame:
     sliced = migrated.where(F.col("tissue_id").isin(*BACKFILL_TISSUES)).withColumn(
         "bucket", F.pmod(F.col("chromosome").cast("int"), F.lit(BACKFILL_BUCKETS))
     ).select("tissue_id", "bucket", *[c for c in migrated.columns if c != "tissue_id"])
+    # Migrate once, into folders per (tissue, bucket): each slice write then
+    # reads only its own folder instead of re-running the migration.
+    staged = wh.publish("fact_qtl_backfill_source", sliced, partition_by=("tissue_id", "bucket"))
     empty = wh.spark.createDataFrame([], sliced.schema)
     wh.publish("fact_qtl_backfill", empty)
     # The slice list is fixed (tissues x buckets), not taken from the data.
     for tissue in BACKFILL_TISSUES:
         for bucket in range(BACKFILL_BUCKETS):
-            part = sliced.where((F.col("tissue_id") == tissue) & (F.col("bucket") == bucket))
+            part = staged.where((F.col("tissue_id") == tissue) & (F.col("bucket") == bucket))
             wh.append("fact_qtl_backfill", part)
     return wh.table("fact_qtl_backfill")
 
