@@ -59,10 +59,23 @@ def gene_tissue_ranks(wh: Warehouse) -> DataFrame:
     )
 
 
-def gene_qtls(wh: Warehouse) -> DataFrame:
+def _only_targets(rows: DataFrame, genes: DataFrame | list[str] | None) -> DataFrame:
+    """Rows of the given gene symbols (compared upper-cased), or all rows."""
+    if genes is None:
+        return rows
+    if isinstance(genes, list):
+        return rows.where(F.col("target").isin(*[g.upper() for g in genes]))
+    wanted = genes.select(F.upper(F.col(genes.columns[0])).alias("target")).distinct()
+    return rows.join(wanted, "target", "left_semi")
+
+
+def gene_qtls(wh: Warehouse, genes: DataFrame | list[str] | None = None, top_k: int = TOP_TISSUES) -> DataFrame:
     """All eQTLs of every gene symbol with tissue labels; tissues beyond the
-    four best of the symbol get the broad label 'Other'."""
-    rows = _gene_rows(wh)
+    ``top_k`` best of the symbol get the broad label 'Other'.
+
+    ``genes`` (a list of symbols or a one-column DataFrame) restricts the
+    targets; ranks are per target, so restricting changes no value."""
+    rows = _only_targets(_gene_rows(wh), genes)
     ranks = tissue_scores(rows, ["target"]).select("target", "tissue_id", "tissue_rank")
     tissues = wh.table("dim_tissue")
     return (
@@ -70,7 +83,7 @@ def gene_qtls(wh: Warehouse) -> DataFrame:
         .join(tissues, "tissue_id", "inner")
         .select(
             "gene_symbol", "chromosome", "build_37_pos", "A1", "A2", "pvalue",
-            label_top_tissues().alias("smts"), "smtsd", F.col("tissue_rank").cast("int"),
+            label_top_tissues(k=top_k).alias("smts"), "smtsd", F.col("tissue_rank").cast("int"),
         )
     )
 
@@ -224,10 +237,15 @@ def genes_in_regions(wh: Warehouse) -> DataFrame:
 
 # --- SNP-centred ---------------------------------------------------------------
 
-def _rsid_targets(wh: Warehouse) -> DataFrame:
-    """Distinct rsIDs of the uploads at each of their distinct autosomal
-    placements (a placement listed twice counts once)."""
-    targets = wh.inputs.gwas_stats.where(F.col("snp").startswith("rs")).select("snp").distinct()
+def _rsid_targets(wh: Warehouse, snps: DataFrame | list[str] | None = None) -> DataFrame:
+    """Distinct rsIDs of the uploads (or the given ones) at each of their
+    distinct autosomal placements (a placement listed twice counts once)."""
+    if snps is None:
+        targets = wh.inputs.gwas_stats.where(F.col("snp").startswith("rs")).select("snp").distinct()
+    elif isinstance(snps, list):
+        targets = wh.spark.createDataFrame([(s,) for s in snps], "snp string").distinct()
+    else:
+        targets = snps.select(F.col(snps.columns[0]).alias("snp")).distinct()
     placed = gwas.placed_snps(wh.inputs.snp_positions).distinct()
     return targets.join(placed, "snp", "inner")
 
@@ -240,16 +258,18 @@ def _qtl_sites(wh: Warehouse) -> DataFrame:
     )
 
 
-def genes_near_snp(wh: Warehouse, radius: int = SNP_RADIUS) -> DataFrame:
-    """Gene symbols with an eQTL within ``radius`` bases of each rsID."""
-    snps = _rsid_targets(wh).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
+def genes_near_snp(wh: Warehouse, radius: int = SNP_RADIUS, snps: DataFrame | list[str] | None = None) -> DataFrame:
+    """Gene symbols with an eQTL within ``radius`` bases of each rsID of the
+    uploads, or of the given ``snps``."""
+    snps = _rsid_targets(wh, snps).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
     pairs = band_join(snps, _qtl_sites(wh), "s_chrom", "s_pos", "chromosome", "build_37_pos", radius)
     return pairs.select("snp", "gene_symbol").distinct()
 
 
-def snp_qtls(wh: Warehouse) -> DataFrame:
-    """eQTLs at exactly each rsID's position, tissues ranked per SNP."""
-    snps = _rsid_targets(wh).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
+def snp_qtls(wh: Warehouse, snps: DataFrame | list[str] | None = None, top_k: int = TOP_TISSUES) -> DataFrame:
+    """eQTLs at exactly each rsID's position (the uploads' rsIDs, or the
+    given ``snps``), tissues ranked per SNP."""
+    snps = _rsid_targets(wh, snps).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
     fact = wh.table("fact_qtl")
     rows = fact.join(
         snps, (fact["chromosome"] == snps["s_chrom"]) & (fact["build_37_pos"] == snps["s_pos"]), "inner"
@@ -260,7 +280,7 @@ def snp_qtls(wh: Warehouse) -> DataFrame:
         .join(wh.table("dim_tissue"), "tissue_id", "inner")
         .select(
             "snp", "gene_symbol", "chromosome", "build_37_pos", "A1", "A2", "pvalue",
-            label_top_tissues().alias("smts"), "smtsd", F.col("tissue_rank").cast("int"),
+            label_top_tissues(k=top_k).alias("smts"), "smtsd", F.col("tissue_rank").cast("int"),
         )
     )
 
@@ -331,9 +351,14 @@ def peak_density_vs_null(wh: Warehouse, cutoff: float = NULL_CUTOFF) -> DataFram
     return genes.unionByName(null)
 
 
-def gwas_qtl_overlay(wh: Warehouse, threshold: float = ARC_THRESHOLD) -> DataFrame:
+def gwas_qtl_overlay(
+    wh: Warehouse, threshold: float = ARC_THRESHOLD, zoom: tuple[float, float] | None = None
+) -> DataFrame:
     """GWAS points and eQTL arcs of every (study, region) on one megabase axis,
-    stacked as two tracks and never joined to each other."""
+    stacked as two tracks and never joined to each other.
+
+    ``zoom`` = (lo_mb, hi_mb) narrows both tracks to the open interval: points
+    strictly inside, arcs with both ends strictly inside."""
     points = gwas_track(wh).select(
         "study", "region", F.lit("gwas").alias("track"), "snp", F.lit(None).cast("string").alias("gene_symbol"),
         F.col("position_mb").alias("x_mb"), F.lit(None).cast("double").alias("x2_mb"), "score",
@@ -346,6 +371,10 @@ def gwas_qtl_overlay(wh: Warehouse, threshold: float = ARC_THRESHOLD) -> DataFra
         "study", "region", F.lit("eqtl").alias("track"), F.lit(None).cast("string").alias("snp"), "gene_symbol",
         F.col("gene_mb").alias("x_mb"), F.col("variant_mb").alias("x2_mb"), "score",
     )
+    if zoom is not None:
+        lo, hi = (F.lit(float(v)) for v in zoom)
+        points = points.where((F.col("x_mb") > lo) & (F.col("x_mb") < hi))
+        arcs = arcs.where((F.col("x_mb") > lo) & (F.col("x_mb") < hi) & (F.col("x2_mb") > lo) & (F.col("x2_mb") < hi))
     return points.unionByName(arcs)
 
 

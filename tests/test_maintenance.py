@@ -76,3 +76,19 @@ def test_gwas_quarantine(spark):
     quarantined = _view(wh, "gwas_quarantine")
     assert valid + quarantined.count() == wh.inputs.gwas_stats.count() == checked.count()
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_target_arguments_restrict_without_changing_values(spark):
+    from qtlforge.plans import analysis
+    from qtlforge.plans.warehouse import warehouse_for
+
+    wh = warehouse_for(spark, FOLDER)
+    whole = analysis.gene_qtls(wh)
+    some = [r[0] for r in whole.select("gene_symbol").distinct().limit(3).collect()]
+    picked = analysis.gene_qtls(wh, genes=[g.lower() for g in some])
+    expected = whole.where(F.upper("gene_symbol").isin(*[g.upper() for g in some]))
+    assert picked.exceptAll(expected).count() == 0 and expected.exceptAll(picked).count() == 0
+    snps = [r[0] for r in analysis.snp_qtls(wh).select("snp").distinct().limit(2).collect()]
+    assert analysis.snp_qtls(wh, snps=snps).exceptAll(analysis.snp_qtls(wh).where(F.col("snp").isin(*snps))).count() == 0
+    zoomed = analysis.gwas_qtl_overlay(wh, zoom=(0.0, 50.0))
+    assert zoomed.where((F.col("x_mb") <= 0.0) | (F.col("x_mb") >= 50.0)).count() == 0
