@@ -59,14 +59,24 @@ def gene_tissue_ranks(wh: Warehouse) -> DataFrame:
     )
 
 
-def _only_targets(rows: DataFrame, genes: DataFrame | list[str] | None) -> DataFrame:
-    """Rows of the given gene symbols (compared upper-cased), or all rows."""
+def _only_targets(rows: DataFrame, genes: DataFrame | list[str] | None, wh: Warehouse | None = None) -> DataFrame:
+    """Rows of the given gene symbols (compared upper-cased), or all rows.
+
+    For a list of symbols the matching gene ids are read from the dimension
+    (at most a few rows per symbol) and given to the fact scan as a literal
+    filter: gene ids follow genomic order and fact files are sorted by
+    position, so Parquet row-group statistics skip most of the fact."""
     if genes is None:
         return rows
     if isinstance(genes, list):
-        return rows.where(F.col("target").isin(*[g.upper() for g in genes]))
-    wanted = genes.select(F.upper(F.col(genes.columns[0])).alias("target")).distinct()
-    return rows.join(wanted, "target", "left_semi")
+        wanted = [g.upper() for g in genes]
+        if wh is not None:
+            dim = wh.table("dim_gene")
+            ids = [r[0] for r in dim.where(F.upper("gene_symbol").isin(*wanted)).select("gene_id").collect()]
+            rows = rows.where(F.col("gene_id").isin(*ids))
+        return rows.where(F.col("target").isin(*wanted))
+    wanted_df = genes.select(F.upper(F.col(genes.columns[0])).alias("target")).distinct()
+    return rows.join(wanted_df, "target", "left_semi")
 
 
 def gene_qtls(wh: Warehouse, genes: DataFrame | list[str] | None = None, top_k: int = TOP_TISSUES) -> DataFrame:
@@ -75,7 +85,7 @@ def gene_qtls(wh: Warehouse, genes: DataFrame | list[str] | None = None, top_k:
 
     ``genes`` (a list of symbols or a one-column DataFrame) restricts the
     targets; ranks are per target, so restricting changes no value."""
-    rows = _only_targets(_gene_rows(wh), genes)
+    rows = _only_targets(_gene_rows(wh), genes, wh)
     ranks = tissue_scores(rows, ["target"]).select("target", "tissue_id", "tissue_rank")
     tissues = wh.table("dim_tissue")
     return (
