@@ -174,10 +174,22 @@ def score_density(wh: Warehouse) -> DataFrame:
 
 # --- region-centred ----------------------------------------------------------
 
+def _fact_keyed(df: DataFrame, chrom: str) -> DataFrame:
+    """``df`` with its chromosome in the fact's type (tinyint; 1-22 fit), so a
+    join on it compares the fact's partition column as stored and Spark can
+    prune the fact's chromosome folders at run time."""
+    return df.withColumn(chrom, F.col(chrom).try_cast("tinyint"))
+
+
 def region_qtls(wh: Warehouse) -> DataFrame:
     """eQTLs whose variant lies in each search region, with gene midpoints."""
-    regions = gwas.regions_renamed(wh.inputs.search_regions)
-    fact = wh.table("fact_qtl").select("gene_id", "chromosome", "build_37_pos", "pvalue")
+    regions = _fact_keyed(gwas.regions_renamed(wh.inputs.search_regions), "r_chromosome")
+    # The search regions are a short reference list: their distinct
+    # chromosomes (at most 22) become a partition filter on the fact scan.
+    chroms = [r[0] for r in regions.select("r_chromosome").where(F.col("r_chromosome").isNotNull()).distinct().collect()]
+    fact = wh.table("fact_qtl").where(F.col("chromosome").isin(*chroms)).select(
+        "gene_id", "chromosome", "build_37_pos", "pvalue"
+    )
     hits = point_in_interval_join(fact, regions, "chromosome", "build_37_pos", "r_chromosome", "r_start", "r_end")
     genes = wh.table("dim_gene").select(
         "gene_id", "gene_symbol", gene_midpoint(F.col("start_pos"), F.col("end_pos")).alias("gene_midpoint")
