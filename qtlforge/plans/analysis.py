@@ -272,14 +272,23 @@ def _rsid_targets(wh: Warehouse, snps: DataFrame | list[str] | None = None) -> D
     return targets.join(placed, "snp", "inner")
 
 
-def _qtl_sites(wh: Warehouse) -> DataFrame:
+def _qtl_sites(wh: Warehouse, rows: DataFrame | None = None) -> DataFrame:
     """Per variant position and gene symbol: row count and best p-value.
     Pre-aggregating shrinks the fact before any join on position."""
-    return _gene_rows(wh).groupBy("chromosome", "build_37_pos", "gene_symbol").agg(
+    rows = _gene_rows(wh) if rows is None else rows
+    return rows.groupBy("chromosome", "build_37_pos", "gene_symbol").agg(
         F.count(F.lit(1)).alias("_n"), F.min("pvalue").alias("_minp")
     )
 
 
+def _region_chromosome_rows(wh: Warehouse) -> DataFrame:
+    """Fact rows with gene symbols, on the chromosomes of the search regions
+    only (a partition filter): peaks lie inside regions."""
+    regions = wh.inputs.search_regions.select(F.col("chromosome").try_cast("tinyint").alias("c")).where(F.col("c").isNotNull())
+    chroms = [r[0] for r in regions.distinct().collect()]
+    return _gene_rows(wh).where(F.col("chromosome").isin(*chroms))
+
+
 def genes_near_snp(wh: Warehouse, radius: int = SNP_RADIUS, snps: DataFrame | list[str] | None = None) -> DataFrame:
     """Gene symbols with an eQTL within ``radius`` bases of each rsID of the
     uploads, or of the given ``snps``."""
@@ -333,7 +342,7 @@ def _peak_rows(wh: Warehouse) -> DataFrame:
     windows = gwas.peak_windows(wh.table("gwas_located"), wh.inputs.search_regions).withColumnRenamed(
         "chromosome", "w_chrom"
     )
-    rows = _gene_rows(wh).select("chromosome", "build_37_pos", "gene_symbol", "pvalue")
+    rows = _region_chromosome_rows(wh).select("chromosome", "build_37_pos", "gene_symbol", "pvalue")
     return point_in_interval_join(
         rows, windows, "chromosome", "build_37_pos", "w_chrom", "window_start", "window_end", strict=True
     )
@@ -344,7 +353,7 @@ def peak_gene_counts(wh: Warehouse) -> DataFrame:
     windows = gwas.peak_windows(wh.table("gwas_located"), wh.inputs.search_regions).withColumnRenamed(
         "chromosome", "w_chrom"
     )
-    sites = _qtl_sites(wh)
+    sites = _qtl_sites(wh, _region_chromosome_rows(wh))
     pairs = point_in_interval_join(
         sites, windows, "chromosome", "build_37_pos", "w_chrom", "window_start", "window_end", strict=True
     )
