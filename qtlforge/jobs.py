@@ -29,40 +29,50 @@ def _scratch(spark: SparkSession, tables_dir: str) -> Warehouse:
 # --- dimensions and loads ------------------------------------------------------
 
 def init_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates the empty typed warehouse tables and writes the data-source dimension (one row per cohort)."""
     return maintenance.init_warehouse(_scratch(spark, tables_dir))
 
 
 def build_dim_tissue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tissue dimension: repaired, deduplicated, non-blank (smts, smtsd) pairs numbered in binary order."""
     return _wh(spark, tables_dir).table("dim_tissue")
 
 
 def build_dim_gene(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gene dimension: autosomal annotation rows of the matrices' symbols
+    (matched ignoring case), numbered by locus."""
     return _wh(spark, tables_dir).table("dim_gene")
 
 
 def list_tissues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tissue dimension in key order, as a browser caches it."""
     return _wh(spark, tables_dir).table("dim_tissue").orderBy("tissue_id")
 
 
 def rekey_dim_gene(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Autosomal annotation rows of the legacy fact's Ensembl ids, with one shared integer key per id."""
     return _wh(spark, tables_dir).table("dim_gene_rekeyed")
 
 
 def load_qtl_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fact_qtl: p < 0.1 rows of each (source, tissue)'s latest delivery with a valid variant and a known gene."""
     return _wh(spark, tables_dir).table("fact_qtl")
 
 
 def qtl_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Association rows the load refuses (no tissue, ambiguous tissue, bad variant), so none is lost silently."""
     return _wh(spark, tables_dir).table("qtl_load_rejects")
 
 
 def qtl_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every association file delivery with its row count, tissue key, tissue match and whether it is the latest."""
     return _wh(spark, tables_dir).table("qtl_file_inventory").select(
         "file_path", "delivered_at", "n_rows", "tissue_key", "n_matches", "tissue_id", "is_latest"
     )
 
 
 def load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct gene keys after each step of the association load."""
     wh = _wh(spark, tables_dir)
     return qtl_load.load_profile(wh.inputs.qtl_raw, wh.table("qtl_file_inventory"), wh.table("fact_qtl"), wh.table("dim_gene"))
 
@@ -84,22 +94,27 @@ def distinct_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_expression_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fact_expr: one row per matched gene line and resolved sample holding a finite RPKM."""
     return _wh(spark, tables_dir).table("fact_expr")
 
 
 def reload_failed_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fact_expr after a first pass without tissue fixes and a retry of only the failed samples with them."""
     return _reload_failed_samples(_scratch(spark, tables_dir))
 
 
 def sample_tissue_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every matrix sample resolved to a tissue, or the reason it is not."""
     return _wh(spark, tables_dir).table("sample_tissue_map")
 
 
 def repair_tissue_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sample's trimmed and repaired broad and detailed tissue labels."""
     return _wh(spark, tables_dir).sample_labels()
 
 
 def unpivot_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long (gene, symbol, sample, rpkm) rows of every matrix line after its header."""
     from qtlforge.plans.expression import unpivot_expression as unpivot
 
     wh = _wh(spark, tables_dir)
@@ -107,6 +122,7 @@ def unpivot_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_tissue_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tissue label pairs of the sample sheets with their sample counts, before any repair."""
     return dims.distinct_tissue_pairs(_wh(spark, tables_dir).inputs.sample_attributes)
 
 
@@ -120,69 +136,85 @@ def drop_tissue_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prune_fact_pvalues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletes legacy fact rows with p > 0.1 (equal and missing p stay) by writing the pruned table and swapping it in."""
     return maintenance.prune_fact_pvalues(_scratch(spark, tables_dir))
 
 
 def migrate_legacy_qtl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy Ensembl-keyed fact re-keyed to integer gene ids (p < 0.1, chromosome from the gene); the old table stays as _old."""
     return maintenance.migrate_legacy_qtl(_scratch(spark, tables_dir))
 
 
 def backfill_qtl_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The migrated fact of tissues 1 and 2 written one (tissue, chromosome bucket) slice per append."""
     return maintenance.backfill_qtl_slice(_scratch(spark, tables_dir))
 
 
 def check_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts of the warehouse's key and NOT NULL rules (all zero for a correct build)."""
     return maintenance.check_integrity(_wh(spark, tables_dir))
 
 
 def export_sample_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the sample sheet's tissue columns as a quoted CSV staging file and reads it back."""
     return maintenance.export_sample_staging(_scratch(spark, tables_dir))
 
 
 def prefilter_qtl_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes a p < 0.1 copy of every delivery as a tab-separated file with a header and reads it back."""
     return maintenance.prefilter_qtl_files(_scratch(spark, tables_dir))
 
 
 def read_gwas_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GWAS upload rows typed and validated; valid rows and the quarantine are written as tables."""
     return maintenance.read_gwas_uploads(_scratch(spark, tables_dir))
 
 
 def parse_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct variant id parsed into chromosome, position and alleles, or the check it fails."""
     return maintenance.parse_variants(_wh(spark, tables_dir).inputs.qtl_raw)
 
 
 def strip_gene_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every versioned Ensembl id of the association files and matrices with its unversioned key."""
     wh = _wh(spark, tables_dir)
     return dims.versioned_ids(wh.inputs.qtl_raw, wh.gene_lines())
 
 
 def annotate_genes_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every annotation row of each matrix symbol; unmatched symbols stay visible with null columns."""
     wh = _wh(spark, tables_dir)
     return maintenance.annotate_genes_by_symbol(wh.gene_lines(), wh.inputs.gene_annotation)
 
 
 def duplicate_gene_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotation rows whose Ensembl id or symbol occurs more than once."""
     return maintenance.duplicate_gene_mappings(_wh(spark, tables_dir).inputs.gene_annotation)
 
 
 def top_repeated_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most repeated annotation symbols, a check for ambiguous symbol lookups."""
     return maintenance.top_repeated_symbols(_wh(spark, tables_dir).inputs.gene_annotation)
 
 
 def matrix_symbol_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matrix gene lines and distinct gene keys per symbol."""
     return maintenance.matrix_symbol_counts(_wh(spark, tables_dir).gene_lines())
 
 
 def unannotated_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matrix symbols the annotation does not know, to chase before loading."""
     wh = _wh(spark, tables_dir)
     return maintenance.unannotated_genes(wh.gene_lines(), wh.inputs.gene_annotation)
 
 
 def primary_contig_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotation rows on primary contigs (1-22, X, Y, MT)."""
     return maintenance.primary_contig_genes(_wh(spark, tables_dir).inputs.gene_annotation)
 
 
 def normalize_chromosome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every chromosome label of the uploads and SNP positions in the 'chr16' and '16' forms."""
     from qtlforge.plans.gwas import chromosome_labels
 
     wh = _wh(spark, tables_dir)
@@ -190,6 +222,7 @@ def normalize_chromosome(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def locate_gwas_snps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every GWAS row with a numeric chromosome and position, its own or its rsID's placements."""
     return _wh(spark, tables_dir).table("gwas_located")
 
 
