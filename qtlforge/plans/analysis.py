@@ -3,7 +3,8 @@
 Every function takes a :class:`~qtlforge.plans.warehouse.Warehouse` and
 answers its question for every target at once (all genes, all SNPs, all
 regions), carrying the target as a grouping key, so a genome-wide run is one
-Spark job and a single target is a filter on the result.
+Spark job.  The gene and SNP queries also take a list of targets; for genes
+it becomes a filter on the fact scan.
 """
 
 from __future__ import annotations
@@ -176,8 +177,8 @@ def score_density(wh: Warehouse) -> DataFrame:
 
 def _fact_keyed(df: DataFrame, chrom: str) -> DataFrame:
     """``df`` with its chromosome in the fact's type (tinyint; 1-22 fit), so a
-    join on it compares the fact's partition column as stored and Spark can
-    prune the fact's chromosome folders at run time."""
+    join on it compares the fact's partition column as stored, without a cast
+    on the fact side."""
     return df.withColumn(chrom, F.col(chrom).try_cast("tinyint"))
 
 
