@@ -72,9 +72,7 @@ def _only_targets(rows: DataFrame, genes: DataFrame | list[str] | None, wh: Ware
     if isinstance(genes, list):
         wanted = [g.upper() for g in genes]
         if wh is not None:
-            dim = wh.table("dim_gene")
-            ids = [r[0] for r in dim.where(F.upper("gene_symbol").isin(*wanted)).select("gene_id").collect()]
-            rows = rows.where(F.col("gene_id").isin(*ids))
+            rows = rows.where(F.col("gene_id").isin(*_gene_ids(wh, genes)))
         return rows.where(F.col("target").isin(*wanted))
     wanted_df = genes.select(F.upper(F.col(genes.columns[0])).alias("target")).distinct()
     return rows.join(wanted_df, "target", "left_semi")
@@ -412,12 +410,24 @@ def gwas_qtl_overlay(
 
 # --- expression --------------------------------------------------------------------
 
-def gene_expression(wh: Warehouse) -> DataFrame:
-    """Every expression fact row with its gene and tissue attributes."""
-    genes = wh.table("dim_gene").select("gene_id", "gene_symbol", "chromosome", "gene_biotype")
+def _gene_ids(wh: Warehouse, genes: list[str]) -> list[int]:
+    """The dimension's gene ids of the listed symbols (ignoring case): a few
+    rows per symbol, read once to become a literal filter on a fact scan."""
+    wanted = [g.upper() for g in genes]
+    dim = wh.table("dim_gene").where(F.upper("gene_symbol").isin(*wanted))
+    return [r[0] for r in dim.select("gene_id").collect()]
+
+
+def gene_expression(wh: Warehouse, genes: list[str] | None = None) -> DataFrame:
+    """Every expression fact row with its gene and tissue attributes, or only
+    those of the listed gene symbols (ignoring case)."""
+    fact = wh.table("fact_expr")
+    if genes is not None:
+        fact = fact.where(F.col("gene_id").isin(*_gene_ids(wh, genes)))
+    genes_dim = wh.table("dim_gene").select("gene_id", "gene_symbol", "chromosome", "gene_biotype")
     return (
-        wh.table("fact_expr")
-        .join(genes, "gene_id", "inner")
+        fact
+        .join(genes_dim, "gene_id", "inner")
         .join(wh.table("dim_tissue"), "tissue_id", "inner")
         .select(
             "gene_id", "gene_symbol", "chromosome", "gene_biotype", "source_id", "sample_id", "rpkm",
@@ -426,16 +436,20 @@ def gene_expression(wh: Warehouse) -> DataFrame:
     )
 
 
-def expression_boxplot(wh: Warehouse) -> DataFrame:
-    rows = gene_expression(wh).select("gene_symbol", "tissue_id", "rpkm")
+def expression_boxplot(wh: Warehouse, genes: list[str] | None = None) -> DataFrame:
+    """Box-plot numbers of every gene's (or the listed genes') expression per
+    tissue: interpolated quartiles, whiskers within 1.5 IQR, outlier count."""
+    rows = gene_expression(wh, genes).select("gene_symbol", "tissue_id", "rpkm")
     box = box_plot(rows, ["gene_symbol", "tissue_id"], "rpkm")
     return box.join(wh.table("dim_tissue").select("tissue_id", "smtsd"), "tissue_id", "inner").select(
         "gene_symbol", "tissue_id", "smtsd", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"
     )
 
 
-def expression_quantiles_approx(wh: Warehouse) -> DataFrame:
-    rows = gene_expression(wh).select("gene_symbol", "tissue_id", "rpkm")
+def expression_quantiles_approx(wh: Warehouse, genes: list[str] | None = None) -> DataFrame:
+    """Approximate expression quartiles per gene and tissue from mergeable
+    sketches (rank error at most n / 10,000), for very large groups."""
+    rows = gene_expression(wh, genes).select("gene_symbol", "tissue_id", "rpkm")
     return approx_quartiles(rows, ["gene_symbol", "tissue_id"], "rpkm")
 
 

@@ -202,8 +202,13 @@ def layout_fact_qtl(fact: DataFrame) -> DataFrame:
 
 
 def layout_fact_expr(fact: DataFrame) -> DataFrame:
-    """Sort each file by gene and tissue, the keys of expression lookups."""
-    return fact.sortWithinPartitions("gene_id", "tissue_id")
+    """Range-partition and sort by gene and tissue, the keys of expression
+    lookups: every file covers a narrow range of gene ids, so a lookup of a
+    few genes skips almost every file and row group.  A gene has one row per
+    sample, so no gene is a hot range."""
+    keys = ["gene_id", "tissue_id"]
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fact.repartitionByRange(n, *keys).sortWithinPartitions(*keys, "source_id", "sample_id")
 
 
 _REGISTRY: dict[tuple, Warehouse] = {}

@@ -89,3 +89,14 @@ def test_unknown_gene_gives_no_rows_and_the_full_schema(spark):
     df = analysis.gene_qtls(wh, genes=["NO_SUCH_GENE"])
     assert df.count() == 0
     assert df.columns == ["gene_symbol", "chromosome", "build_37_pos", "A1", "A2", "pvalue", "smts", "smtsd", "tissue_rank"]
+
+
+def test_listed_genes_filter_the_expression_scan(spark):
+    wh = warehouse_for(spark, data_dir("odd"))
+    whole = analysis.gene_expression(wh)
+    some = [r[0] for r in whole.select("gene_symbol").distinct().limit(2).collect()]
+    picked = analysis.gene_expression(wh, genes=[g.lower() for g in some])
+    expected = whole.where(F.upper("gene_symbol").isin(*[g.upper() for g in some]))
+    assert picked.exceptAll(expected).count() == 0 and expected.exceptAll(picked).count() == 0
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "In(gene_id" in plan or "EqualTo(gene_id" in plan
