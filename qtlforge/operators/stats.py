@@ -207,13 +207,3 @@ def _kernel_partials(group: Sequence[str], points: int):
             yield out
 
     return run
-
-
-def density_grid(ranges: DataFrame, group: Sequence[str], points: int = DENSITY_POINTS) -> DataFrame:
-    """The grid of ``kernel_density`` for ranges given as ``_lo``/``_hi`` columns."""
-    step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
-    return ranges.withColumn("grid_index", F.explode(F.sequence(F.lit(1), F.lit(points)))).select(
-        *group,
-        F.col("grid_index").cast("int").alias("grid_index"),
-        (F.col("_lo") + (F.col("grid_index") - F.lit(1)).cast("double") * step).alias("x"),
-    )
