@@ -72,6 +72,12 @@ class BatchTables:
         schema = StructType(self.schemas[table].fields + [StructField(BATCH_COL, LongType(), False)])
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def batch(self, table: str, batch_id: int) -> DataFrame:
+        """The rows batch ``batch_id`` wrote (one folder; nothing else is listed)."""
+        if table in self.folders:
+            return self.read(table).where(F.col(BATCH_COL) == F.lit(batch_id)).drop(BATCH_COL)
+        return self.spark.read.schema(self.schemas[table]).parquet(f"{self.path(table)}/{BATCH_COL}={batch_id}")
+
     def before(self, table: str, batch_id: int) -> DataFrame:
         """Rows written by the batches before ``batch_id``."""
         return self.read(table).where(F.col(BATCH_COL) < F.lit(batch_id)).drop(BATCH_COL)

@@ -87,7 +87,10 @@ def load_batch(
     dim_data_source: DataFrame,
 ) -> None:
     """Apply one batch of association rows to the slices and the manifest."""
-    manifest = tables.latest_snapshot("manifest", batch_id)
+    # Micro-batch ids are consecutive and every batch writes the whole
+    # manifest, so the previous one is batch_id - 1 (the empty first folder,
+    # -1, before batch 0).
+    manifest = tables.batch("manifest", batch_id - 1)
     rows = rows.persist()
     try:
         inv = batch_inventory(rows, dim_tissue, dim_data_source, manifest).persist()
