@@ -10,7 +10,9 @@ processed in the batch that brings the header.  Cells go only to claimed,
 resolved sample columns, so a pair already loaded is never loaded again.
 
 Every output of batch ``B`` is written under ``batch_id=B`` and replaced if
-the batch is replayed; the checkpoint records the consumed offsets.  A stop
+the batch is replayed; the checkpoint records the consumed offsets.  The
+small state tables (headers, claims, waiting lines) are written whole by
+every batch, so a batch reads only the previous batch's folder.  A stop
 and restart therefore neither loses nor duplicates cells, and after all
 lines have arrived the fact equals the batch load's.
 """
@@ -56,19 +58,25 @@ def load_batch(
     """Apply one batch of matrix lines: headers, claims, pending lines, cells."""
     lines = lines.select(*schemas.GCT_LINES.fieldNames()).persist()
     try:
-        known = tables.before("headers", batch_id)
+        # Headers, claims and waiting lines are small tables that every batch
+        # writes whole; micro-batch ids are consecutive, so the state before
+        # this batch is the folder of batch_id - 1 (the empty -1 before batch 0).
+        previous = batch_id - 1
+        known = tables.batch("headers", previous)
         new_headers = dims.matrix_headers(lines).join(known, "file_path", "left_anti").persist()
         all_headers = known.unionByName(new_headers)
 
         # Lines whose matrix header is still unknown wait for it.
+        pending = tables.batch("pending", previous)
+        released = pending.join(new_headers.select("file_path"), "file_path", "left_semi")
         waiting = lines.join(all_headers.select("file_path"), "file_path", "left_anti")
-        tables.write("pending", batch_id, waiting)
-        released = tables.before("pending", batch_id).join(new_headers.select("file_path"), "file_path", "left_semi")
+        still = pending.join(new_headers.select("file_path"), "file_path", "left_anti")
         ready = lines.join(all_headers.select("file_path"), "file_path", "left_semi").unionByName(released)
 
         # New matrices claim the pairs that no earlier matrix claimed.
         samples = dims.matrix_samples(lines, new_headers)
-        claimed = tables.before("claims", batch_id).select("source_name", "sample_id").distinct()
+        earlier = tables.batch("claims", previous)
+        claimed = earlier.select("source_name", "sample_id").distinct()
         fresh = samples.join(claimed, ["source_name", "sample_id"], "left_anti")
         owner = fresh.groupBy("source_name", "sample_id").agg(F.min("file_path").alias("file_path"))
         fresh = fresh.join(owner, ["source_name", "sample_id", "file_path"], "left_semi")
@@ -79,17 +87,20 @@ def load_batch(
             .join(F.broadcast(sources), "source_name", "left")
             .select(*CLAIMS.fieldNames())
         )
-        tables.write("claims", batch_id, claims)
+        all_claims = earlier.unionByName(claims).persist()
 
         # Cells of the ready gene lines for every resolved claim so far.
-        resolved = tables.read("claims").where(
-            (F.col("batch_id") <= F.lit(batch_id)) & (F.col("status") == expr.STATUS_OK)
-        ).select("file_path", "sample_pos", "sample_id", "tissue_id", "source_id")
+        resolved = all_claims.where(F.col("status") == expr.STATUS_OK).select(
+            "file_path", "sample_pos", "sample_id", "tissue_id", "source_id"
+        )
         gene_lines = dims.matrix_gene_lines(ready, all_headers)
         cells = expr.expression_cells(expr.matched_gene_lines(gene_lines, dim_gene), resolved)
         tables.write("fact", batch_id, cells.sortWithinPartitions("gene_id", "tissue_id"))
-        tables.write("headers", batch_id, new_headers)
+        tables.write("pending", batch_id, still.unionByName(waiting))
+        tables.write("claims", batch_id, all_claims)
+        tables.write("headers", batch_id, all_headers)
         tables.write("commits", batch_id, new_headers.agg(F.count(F.lit(1)).alias("n_new_matrices")))
+        all_claims.unpersist()
         new_headers.unpersist()
     finally:
         lines.unpersist()
@@ -134,5 +145,7 @@ def current_fact_expr(spark: SparkSession, out_root: str) -> DataFrame:
 
 def failed_samples(spark: SparkSession, out_root: str) -> DataFrame:
     """Claimed (source, sample) pairs that did not resolve to a tissue, with the reason."""
-    claims = _finished(_tables(spark, out_root), "claims")
+    tables = _tables(spark, out_root)
+    done = tables.read("commits").agg(F.max("batch_id")).collect()[0][0]
+    claims = tables.batch("claims", done if done is not None else -1)
     return claims.where(F.col("status") != expr.STATUS_OK).select("source_name", "sample_id", "status").distinct()
