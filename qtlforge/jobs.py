@@ -330,3 +330,4 @@ def incremental_expression_load(spark: SparkSession, tables_dir: str) -> DataFra
 
 qtl_tissue_coverage = _analysis("qtl_tissue_coverage")
 qtl_gene_offsets = _analysis("qtl_gene_offsets")
+expression_specificity = _analysis("expression_specificity")

@@ -502,3 +502,37 @@ def qtl_gene_offsets(wh: Warehouse) -> DataFrame:
         (pos - F.col("end_pos")).alias("offset_from_end"),
         pos.between(F.col("start_pos"), F.col("end_pos")).alias("inside_gene"),
     )
+
+
+def expression_specificity(wh: Warehouse) -> DataFrame:
+    """How tissue-specific each gene's expression is: the tau index over its
+    tissues' median expression on a log scale.
+
+    Per gene symbol and detailed tissue, y = log2(1 + median RPKM); with n
+    tissues and y_max the largest, tau = sum(1 - y / y_max) / (n - 1): 0 for
+    even expression, 1 for expression in one tissue only.  tau is NULL for a
+    gene seen in one tissue or not expressed anywhere (y_max = 0).  The top
+    tissue is the one with the largest median (lowest tissue_id on ties)."""
+    medians = (
+        gene_expression(wh)
+        .groupBy("gene_symbol", "tissue_id", "smtsd")
+        .agg(F.percentile(F.col("rpkm"), 0.5).alias("median_rpkm"))
+        .withColumn("_y", F.log2(F.lit(1.0) + F.greatest(F.col("median_rpkm"), F.lit(0.0))))
+    )
+    top = F.min(F.struct((-F.col("median_rpkm")).alias("_neg"), F.col("tissue_id"), F.col("smtsd")))
+    per_gene = medians.groupBy("gene_symbol").agg(
+        F.count(F.lit(1)).alias("n_tissues"),
+        F.max("_y").alias("_ymax"),
+        F.sum("_y").alias("_ysum"),
+        top.alias("_top"),
+    )
+    tau = F.when(
+        (F.col("n_tissues") > 1) & (F.col("_ymax") > 0),
+        (F.col("n_tissues") - F.col("_ysum") / F.col("_ymax")) / (F.col("n_tissues") - 1),
+    )
+    return per_gene.select(
+        "gene_symbol", "n_tissues",
+        F.col("_top.smtsd").alias("top_tissue"),
+        (-F.col("_top._neg")).alias("top_median_rpkm"),
+        tau.alias("tau"),
+    )

@@ -100,3 +100,14 @@ def test_listed_genes_filter_the_expression_scan(spark):
     assert picked.exceptAll(expected).count() == 0 and expected.exceptAll(picked).count() == 0
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "In(gene_id" in plan or "EqualTo(gene_id" in plan
+
+
+def test_expression_specificity_is_a_proper_index(spark):
+    rows = analysis.expression_specificity(warehouse_for(spark, data_dir("odd"))).collect()
+    assert rows
+    for r in rows:
+        assert r.n_tissues >= 1
+        if r.tau is not None:
+            assert -1e-12 <= r.tau <= 1 + 1e-12
+        else:
+            assert r.n_tissues == 1 or r.top_median_rpkm <= 0
