@@ -64,3 +64,23 @@ def test_sample_sheet_and_gwas_uploads(spark):
     assert [(r.study, r.snp, r.chr, r.pos, r.p) for r in a] == [
         ("a", None, "7", 41250001, 1e-12), ("a", None, "chr7", 41250002, None)]
     assert [(r.study, r.snp, r.chr, r.pos, r.p) for r in b] == [("b", "rs123", None, None, 0.5), ("b", "rs9", None, None, 0.0)]
+
+
+def test_staged_delivery_feeds_the_jobs(spark):
+    from qtlforge import jobs, schemas
+    from qtlforge.sources.raw import stage_delivery
+
+    root = tempfile.mkdtemp(prefix="raw-delivery-")
+    head = "gene_id\tsnp\tbeta\tt-stat\tp-value\n"
+    _write(f"{root}/cohort_a/Lung_Analysis_cis-eQTLs.txt", head + "ENSG1.2\t7_100_A_G_b37\t0.5\t2.0\t0.01\n")
+    _write(f"{root}/cohort_a/expression_rpkm.gct", "#1.2\n1\t1\nName\tDescription\tS1\nENSG1.2\tGENE1\t3.5\n")
+    _write(f"{root}/meta/SampleAttributes.txt", "SAMPID\tSMTS\tSMTSD\nS1\tLung\tLung\n")
+    out = tempfile.mkdtemp(prefix="staged-")
+    stage_delivery(spark, f"{root}/cohort_a", out, sample_sheet=f"{root}/meta/SampleAttributes.txt")
+    spark.createDataFrame([], schemas.TISSUE_FIXES).write.parquet(f"{out}/tissue_fixes.parquet")
+    inventory = jobs.qtl_file_inventory(spark, out).collect()
+    assert [(r.file_path, r.n_rows, r.tissue_key, r.n_matches, r.tissue_id, r.is_latest) for r in inventory] == [
+        ("cohort_a/Lung_Analysis_cis-eQTLs.txt", 1, "Lung", 1, 1, True)
+    ]
+    lines = sorted((r.line_no, r.line) for r in spark.read.parquet(f"{out}/gct_lines.parquet").collect())
+    assert [n for n, _ in lines] == [1, 2, 3, 4] and lines[2][1] == "Name\tDescription\tS1"
