@@ -62,13 +62,16 @@ def batch_inventory(rows: DataFrame, dim_tissue: DataFrame, dim_data_source: Dat
         .join(F.broadcast(sources), "source_name", "left")
     )
     seen = manifest.select(*SLICE_KEYS, F.col("delivered_at").alias("_current"))
-    newest = inv.where(F.col("tissue_id").isNotNull()).groupBy(*SLICE_KEYS).agg(F.max("delivered_at").alias("_newest"))
+    # A cohort missing from the (fixed) source dimension has no slice: its
+    # rows are refused as 'no_source' instead of loaded.
+    newest = inv.where(F.col("tissue_id").isNotNull() & F.col("source_id").isNotNull()).groupBy(*SLICE_KEYS).agg(F.max("delivered_at").alias("_newest"))
     latest = newest.join(seen, list(SLICE_KEYS), "left").select(
         *SLICE_KEYS, F.greatest("_newest", "_current").alias("_latest")
     )
     return inv.join(latest, list(SLICE_KEYS), "left").select(
         "file_path", "delivered_at", "n_matches", "tissue_id", "source_id",
-        F.when(F.col("tissue_id").isNotNull(), F.col("delivered_at") == F.col("_latest")).alias("is_latest"),
+        F.when(F.col("tissue_id").isNotNull() & F.col("source_id").isNotNull(), F.col("delivered_at") == F.col("_latest"))
+        .alias("is_latest"),
     )
 
 
@@ -100,10 +103,19 @@ def load_batch(
             "delivered_us", F.unix_micros("delivered_at")
         )
         tables.write("slices", batch_id, qtl_load_layout(slice_rows))
-        rejects = qtl_load.qtl_load_rejects(rows, inv).join(
+        rejects = qtl_load.qtl_load_rejects(rows, inv.where(F.col("source_id").isNotNull())).join(
             inv.select("file_path", "delivered_at", "source_id", "tissue_id"), ["file_path", "delivered_at"], "left"
         )
-        tables.write("rejects", batch_id, rejects)
+        unknown = inv.where(F.col("source_id").isNull()).select("file_path", "delivered_at")
+        no_source = (
+            rows.join(unknown, ["file_path", "delivered_at"], "left_semi")
+            .where(F.col("pvalue") < F.lit(qtl_load.LOAD_MAX_P))
+            .select(
+                "file_path", "delivered_at", "ensembl_id", "snp_id", "pvalue", F.lit("no_source").alias("reason"),
+                F.lit(None).cast("tinyint").alias("source_id"), F.lit(None).cast("tinyint").alias("tissue_id"),
+            )
+        )
+        tables.write("rejects", batch_id, rejects.unionByName(no_source))
         # The manifest goes last: it is what makes the batch's rows visible.
         tables.write("manifest", batch_id, next_manifest(manifest, inv).coalesce(1))
         inv.unpersist()
@@ -155,7 +167,8 @@ def current_fact_qtl(spark: SparkSession, out_root: str) -> DataFrame:
 
 def current_rejects(spark: SparkSession, out_root: str) -> DataFrame:
     """Refused rows as of the last finished batch: rows of files with no
-    single tissue, and bad rows of every slice's current delivery."""
+    single tissue or an unknown cohort, and bad rows of every slice's current
+    delivery."""
     tables = _tables(spark, out_root)
     manifest = tables.latest_snapshot("manifest")
     rejects = tables.read("rejects").drop("batch_id")

@@ -137,3 +137,26 @@ def test_expression_stream_waits_for_headers_and_survives_restart(spark):
     run()
     run()
     assert_same_rows(current_fact_expr(spark, out).toPandas(), jobs.load_expression_matrix(spark, FOLDER).toPandas())
+
+
+def test_qtl_stream_refuses_rows_of_an_unknown_cohort(spark):
+    rows = _table("qtl_raw")
+    first = rows.slice(0, 1).to_pylist()[0]
+    one = rows.filter(pc.and_(pc.equal(rows["file_path"], first["file_path"]),
+                              pc.equal(rows["delivered_at"], first["delivered_at"])))
+    # The same file as if delivered by a cohort that the source dimension does not know.
+    renamed = one.set_column(
+        0, "file_path", pa.array(["zz_unknown/" + p.split("/", 1)[1] for p in one["file_path"].to_pylist()])
+    )
+    landing, out, checkpoint = _scratch()
+    wh = warehouse_for(spark, FOLDER)
+    _land(landing, [rows, renamed], 0)
+    _run(start_qtl_stream(spark, landing, wh.table("dim_tissue"), wh.table("dim_gene"), wh.table("dim_data_source"),
+                          out, checkpoint, max_files_per_trigger=1))
+    assert_same_rows(current_fact_qtl(spark, out).toPandas(), jobs.load_qtl_files(spark, FOLDER).toPandas())
+    refused = current_rejects(spark, out)
+    unknown = refused.where("reason = 'no_source'").toPandas()
+    expected = sum(1 for p in renamed["pvalue"].to_pylist() if p is not None and p < 0.1)
+    assert len(unknown) == expected and all(p.startswith("zz_unknown/") for p in unknown["file_path"])
+    known = refused.where("reason <> 'no_source'").toPandas()
+    assert_same_rows(known, jobs.qtl_load_rejects(spark, FOLDER).toPandas())
