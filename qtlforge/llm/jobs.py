@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qtlforge.llm import bpe, mixing, ngram_join, personal_data, quality_model, spans
+from qtlforge.llm import bpe, mixing, ngram_join, personal_data, quality_model, spans, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,14 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encoded(_table(spark, folder, "documents"), bpe.Vocabulary.read(path), with_ids=False)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others.
+
+    Components are first rounded down to 64ths, which makes the scores whole numbers.
+    """
+    rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 64)).cast("double"))
+    found = vector_search.top_inner_products(rows.withColumn("embedding", whole), F.col("vec_id") % 20 == 0)
+    return found.withColumn("score", F.col("score").cast("long"))
