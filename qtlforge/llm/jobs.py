@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qtlforge.llm import bpe, mixing, ngram_join, personal_data, quality_model, spans, vector_search
+from qtlforge.llm import bpe, mixing, ngram_join, personal_data, quality_model, repeated_text, spans, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 64)).cast("double"))
     found = vector_search.top_inner_products(rows.withColumn("embedding", whole), F.col("vec_id") % 20 == 0)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that came earlier."""
+    return repeated_text.without_repeats(_table(spark, folder, "documents"))
