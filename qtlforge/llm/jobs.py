@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qtlforge.llm import bpe, mixing, ngram_join, personal_data, quality_model, repeated_text, spans, vector_search
+from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, spans, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that came earlier."""
     return repeated_text.without_repeats(_table(spark, folder, "documents"))
+
+
+def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept, by its source's record."""
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return host_rules.judged(_table(spark, folder, "documents")).select(*columns)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and all spans written out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.secrets(docs, secrets.learn_secrets(docs))
+    return found.select(
+        "doc_id",
+        *(spans.number_of("spans", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(spans.written(spans.base_only("spans")), 256).alias("base_sha256"),
+        spans.written("spans").alias("spans"),
+    )
