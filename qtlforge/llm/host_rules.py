@@ -29,7 +29,7 @@ BAD_HOST, GOOD_HOST = 0.5, 0.01  # Shrunk failure rates.
 RULES = {
     "symbols": "n_symbols > 0.1 * n_words",
     "capitals": "n_capitals > 0.5 * word_chars",
-    "repeated_lines": "n_dup_lines > 0.3 * n_lines",
+    "repeated_lines": "n_dup_lines > 2 and n_dup_lines > 0.3 * n_lines",
     "word_length": "word_chars < 2.5 * n_words or word_chars > 15 * n_words",
 }
 
