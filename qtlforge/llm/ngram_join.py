@@ -32,11 +32,10 @@ from qtlforge.llm.graph import components
 from qtlforge.llm.storage import Workspace
 from qtlforge.llm.words import mix, shingle_hashes, words_by_text
 
-# A column is common if this share of all texts has it.
-COMMON_SHARE = 0.001
-# At most so many common columns are put last.  This bounds what every task is
-# sent and changes the order of columns only, never a result.
+# The columns that most texts have are put last, and so many of them are looked up.  This
+# bounds what every task is sent and changes the order of columns only, never a result.
 COMMON_COLUMNS = 1 << 18
+COMMON_TEXTS = 8
 # n-grams counted at a time, and entries of the matrix in a block on average.
 UNIT = 1 << 21
 # Rounds of linking go on while columns hold more than this many pairs for each entry.
@@ -58,7 +57,7 @@ def _common(docs: DataFrame, text: str, width: int) -> np.ndarray:
 
         def flush() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(sets), return_counts=True)
-            keep = times >= max(4, COMMON_SHARE * len(sets))
+            keep = times > 1  # a common n-gram comes twice in some part of the texts
             return pa.record_batch({"gram": found[keep].view(np.int64), "texts": times[keep]})
 
         held = 0
@@ -66,7 +65,7 @@ def _common(docs: DataFrame, text: str, width: int) -> np.ndarray:
             for words in words_by_text(batch.column(0), lower=True):
                 sets.append(_set_of(words, width))
                 held += len(sets[-1])
-                if held >= UNIT:
+                if held >= 2 * UNIT:
                     yield flush()
                     sets.clear()
                     held = 0
@@ -74,8 +73,7 @@ def _common(docs: DataFrame, text: str, width: int) -> np.ndarray:
             yield flush()
 
     counts = docs.select(text).mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
-    least = COMMON_SHARE * docs.count()
-    rows = counts.where(F.col("texts") >= max(8, least)).orderBy(F.desc("texts"), "gram").limit(COMMON_COLUMNS).select("gram").toArrow()
+    rows = counts.where(F.col("texts") >= COMMON_TEXTS).orderBy(F.desc("texts"), "gram").limit(COMMON_COLUMNS).select("gram").toArrow()
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
 
@@ -168,13 +166,21 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, like: int) -> Data
     return pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _differ_little(like: int) -> F.Column:
-    """Whether counts, sizes and sketches of a pair leave the similarity possible."""
+def _possible(pairs: DataFrame, nodes: DataFrame, like: int) -> DataFrame:
+    """The pairs (a, b, shared) whose counts, sizes and sketches leave the similarity possible."""
+
+    def with_both(pairs: DataFrame, *names: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(nodes.select(F.col("row").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in names)), side)
+        return pairs
+
     need = F.ceil(F.lit(like) * (F.col("size_a") + F.col("size_b")) / F.lit(100 + like))
     rest = F.when(F.col("end_a") <= F.col("end_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
-    apart = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     sizes = 100 * F.least("size_a", "size_b") >= like * F.greatest("size_a", "size_b")
-    return sizes & (F.col("shared") + rest >= need) & (apart <= F.col("size_a") + F.col("size_b") - 2 * need)
+    pairs = with_both(pairs, "size", "end", "rest").where(sizes & (F.col("shared") + rest >= need))
+    pairs = pairs.select("a", "b", (F.col("size_a") + F.col("size_b") - 2 * need).alias("most"))
+    apart = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+    return with_both(pairs, "sketch").where(apart <= F.col("most")).select("a", "b")
 
 
 def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, like: int = 75) -> DataFrame:
@@ -200,11 +206,9 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     nodes = rows.where("size > 0").groupBy("row").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("end").alias("end"), F.first("sketch").alias("sketch"))
     nodes = nodes.join(shared.select("row").distinct(), "row", "left_semi")
     nodes = work.save(nodes.withColumns({"sketch": sketch, "rest": F.ceil(F.col("size") * like / 100) - 1}))
-
-    def possible(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(nodes.select(F.col("row").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("size", "end", "rest", "sketch"))), side)
-        return pairs.where(_differ_little(like)).select("a", "b", "shared")
+    slim = work.save(rows.select("doc", "row", "size"))
+    work.remove(rows)
+    rows = slim
 
     def links_of(pairs: DataFrame) -> DataFrame:
         pairs = work.save(pairs)
@@ -229,7 +233,7 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
         met = met.withColumn("rank", rank).where("rank <= 3").drop("rank")
         # Counts of these columns alone are no bound; sizes and sketches are.
-        found = links_of(possible(met.withColumn("shared", F.lit(1 << 40))))
+        found = links_of(_possible(met.withColumn("shared", F.lit(1 << 40)), nodes, like))
         links.append(found)
         ties = found.join(labels.toDF("a", "label", "members"), "a").join(labels.toDF("b", "to", "to_members"), "b")
         ties = ties.groupBy("label").agg(F.max(F.struct("to_members", "to")).alias("to")).select("label", "to.to")
@@ -242,7 +246,7 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     one = marked.select("gram", F.col("row").alias("a"), F.col("label").alias("label_a"))
     two = marked.select("gram", F.col("row").alias("b"), F.col("label").alias("label_b"))
     pairs = one.join(two, "gram").where("a < b and label_a <> label_b").groupBy("a", "b").agg(F.count("*").alias("shared"))
-    links.append(links_of(possible(pairs)))
+    links.append(links_of(_possible(pairs, nodes, like)))
     every = links[0]
     for more in links[1:]:
         every = every.unionByName(more)
