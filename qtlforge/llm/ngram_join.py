@@ -39,7 +39,7 @@ COMMON_TEXTS = 8
 # n-grams counted at a time, and entries of the matrix in a block on average.
 UNIT = 1 << 21
 # Rounds of linking go on while columns hold more than this many pairs for each entry.
-PAIRS_PER_ENTRY = 6
+PAIRS_PER_ENTRY = 2
 # Bits that tell how far two sets differ at least.
 SKETCH_BITS = 2048
 
@@ -166,21 +166,22 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int, like: int) -> Data
     return pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _possible(pairs: DataFrame, nodes: DataFrame, like: int) -> DataFrame:
-    """The pairs (a, b, shared) whose counts, sizes and sketches leave the similarity possible."""
+def _alike_in_size(like: int) -> F.Column:
+    return 100 * F.least("size_a", "size_b") >= like * F.greatest("size_a", "size_b")
 
-    def with_both(pairs: DataFrame, *names: str) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(nodes.select(F.col("row").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in names)), side)
-        return pairs
 
-    need = F.ceil(F.lit(like) * (F.col("size_a") + F.col("size_b")) / F.lit(100 + like))
-    rest = F.when(F.col("end_a") <= F.col("end_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
-    sizes = 100 * F.least("size_a", "size_b") >= like * F.greatest("size_a", "size_b")
-    pairs = with_both(pairs, "size", "end", "rest").where(sizes & (F.col("shared") + rest >= need))
-    pairs = pairs.select("a", "b", (F.col("size_a") + F.col("size_b") - 2 * need).alias("most"))
+def _need(like: int) -> F.Column:
+    """The overlap that two sets need for the similarity."""
+    return F.ceil(F.lit(like) * (F.col("size_a") + F.col("size_b")) / F.lit(100 + like))
+
+
+def _alike_in_sketch(pairs: DataFrame, nodes: DataFrame, like: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't show that they differ too much."""
+    pairs = pairs.select("a", "b", (F.col("size_a") + F.col("size_b") - 2 * _need(like)).alias("most"))
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("row").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     apart = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
-    return with_both(pairs, "sketch").where(apart <= F.col("most")).select("a", "b")
+    return pairs.where(apart <= F.col("most")).select("a", "b")
 
 
 def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, like: int = 75) -> DataFrame:
@@ -219,6 +220,7 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         work.remove(pairs, texts)
         return links
 
+    known = nodes.select("row", "size", "end", "rest")
     labels = nodes.select("row", F.col("row").alias("label"), F.lit(1).cast("long").alias("members"))
     links, turn, before = [], 0, None
     while True:
@@ -232,8 +234,9 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         met = marked.join(best, "gram").where(F.col("label") != F.col("to.label")).groupBy(F.col("row").alias("a"), F.col("to.row").alias("b")).agg(F.count("*").alias("shared"))
         rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
         met = met.withColumn("rank", rank).where("rank <= 3").drop("rank")
-        # Counts of these columns alone are no bound; sizes and sketches are.
-        found = links_of(_possible(met.withColumn("shared", F.lit(1 << 40)), nodes, like))
+        sizes = [known.select(F.col("row").alias(side), F.col("size").alias(f"size_{side}")) for side in "ab"]
+        met = met.join(sizes[0], "a").join(sizes[1], "b").where(_alike_in_size(like))
+        found = links_of(_alike_in_sketch(met, nodes, like))
         links.append(found)
         ties = found.join(labels.toDF("a", "label", "members"), "a").join(labels.toDF("b", "to", "to_members"), "b")
         ties = ties.groupBy("label").agg(F.max(F.struct("to_members", "to")).alias("to")).select("label", "to.to")
@@ -243,10 +246,14 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         labels = work.save(moved.join(moved.groupBy("label").agg(F.count("*").alias("members")), "label").select("row", "label", "members"))
         turn, before = turn + 1, crossing
 
-    one = marked.select("gram", F.col("row").alias("a"), F.col("label").alias("label_a"))
-    two = marked.select("gram", F.col("row").alias("b"), F.col("label").alias("label_b"))
-    pairs = one.join(two, "gram").where("a < b and label_a <> label_b").groupBy("a", "b").agg(F.count("*").alias("shared"))
-    links.append(links_of(_possible(pairs, nodes, like)))
+    marked = marked.join(known, "row")
+    one, two = (marked.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "label", "size", "end", "rest"))) for side in "ab")
+    pairs = one.join(two, "gram").where(F.expr("row_a < row_b and label_a <> label_b") & _alike_in_size(like))
+    pairs = pairs.groupBy(F.col("row_a").alias("a"), F.col("row_b").alias("b"))
+    pairs = pairs.agg(F.count("*").alias("shared"), *(F.first(c).alias(c) for c in ("size_a", "size_b", "end_a", "end_b", "rest_a", "rest_b")))
+    # What the columns after the first ones can add to the overlap.
+    rest = F.when(F.col("end_a") <= F.col("end_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
+    links.append(links_of(_alike_in_sketch(pairs.where(F.col("shared") + rest >= _need(like)), nodes, like)))
     every = links[0]
     for more in links[1:]:
         every = every.unionByName(more)
