@@ -16,20 +16,29 @@ from qtlforge.functions import gene_key
 from qtlforge.plans.dimensions import TAB
 
 STATUS_OK = "ok"
+# Cells are decimal numbers; a cast alone would also read NaN, 1.5d or 0x1p3.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number(cell: str) -> F.Column:
+    return F.when(F.col(cell).rlike(DECIMAL), F.col(cell).try_cast("double"))
 
 
 def unpivot_expression(gene_lines: DataFrame, samples: DataFrame) -> DataFrame:
     """Long rows (file_path, ensembl_id, gene_symbol, sample_id, rpkm) of every
-    gene line and sample column; rpkm is NULL when the cell is not a number."""
-    cells = gene_lines.select(
+    gene line and sample column; rpkm is NULL when the cell is missing or not a number."""
+    # A line with fewer cells than its header is filled up to the header's width.
+    last = samples.groupBy("file_path").agg(F.max("sample_pos").alias("_last"))
+    fields = gene_lines.withColumn("_fields", F.split(F.col("line"), TAB, -1)).join(last, "file_path")
+    cells = fields.select(
         "file_path",
         F.col("name").alias("ensembl_id"),
         F.col("description").alias("gene_symbol"),
-        F.posexplode(F.split(F.col("line"), TAB, -1)).alias("_pos", "_value"),
+        F.posexplode(F.expr("transform(sequence(0, _last), i -> get(_fields, i))")).alias("_pos", "_value"),
     ).where(F.col("_pos") >= 2)
     cols = samples.select("file_path", F.col("sample_pos").alias("_pos"), "sample_id")
     return cells.join(cols, ["file_path", "_pos"], "inner").select(
-        "file_path", "ensembl_id", "gene_symbol", "sample_id", F.col("_value").try_cast("double").alias("rpkm")
+        "file_path", "ensembl_id", "gene_symbol", "sample_id", _number("_value").alias("rpkm")
     )
 
 
@@ -86,8 +95,8 @@ def expression_cells(matched: DataFrame, resolved_samples: DataFrame) -> DataFra
     cells = matched.select(
         "file_path", "gene_id", F.posexplode(F.split(F.col("line"), TAB, -1)).alias("sample_pos", "_value")
     ).where(F.col("sample_pos") >= 2)
-    rpkm = F.col("_value").try_cast("double")
-    finite = rpkm.isNotNull() & ~F.isnan(rpkm) & (F.abs(rpkm) != F.lit(float("inf")))
+    rpkm = _number("_value")
+    finite = rpkm.isNotNull() & (F.abs(rpkm) != F.lit(float("inf")))
     return (
         cells.join(resolved_samples, ["file_path", "sample_pos"], "inner")
         .where(finite)

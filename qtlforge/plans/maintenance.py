@@ -205,10 +205,10 @@ def export_sample_staging(wh: Warehouse) -> DataFrame:
 
 def prefilter_qtl_files(wh: Warehouse, max_p: float = 0.1) -> DataFrame:
     """Write a p-filtered copy of every delivery (one file with a header line
-    each) and read it back."""
+    each, also where no row is kept) and read it back."""
     kept = wh.inputs.qtl_raw.where(F.col("pvalue") < F.lit(max_p))
     path = f"{wh.root}/staging/prefiltered_qtl"
-    delimited.write_qtl_files(kept, path)
+    delimited.write_qtl_files(kept, path, wh.inputs.qtl_raw.select("file_path", "delivered_at").distinct())
     return delimited.read_qtl_folders(wh.spark, path)
 
 

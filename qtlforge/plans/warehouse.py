@@ -29,7 +29,7 @@ from qtlforge.plans import dimensions as dims
 from qtlforge.plans import expression as expr
 from qtlforge.plans import qtl_load
 from qtlforge.session import shared_dir
-from qtlforge.sources.tables import Inputs, table_path
+from qtlforge.sources.tables import file_marks, Inputs, table_path
 
 
 def _view_sql(df: DataFrame, path: str) -> str:
@@ -215,23 +215,15 @@ _REGISTRY: dict[tuple, Warehouse] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
-def _fingerprint(tables_dir: str) -> tuple:
-    marks = []
-    for name in sorted(schemas.INPUTS):
-        path = table_path(tables_dir, name)
-        try:
-            st = os.stat(path)
-            marks.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            marks.append((name, None, None))
-    return tuple(marks)
+def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    return tuple((name, file_marks(spark, table_path(tables_dir, name))) for name in sorted(schemas.INPUTS))
 
 
 def warehouse_for(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The session's warehouse for a folder of inputs, built once and reused
     by every query of the session (rebuilt when the input files change)."""
     where = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
-    key = (spark.sparkContext.applicationId, where, _fingerprint(tables_dir))
+    key = (spark.sparkContext.applicationId, where, _fingerprint(spark, tables_dir))
     with _REGISTRY_LOCK:
         wh = _REGISTRY.get(key)
         if wh is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,8 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     The cluster names it in ``spark.checkpoint.dir``; a job must not fall back
-    to a machine-local folder there.  Only when the setting is absent (a local
-    test session) a fresh temporary folder is created and registered as the
+    to a machine-local folder there, and fails instead.  Only in a local session without
+    the setting a fresh temporary folder is created and registered as the
     checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -45,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="qtlforge-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

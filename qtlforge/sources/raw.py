@@ -6,8 +6,10 @@ tab-separated sample sheet and GWAS uploads.  These readers turn such folders
 into the ``qtl_raw``, ``gct_lines``, ``sample_attributes`` and ``gwas_stats``
 layouts; :func:`stage_delivery` writes all of them as Parquet tables.
 
-File paths are kept relative, as ``<cohort>/<file name>`` (the last two path
-segments), and a file's delivery time is its modification time.
+File paths are kept relative to the scanned folder, with every folder in between, so
+files of the same name in two cohorts stay apart.  A file that lies in the scanned
+folder itself has that folder as its cohort.  A file's delivery time is its
+modification time.
 """
 
 from __future__ import annotations
@@ -24,8 +26,15 @@ QTL_FILE_GLOB = "*eQTLs.txt*"
 MATRIX_GLOB = "*.gct*"
 
 
-def _relative(path_col: str = "_metadata.file_path") -> F.Column:
-    return F.regexp_extract(F.col(path_col), r"([^/]+/[^/]+)$", 1)
+def _relative(spark: SparkSession, root: str) -> F.Column:
+    """The path of each row's file below ``root``, at least ``<folder>/<file name>``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = files.makeQualified(path).toUri().getRawPath().rstrip("/")
+    full = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    below = F.substring(full, len(folder) + 2, 1 << 30)
+    name = folder.rpartition("/")[2]
+    return F.when(below.contains("/"), below).otherwise(F.concat(F.lit(f"{name}/"), below))
 
 
 def scan_qtl_directory(spark: SparkSession, root: str, header: bool = True) -> DataFrame:
@@ -41,7 +50,7 @@ def scan_qtl_directory(spark: SparkSession, root: str, header: bool = True) -> D
         .csv(root, sep="\t", header=header, schema=QTL_TEXT, mode="PERMISSIVE")
     )
     return rows.select(
-        _relative().alias("file_path"),
+        _relative(spark, root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         *QTL_TEXT.fieldNames(),
     )
@@ -60,7 +69,7 @@ def read_expression_matrices(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", MATRIX_GLOB)
         .text(root)
         .select(
-            _relative().alias("file_path"),
+            _relative(spark, root).alias("file_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
             F.col("value").alias("line"),

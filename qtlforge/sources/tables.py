@@ -13,6 +13,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_marks(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of every file of a table, on any file system."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return ()
+    found, marks = files.listFiles(where, True), []
+    while found.hasNext():
+        one = found.next()
+        marks.append((one.getPath().toString(), one.getLen(), one.getModificationTime()))
+    return tuple(sorted(marks))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One delivered table (``<tables_dir>/<name>.parquet``) bound to its schema."""
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(tables_dir, name))

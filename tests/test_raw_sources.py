@@ -84,3 +84,39 @@ def test_staged_delivery_feeds_the_jobs(spark):
     ]
     lines = sorted((r.line_no, r.line) for r in spark.read.parquet(f"{out}/gct_lines.parquet").collect())
     assert [n for n, _ in lines] == [1, 2, 3, 4] and lines[2][1] == "Name\tDescription\tS1"
+
+
+def test_nested_folders_keep_cohorts_apart(spark):
+    root = tempfile.mkdtemp(prefix="raw-nested-")
+    head = "gene_id\tsnp\tbeta\tt-stat\tp-value\n"
+    for cohort, n in (("cohort_a", 1), ("cohort_b", 2)):
+        _write(f"{root}/{cohort}/files/Lung_Analysis_cis-eQTLs.txt", head + f"ENSG{n}\t7_100_A_G_b37\t0.5\t2.0\t0.01\n")
+        _write(f"{root}/{cohort}/files/rpkm.gct", f"#1.2\n1\t1\nName\tDescription\tS{n}\nENSG{n}\tG\t{n}\n")
+    rows = sorted((r.file_path, r.ensembl_id) for r in scan_qtl_directory(spark, root).collect())
+    assert rows == [(f"cohort_{c}/files/Lung_Analysis_cis-eQTLs.txt", f"ENSG{n}") for c, n in (("a", 1), ("b", 2))]
+    lines = sorted((r.file_path, r.line_no) for r in read_expression_matrices(spark, f"file://{root}").collect())
+    assert lines == [(f"cohort_{c}/files/rpkm.gct", n) for c in "ab" for n in (1, 2, 3, 4)]
+
+
+def test_short_lines_and_odd_numbers_give_null_cells(spark):
+    from qtlforge.plans.expression import unpivot_expression
+
+    # Made-up cells: a cast alone would read some of these as numbers.
+    line = "\t".join(["ENSG1", "G", "1.5", "NaN", "1.5d", "0x1p3", " 2e1 "])
+    genes = spark.createDataFrame([("c/m.gct", "ENSG1", "G", line)], "file_path string, name string, description string, line string")
+    samples = spark.createDataFrame([("c/m.gct", i, f"S{i}") for i in range(2, 9)], "file_path string, sample_pos int, sample_id string")
+    got = {r.sample_id: r.rpkm for r in unpivot_expression(genes, samples).collect()}
+    assert got == {"S2": 1.5, "S3": None, "S4": None, "S5": None, "S6": 20.0, "S7": None, "S8": None}
+
+
+def test_changed_inputs_are_noticed_on_any_file_system(spark):
+    from qtlforge import jobs, schemas
+
+    root = tempfile.mkdtemp(prefix="raw-changed-")
+    spark.createDataFrame([], schemas.TISSUE_FIXES).write.parquet(f"{root}/tissue_fixes.parquet")
+    seen = []
+    for label in ("Lung", "Brain"):
+        sheet = spark.createDataFrame([("S1", label, label)], "SAMPID string, SMTS string, SMTSD string")
+        sheet.write.mode("overwrite").parquet(f"{root}/sample_attributes.parquet")
+        seen.append([r.smts for r in jobs.build_dim_tissue(spark, f"file://{root}").collect()])
+    assert seen == [["Lung"], ["Brain"]]
