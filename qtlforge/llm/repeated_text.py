@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from qtlforge.llm.storage import Workspace
 from qtlforge.llm.words import mix, text_bytes
 
-GRAM = 16
-BLOCK_ROWS = 1 << 20  # Stretches in a block of buckets on average.
+GRAM = 32
+BLOCK_ROWS = 1 << 20  # Stretches in a block of buckets on average,
+MIXED_ROWS = 1 << 13  # and in a block whose text is looked at.
 
 _POWERS = np.cumprod(np.r_[np.uint64(1), np.full(1 << 16, np.uint64(0x9E3779B97F4A7C15 | 1))], dtype=np.uint64)
 _UNPOWERS = np.cumprod(np.r_[np.uint64(1), np.full(1 << 16, np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64)))], dtype=np.uint64)
@@ -210,6 +211,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     blocks = max(64, total // 40 // BLOCK_ROWS)
     found = _cut_to_blocks(texts.select("doc", "text"), length, blocks).groupBy("block")
     found = work.save(found.applyInArrow(_first_look, "doc long, gram long, start int, count int, again boolean"))
+    mixed_blocks = max(64, found.where("not again").count() // MIXED_ROWS)
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +221,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                 own = data[bounds[i] : bounds[i + 1]]
                 out += [(p["gram"], doc, p["start"], own[p["start"] : p["start"] + p["count"] + length - 1].tobytes()) for p in parts]
             gram, doc, start, part = zip(*out) if out else ((), (), (), ())
-            yield pa.record_batch({"block": pa.array([g % blocks for g in gram], pa.int64()), "doc": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "text": pa.array(part, pa.binary())})
+            yield pa.record_batch({"block": pa.array([g % mixed_blocks for g in gram], pa.int64()), "doc": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "text": pa.array(part, pa.binary())})
 
     mixed = found.where("not again").groupBy("doc").agg(F.collect_list(F.struct("gram", "start", "count")).alias("parts"))
     once = texts.select("doc", "text").join(mixed, "doc")
