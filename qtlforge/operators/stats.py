@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from qtlforge.operators.quantiles import counted_quantiles
+from qtlforge.session import shared_dir
 
 QUARTILES = [0.25, 0.5, 0.75]
 WHISKER_IQR = 1.5
@@ -104,26 +105,21 @@ def kernel_density(
     group = list(group)
     grid_group = list(grid_group) if grid_group is not None else group
     x = F.col(value)
-    # Every statistic below derives from the counts of equal values, built once.
-    counts = df.where(x.isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")).persist()
+    rows = df.where(x.isNotNull())
+    # Quartiles and kernels both read the counts of equal values: written once.
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is known
+    counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     quartiles = counted_quantiles(counts, group, value, "_c", [0.25, 0.75], ["_q1", "_q3"]).withColumnRenamed("n", "_n")
-    means = counts.groupBy(*group).agg(
-        (F.sum(F.col("_c") * x) / F.sum("_c")).alias("_mean"), F.min(x).alias("_min"), F.max(x).alias("_max"),
-        F.count(F.lit(1)).alias("_d"),
-    )
-    spread = (
-        counts.join(means, group, "inner")
-        .groupBy(*group, "_min", "_max", "_d")
-        .agg(F.sum(F.col("_c") * (x - F.col("_mean")) * (x - F.col("_mean"))).alias("_ss"))
+    moments = rows.groupBy(*group).agg(
+        F.stddev_samp(x).alias("_sd"), F.min(x).alias("_min"), F.max(x).alias("_max"),
+        F.approx_count_distinct(x).alias("_d"),  # only sets how the work is split
     )
     stats = (
         quartiles.where(F.col("_n") >= min_rows)
-        .join(spread, group, "inner")
+        .join(moments, group, "inner")
         .select(
             *group, "_n", "_min", "_max", "_d",
-            bandwidth(
-                F.col("_n"), F.sqrt(F.col("_ss") / (F.col("_n") - 1)), F.col("_q3") - F.col("_q1"), F.col("_min")
-            ).alias("_h"),
+            bandwidth(F.col("_n"), F.col("_sd"), F.col("_q3") - F.col("_q1"), F.col("_min")).alias("_h"),
         )
     )
     ranges = stats.groupBy(*grid_group).agg(F.min("_min").alias("_lo"), F.max("_max").alias("_hi"))
@@ -137,6 +133,8 @@ def kernel_density(
         .withColumn("_salt", F.pmod(F.xxhash64(x), pieces))
         # An explicit count: adaptive execution must not fold this work into one task.
         .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group, "_salt")
+        # In order of group, a batch holds few groups and gives few partial grids.
+        .sortWithinPartitions(*group)
         .select(*group, F.col(value).cast("double").alias("_x"), "_c", "_lo", "_hi", "_h")
     )
     schema = StructType(

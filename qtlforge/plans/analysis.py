@@ -3,15 +3,16 @@
 Every function takes a :class:`~qtlforge.plans.warehouse.Warehouse` and
 answers its question for every target at once (all genes, all SNPs, all
 regions), carrying the target as a grouping key, so a genome-wide run is one
-Spark job.  The gene and SNP queries also take a list of targets; for genes
-it becomes a filter on the fact scan.
+Spark job.  The queries also take targets of the caller's own (gene symbols, SNPs,
+positions or regions), which become a filter on the fact scan.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qtlforge.functions import (
@@ -27,7 +28,7 @@ from qtlforge.functions.scores import GWAS_EPS
 from qtlforge.operators.numbering import number_rows
 from qtlforge.operators.ranges import band_join, interval_overlap_join, point_in_interval_join
 from qtlforge.operators.ranking import TOP_TISSUES, label_top_tissues, tissue_scores
-from qtlforge.operators.stats import approx_quartiles, box_plot, kernel_density
+from qtlforge.operators.stats import DENSITY_POINTS, approx_quartiles, box_plot, kernel_density
 from qtlforge.plans import gwas
 from qtlforge.plans.warehouse import Warehouse
 
@@ -40,6 +41,47 @@ PROTEIN_CODING = "protein_coding"
 NULL_CUTOFF = 0.01
 
 
+# Regions of the caller's own: (chromosome, first base, last base), or a table like ``search_regions``.
+Regions = DataFrame | list[tuple[int | str, int, int]] | None
+
+# Length of chromosome that one range of a scan filter covers at most.
+TILE = 10_000_000
+
+
+# --- targets -----------------------------------------------------------------
+
+def _regions(wh: Warehouse, regions: Regions) -> DataFrame:
+    """The given regions (a list is numbered from 1) in the form of the
+    delivered ``search_regions``, or those."""
+    delivered = wh.inputs.search_regions
+    if regions is None:
+        return delivered
+    if isinstance(regions, list):
+        rows = [(i, str(c), start, end) for i, (c, start, end) in enumerate(regions, 1)]
+        regions = wh.spark.createDataFrame(rows, "region long, chromosome string, start_pos long, end_pos long")
+    return regions.select(*(F.col(f.name).cast(f.dataType) for f in delivered.schema))
+
+
+def _within(chromosome: str, start: Column, end: Column, spans: DataFrame) -> Column:
+    """A filter of literals on the fact's chromosome and position that keeps
+    every row inside ``spans``, so the scan skips folders and row groups.
+
+    Spans are merged to one range per chromosome and tile: a few hundred
+    ranges at most, however many spans there are."""
+    spans = spans.select(F.col(chromosome).try_cast("int").alias("c"), start.cast("long").alias("a"), end.cast("long").alias("b"))
+    spans = spans.where("c between 1 and 22 and a <= b").select("c", F.greatest("a", F.lit(0)).alias("a"), F.least("b", F.lit(2**31 - 1)).alias("b"))
+    tiles = spans.withColumn("t", F.explode(F.expr(f"sequence(a div {TILE}, greatest(a, b) div {TILE})")))
+    ranges = tiles.groupBy("c", "t").agg(
+        F.min(F.greatest("a", F.col("t") * TILE)).alias("a"), F.max(F.least("b", (F.col("t") + 1) * TILE - 1)).alias("b")
+    )
+    found = [(F.col("chromosome") == r.c) & F.col("build_37_pos").between(r.a, r.b) for r in ranges.orderBy("c", "t").collect()]
+    return reduce(Column.__or__, found, F.lit(False))
+
+
+def _within_regions(regions: DataFrame) -> Column:
+    return _within("chromosome", F.col("start_pos"), F.col("end_pos"), regions)
+
+
 # --- gene-centred ------------------------------------------------------------
 
 def _gene_rows(wh: Warehouse) -> DataFrame:
@@ -83,11 +125,12 @@ def gene_qtls(wh: Warehouse, genes: DataFrame | list[str] | None = None, top_k:
     ``top_k`` best of the symbol get the broad label 'Other'.
 
     ``genes`` (a list of symbols or a one-column DataFrame) restricts the
-    targets; ranks are per target, so restricting changes no value."""
+    targets; ranks are per target, so restricting changes no value.  The rows of
+    listed symbols come with the smallest p-value first."""
     rows = _only_targets(_gene_rows(wh), genes, wh)
     ranks = tissue_scores(rows, ["target"]).select("target", "tissue_id", "tissue_rank")
     tissues = wh.table("dim_tissue")
-    return (
+    out = (
         rows.join(ranks, ["target", "tissue_id"], "inner")
         .join(tissues, "tissue_id", "inner")
         .select(
@@ -95,6 +138,7 @@ def gene_qtls(wh: Warehouse, genes: DataFrame | list[str] | None = None, top_k:
             label_top_tissues(k=top_k).alias("smts"), "smtsd", F.col("tissue_rank").cast("int"),
         )
     )
+    return out.orderBy("pvalue", "chromosome", "build_37_pos") if isinstance(genes, list) else out
 
 
 def locus_track_points(wh: Warehouse) -> DataFrame:
@@ -111,7 +155,7 @@ def locus_track_points(wh: Warehouse) -> DataFrame:
 
 def locus_track_genes(wh: Warehouse) -> DataFrame:
     """Protein-coding genes overlapping each gene's eQTL extent."""
-    extents = gene_qtls(wh).groupBy("gene_symbol", "chromosome").agg(
+    extents = _gene_rows(wh).groupBy("gene_symbol", "chromosome").agg(
         F.min("build_37_pos").alias("extent_start"), F.max("build_37_pos").alias("extent_end")
     ).withColumn("_chrom", F.col("chromosome").cast("string"))
     ann = wh.inputs.gene_annotation.where(F.col("gene_biotype") == PROTEIN_CODING).select(
@@ -126,10 +170,16 @@ def locus_track_genes(wh: Warehouse) -> DataFrame:
     )
 
 
-def variant_summary(wh: Warehouse) -> DataFrame:
+def variant_summary(wh: Warehouse, positions: list[tuple[int, int]] | None = None) -> DataFrame:
     """Best p-value per variant position and gene symbol, over all tissues,
-    alleles and sources."""
-    return _gene_rows(wh).groupBy("chromosome", "build_37_pos", "gene_symbol").agg(
+    alleles and sources; of every variant, or of those at the given
+    (chromosome, position) pairs."""
+    rows = _gene_rows(wh)
+    if positions is not None:
+        wanted = wh.spark.createDataFrame(positions, "chromosome tinyint, build_37_pos int")
+        rows = rows.where(_within("chromosome", F.col("build_37_pos"), F.col("build_37_pos"), wanted))
+        rows = rows.join(wanted, ["chromosome", "build_37_pos"], "left_semi")
+    return rows.groupBy("chromosome", "build_37_pos", "gene_symbol").agg(
         F.min("pvalue").alias("min_pvalue"), F.count(F.lit(1)).alias("n_rows")
     )
 
@@ -180,15 +230,11 @@ def _fact_keyed(df: DataFrame, chrom: str) -> DataFrame:
     return df.withColumn(chrom, F.col(chrom).try_cast("tinyint"))
 
 
-def region_qtls(wh: Warehouse) -> DataFrame:
+def region_qtls(wh: Warehouse, regions: Regions = None) -> DataFrame:
     """eQTLs whose variant lies in each search region, with gene midpoints."""
-    regions = _fact_keyed(gwas.regions_renamed(wh.inputs.search_regions), "r_chromosome")
-    # The search regions are a short reference list: their distinct
-    # chromosomes (at most 22) become a partition filter on the fact scan.
-    chroms = [r[0] for r in regions.select("r_chromosome").where(F.col("r_chromosome").isNotNull()).distinct().collect()]
-    fact = wh.table("fact_qtl").where(F.col("chromosome").isin(*chroms)).select(
-        "gene_id", "chromosome", "build_37_pos", "pvalue"
-    )
+    wanted = _regions(wh, regions)
+    fact = wh.table("fact_qtl").where(_within_regions(wanted)).select("gene_id", "chromosome", "build_37_pos", "pvalue")
+    regions = _fact_keyed(gwas.regions_renamed(wanted), "r_chromosome")
     hits = point_in_interval_join(fact, regions, "chromosome", "build_37_pos", "r_chromosome", "r_start", "r_end")
     genes = wh.table("dim_gene").select(
         "gene_id", "gene_symbol", gene_midpoint(F.col("start_pos"), F.col("end_pos")).alias("gene_midpoint")
@@ -198,12 +244,12 @@ def region_qtls(wh: Warehouse) -> DataFrame:
     )
 
 
-def qtl_arcs(wh: Warehouse, threshold: float = ARC_THRESHOLD) -> DataFrame:
+def qtl_arcs(wh: Warehouse, threshold: float = ARC_THRESHOLD, regions: Regions = None) -> DataFrame:
     """Weighted arcs from gene midpoint to variant for eQTLs above the score
     threshold, per search region."""
     p = F.col("pvalue")
     node = gene_node(F.col("gene_midpoint"))
-    return region_qtls(wh).where(passes_score(p, threshold)).select(
+    return region_qtls(wh, regions).where(passes_score(p, threshold)).select(
         "region", "gene_symbol", "gene_midpoint",
         node.alias("gene_node"),
         "build_37_pos", "pvalue",
@@ -214,31 +260,35 @@ def qtl_arcs(wh: Warehouse, threshold: float = ARC_THRESHOLD) -> DataFrame:
     )
 
 
-def qtl_arc_labels(wh: Warehouse, threshold: float = ARC_THRESHOLD) -> DataFrame:
+def qtl_arc_labels(wh: Warehouse, threshold: float = ARC_THRESHOLD, regions: Regions = None) -> DataFrame:
     """One label per distinct gene midpoint and region: the smallest symbol."""
-    return qtl_arcs(wh, threshold).groupBy("region", "gene_midpoint").agg(
+    return qtl_arcs(wh, threshold, regions).groupBy("region", "gene_midpoint").agg(
         F.min("gene_symbol").alias("label"), F.count(F.lit(1)).alias("n_arcs")
     ).select("region", "gene_midpoint", gene_node(F.col("gene_midpoint")).alias("gene_node"), "label", "n_arcs")
 
 
-def qtl_arcs_in_window(wh: Warehouse, threshold: float = ARC_THRESHOLD) -> DataFrame:
+def qtl_arcs_in_window(
+    wh: Warehouse, threshold: float = ARC_THRESHOLD, regions: Regions = None, by_variant: bool = False
+) -> DataFrame:
     """Arcs whose gene node and variant both lie in their region, numbered per
-    region by gene node, variant, symbol and p-value."""
-    regions = gwas.regions_renamed(wh.inputs.search_regions).select("region", "r_start", "r_end")
-    arcs = qtl_arcs(wh, threshold).join(regions, "region", "inner").where(
+    region by gene node, variant, symbol and p-value, or by variant first."""
+    windows = gwas.regions_renamed(_regions(wh, regions)).select("region", "r_start", "r_end")
+    ends = ["build_37_pos", "gene_node"] if by_variant else ["gene_node", "build_37_pos"]
+    arcs = qtl_arcs(wh, threshold, regions).join(windows, "region", "inner").where(
         F.col("gene_node").between(F.col("r_start"), F.col("r_end"))
         & F.col("build_37_pos").between(F.col("r_start"), F.col("r_end"))
     ).select("region", "gene_symbol", "gene_node", "build_37_pos", "pvalue", "score", "weight")
     numbered = number_rows(
-        arcs, order_by=["gene_node", "build_37_pos", "gene_symbol", "pvalue"], partition_by=["region"], name="edge_order"
+        arcs, order_by=[*ends, "gene_symbol", "pvalue"], partition_by=["region"], name="edge_order"
     )
     return numbered.select(
         "region", F.col("edge_order").cast("int"), "gene_symbol", "gene_node", "build_37_pos", "pvalue", "score", "weight"
     )
 
 
-def region_extents(wh: Warehouse) -> DataFrame:
-    return region_qtls(wh).groupBy("region").agg(
+def region_extents(wh: Warehouse, regions: Regions = None) -> DataFrame:
+    """First and last eQTL position, rows and genes of each search region."""
+    return region_qtls(wh, regions).groupBy("region").agg(
         F.min("build_37_pos").alias("first_pos"),
         F.max("build_37_pos").alias("last_pos"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -246,9 +296,9 @@ def region_extents(wh: Warehouse) -> DataFrame:
     )
 
 
-def genes_in_regions(wh: Warehouse) -> DataFrame:
+def genes_in_regions(wh: Warehouse, regions: Regions = None) -> DataFrame:
     """Annotated genes (all biotypes) overlapping each search region."""
-    regions = gwas.regions_renamed(wh.inputs.search_regions).withColumn("_chrom", F.col("r_chromosome").cast("string"))
+    regions = gwas.regions_renamed(_regions(wh, regions)).withColumn("_chrom", F.col("r_chromosome").cast("string"))
     ann = wh.inputs.gene_annotation.select(
         "ensembl_gene_id", "hgnc_symbol", "gene_biotype", "chromosome_name", "start_position", "end_position"
     )
@@ -280,29 +330,31 @@ def _qtl_sites(wh: Warehouse, rows: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _region_chromosome_rows(wh: Warehouse) -> DataFrame:
-    """Fact rows with gene symbols, on the chromosomes of the search regions
-    only (a partition filter): peaks lie inside regions."""
-    regions = wh.inputs.search_regions.select(F.col("chromosome").try_cast("tinyint").alias("c")).where(F.col("c").isNotNull())
-    chroms = [r[0] for r in regions.distinct().collect()]
-    return _gene_rows(wh).where(F.col("chromosome").isin(*chroms))
+def _rows_near(placed: DataFrame, radius: int) -> Column:
+    """The scan filter for rows within ``radius`` bases of placed SNPs."""
+    return _within("s_chrom", F.col("s_pos") - radius, F.col("s_pos") + radius, placed)
 
 
 def genes_near_snp(wh: Warehouse, radius: int = SNP_RADIUS, snps: DataFrame | list[str] | None = None) -> DataFrame:
     """Gene symbols with an eQTL within ``radius`` bases of each rsID of the
     uploads, or of the given ``snps``."""
-    snps = _rsid_targets(wh, snps).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
-    pairs = band_join(snps, _qtl_sites(wh), "s_chrom", "s_pos", "chromosome", "build_37_pos", radius)
+    placed = _rsid_targets(wh, snps).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
+    rows = _gene_rows(wh)
+    if snps is not None:
+        rows = rows.where(_rows_near(placed, radius))
+    pairs = band_join(placed, _qtl_sites(wh, rows), "s_chrom", "s_pos", "chromosome", "build_37_pos", radius)
     return pairs.select("snp", "gene_symbol").distinct()
 
 
 def snp_qtls(wh: Warehouse, snps: DataFrame | list[str] | None = None, top_k: int = TOP_TISSUES) -> DataFrame:
     """eQTLs at exactly each rsID's position (the uploads' rsIDs, or the
     given ``snps``), tissues ranked per SNP."""
-    snps = _rsid_targets(wh, snps).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
+    placed = _rsid_targets(wh, snps).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
     fact = wh.table("fact_qtl")
+    if snps is not None:
+        fact = fact.where(_rows_near(placed, 0))
     rows = fact.join(
-        snps, (fact["chromosome"] == snps["s_chrom"]) & (fact["build_37_pos"] == snps["s_pos"]), "inner"
+        placed, (fact["chromosome"] == placed["s_chrom"]) & (fact["build_37_pos"] == placed["s_pos"]), "inner"
     ).join(wh.table("dim_gene").select("gene_id", "gene_symbol"), "gene_id", "inner")
     ranks = tissue_scores(rows, ["snp"]).select("snp", "tissue_id", "tissue_rank")
     return (
@@ -328,48 +380,50 @@ def qtls_near_gwas_snps(wh: Warehouse, radius: int = SNP_RADIUS) -> DataFrame:
 
 # --- GWAS peaks ------------------------------------------------------------------
 
-def region_lead_snps(wh: Warehouse) -> DataFrame:
-    return gwas.region_lead_snps(wh.table("gwas_located"), wh.inputs.search_regions)
+def region_lead_snps(wh: Warehouse, regions: Regions = None) -> DataFrame:
+    """The lead SNP of every study in each search region."""
+    return gwas.region_lead_snps(wh.table("gwas_located"), _regions(wh, regions))
 
 
-def gwas_track(wh: Warehouse) -> DataFrame:
-    return gwas.gwas_track(wh.table("gwas_located"), wh.inputs.search_regions)
+def gwas_track(wh: Warehouse, regions: Regions = None) -> DataFrame:
+    """GWAS plot points of every study in each search region."""
+    return gwas.gwas_track(wh.table("gwas_located"), _regions(wh, regions))
 
 
-def _peak_rows(wh: Warehouse) -> DataFrame:
+def _peak_rows(wh: Warehouse, regions: Regions) -> DataFrame:
     """eQTL rows strictly inside each (study, region) peak window."""
-    windows = gwas.peak_windows(wh.table("gwas_located"), wh.inputs.search_regions).withColumnRenamed(
-        "chromosome", "w_chrom"
-    )
-    rows = _region_chromosome_rows(wh).select("chromosome", "build_37_pos", "gene_symbol", "pvalue")
+    # The delivered regions' windows are a written table, whose size the planner knows.
+    windows = wh.table("peak_windows") if regions is None else gwas.peak_windows(wh.table("gwas_located"), _regions(wh, regions))
+    windows = windows.withColumnRenamed("chromosome", "w_chrom")
+    # A window lies inside its region.
+    rows = _gene_rows(wh).where(_within_regions(_regions(wh, regions)))
     return point_in_interval_join(
-        rows, windows, "chromosome", "build_37_pos", "w_chrom", "window_start", "window_end", strict=True
+        rows.select("chromosome", "build_37_pos", "gene_symbol", "pvalue"), windows,
+        "chromosome", "build_37_pos", "w_chrom", "window_start", "window_end", strict=True,
     )
 
 
-def peak_gene_counts(wh: Warehouse) -> DataFrame:
+def peak_gene_counts(wh: Warehouse, regions: Regions = None) -> DataFrame:
     """eQTL rows per gene symbol strictly inside each lead SNP's peak window."""
-    windows = gwas.peak_windows(wh.table("gwas_located"), wh.inputs.search_regions).withColumnRenamed(
-        "chromosome", "w_chrom"
-    )
-    sites = _qtl_sites(wh, _region_chromosome_rows(wh))
-    pairs = point_in_interval_join(
-        sites, windows, "chromosome", "build_37_pos", "w_chrom", "window_start", "window_end", strict=True
-    )
-    return pairs.groupBy("study", "region", "lead_pos", "window_start", "window_end", "gene_symbol").agg(
-        F.sum("_n").alias("n_qtls")
-    )
+    keys = ["study", "region", "lead_pos", "window_start", "window_end", "gene_symbol"]
+    return _peak_rows(wh, regions).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_qtls"))
 
 
-def peak_density_vs_null(wh: Warehouse, cutoff: float = NULL_CUTOFF) -> DataFrame:
+def peak_density_vs_null(wh: Warehouse, cutoff: float = NULL_CUTOFF, regions: Regions = None) -> DataFrame:
     """Kernel densities of eQTL scores per gene under each peak, on a grid
     shared by the (study, region), plus the exact density of a uniform null."""
-    rows = _peak_rows(wh).where(F.col("pvalue") > 0).select(
+    rows = _peak_rows(wh, regions).where(F.col("pvalue") > 0).select(
         "study", "region", "gene_symbol", (-F.log10("pvalue")).alias("x")
     )
     dens = kernel_density(rows, ["study", "region", "gene_symbol"], "x", grid_group=["study", "region"])
     genes = dens.select("study", "region", F.col("gene_symbol").alias("series"), "grid_index", "x", "density")
-    grid = dens.select("study", "region", "grid_index", "x").distinct()
+    # The same grid, from the range of the genes that have a density.
+    spans = rows.groupBy("study", "region", "gene_symbol").agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    spans = spans.where("n >= 2").groupBy("study", "region").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    step = (F.col("hi") - F.col("lo")) / F.lit(DENSITY_POINTS - 1)
+    grid = spans.withColumn("grid_index", F.explode(F.sequence(F.lit(1), F.lit(DENSITY_POINTS)))).select(
+        "study", "region", "grid_index", (F.col("lo") + (F.col("grid_index") - 1).cast("double") * step).alias("x")
+    )
     threshold = -math.log10(cutoff)
     null = grid.select(
         "study", "region", F.lit("the null").alias("series"), "grid_index", "x",
@@ -382,22 +436,21 @@ def peak_density_vs_null(wh: Warehouse, cutoff: float = NULL_CUTOFF) -> DataFram
 
 
 def gwas_qtl_overlay(
-    wh: Warehouse, threshold: float = ARC_THRESHOLD, zoom: tuple[float, float] | None = None
+    wh: Warehouse, threshold: float = ARC_THRESHOLD, zoom: tuple[float, float] | None = None, regions: Regions = None
 ) -> DataFrame:
     """GWAS points and eQTL arcs of every (study, region) on one megabase axis,
     stacked as two tracks and never joined to each other.
 
     ``zoom`` = (lo_mb, hi_mb) narrows both tracks to the open interval: points
     strictly inside, arcs with both ends strictly inside."""
-    points = gwas_track(wh).select(
+    points = gwas_track(wh, regions).select(
         "study", "region", F.lit("gwas").alias("track"), "snp", F.lit(None).cast("string").alias("gene_symbol"),
         F.col("position_mb").alias("x_mb"), F.lit(None).cast("double").alias("x2_mb"), "score",
     )
     studies = wh.inputs.gwas_stats.select("study").distinct()
-    regions = wh.inputs.search_regions.select("region")
     # Every (study, region) pair: both lists are short reference lists.
-    pairs = studies.crossJoin(regions)
-    arcs = qtl_arcs(wh, threshold).join(pairs, "region", "inner").select(
+    pairs = studies.crossJoin(_regions(wh, regions).select("region"))
+    arcs = qtl_arcs(wh, threshold, regions).join(pairs, "region", "inner").select(
         "study", "region", F.lit("eqtl").alias("track"), F.lit(None).cast("string").alias("snp"), "gene_symbol",
         F.col("gene_mb").alias("x_mb"), F.col("variant_mb").alias("x2_mb"), "score",
     )
@@ -474,15 +527,18 @@ def qtl_tissue_coverage(wh: Warehouse) -> DataFrame:
     loaded, next to the expression samples and genes loaded, so a load can be
     checked tissue by tissue.  A slice loaded into only one fact shows zeros
     for the other."""
-    qtl = wh.table("fact_qtl").groupBy("source_id", "tissue_id").agg(
-        F.count(F.lit(1)).alias("qtl_rows"),
-        F.count_distinct("gene_id").alias("qtl_genes"),
-        F.count_distinct("chromosome", "build_37_pos").alias("qtl_variants"),
-    )
-    expr = wh.table("fact_expr").groupBy("source_id", "tissue_id").agg(
-        F.count_distinct("sample_id").alias("expr_samples"),
-        F.count_distinct("gene_id").alias("expr_genes"),
-    )
+    slice_ = ["source_id", "tissue_id"]
+
+    def different(fact: DataFrame, keys: list[str], name: str) -> DataFrame:
+        """Different keys per slice, and the rows that have them."""
+        found = fact.groupBy(*slice_, *keys).agg(F.count(F.lit(1)).alias("_n"))
+        return found.groupBy(*slice_).agg(F.count(F.lit(1)).alias(name), F.sum("_n").alias("_rows"))
+
+    fact, cells = wh.table("fact_qtl"), wh.table("fact_expr")
+    qtl = different(fact, ["gene_id"], "qtl_genes").withColumnRenamed("_rows", "qtl_rows")
+    qtl = qtl.join(different(fact, ["chromosome", "build_37_pos"], "qtl_variants").drop("_rows"), slice_)
+    expr = different(cells, ["sample_id"], "expr_samples").drop("_rows")
+    expr = expr.join(different(cells, ["gene_id"], "expr_genes").drop("_rows"), slice_)
     counts = ["qtl_rows", "qtl_genes", "qtl_variants", "expr_samples", "expr_genes"]
     both = qtl.join(expr, ["source_id", "tissue_id"], "full_outer")
     return both.join(wh.table("dim_tissue"), "tissue_id", "left").select(

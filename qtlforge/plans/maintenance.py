@@ -11,6 +11,7 @@ from qtlforge.functions import AUTOSOMES, variant_columns
 from qtlforge.plans import dimensions as dims
 from qtlforge.plans.warehouse import Warehouse
 from qtlforge.sources import delimited
+from qtlforge.sources.tables import table_path
 
 # The legacy fact is pruned of rows with p above this value.
 PRUNE_MAX_P = 0.1
@@ -120,7 +121,7 @@ def migrated_fact(qtl_legacy: DataFrame, rekeyed: DataFrame) -> DataFrame:
 def migrate_legacy_qtl(wh: Warehouse) -> DataFrame:
     """Set the legacy fact aside as ``fact_qtl_legacy_old`` and write the
     migrated fact in its place."""
-    wh.publish("fact_qtl_legacy", wh.inputs.qtl_legacy)
+    wh.adopt("fact_qtl_legacy", wh.inputs.qtl_legacy, table_path(wh.tables_dir, "qtl_legacy"))
     rekeyed = wh.table("dim_gene_rekeyed")
     return wh.publish("fact_qtl_legacy", migrated_fact(wh.inputs.qtl_legacy, rekeyed), keep_old=True)
 
@@ -148,7 +149,7 @@ def backfill_qtl_slice(wh: Warehouse) -> DataFrame:
 def prune_fact_pvalues(wh: Warehouse) -> DataFrame:
     """Delete legacy rows with p > 0.1 (equal and NULL p stay) by writing the
     pruned table and swapping it in; the old table stays as ``_old``."""
-    legacy = wh.publish("qtl_legacy", wh.inputs.qtl_legacy)
+    legacy = wh.adopt("qtl_legacy", wh.inputs.qtl_legacy, table_path(wh.tables_dir, "qtl_legacy"))
     pruned = legacy.where((F.col("pvalue") <= F.lit(PRUNE_MAX_P)) | F.col("pvalue").isNull())
     return wh.publish("qtl_legacy", pruned, keep_old=True)
 

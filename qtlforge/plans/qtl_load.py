@@ -119,11 +119,13 @@ def load_qtl(qtl_raw: DataFrame, inventory: DataFrame, dim_gene: DataFrame) -> D
 
 def qtl_load_rejects(qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rows the load refuses (p < 0.1 rows of considered files), with the
-    reason: no_tissue, ambiguous_tissue or bad_variant."""
+    reason: no_tissue, ambiguous_tissue, no_source (a cohort that the source
+    dimension does not hold) or bad_variant."""
     rows = _with_variant(considered_rows(qtl_raw, inventory).where(F.col("pvalue") < F.lit(LOAD_MAX_P)))
     reason = (
         F.when(F.col("n_matches") == 0, F.lit("no_tissue"))
         .when(F.col("n_matches") > 1, F.lit("ambiguous_tissue"))
+        .when(F.col("source_id").isNull(), F.lit("no_source"))
         .when(~F.col("v_valid"), F.lit("bad_variant"))
     )
     return (
@@ -157,27 +159,26 @@ def _step_flags(qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
 def load_profile(qtl_raw: DataFrame, inventory: DataFrame, fact: DataFrame, dim_gene: DataFrame,
                  approx_rsd: float | None = None) -> DataFrame:
     """Rows and distinct gene keys after each load step, from one pass over
-    the raw rows (conditional aggregates) plus the written fact.
+    the raw rows plus the written fact.
 
-    With ``approx_rsd`` the distinct counts are HyperLogLog estimates
-    (capped at the row count) instead of exact counts.
+    Rows are counted per gene key and step first, so a key counts for a step
+    when it has a row there.  With ``approx_rsd`` the distinct counts are
+    HyperLogLog estimates (capped at the row count) instead of exact counts.
     """
-    flags = _step_flags(qtl_raw, inventory)
-    key = F.col("_key")
-
-    def distinct(expr):
-        if approx_rsd is None:
-            return F.count_distinct(expr)
-        return F.approx_count_distinct(expr, approx_rsd)
-
-    aggs = [F.count(F.lit(1)).alias("rows_raw"), distinct(key).alias("genes_raw")]
-    for step in LOAD_STEPS[1:-1]:
-        aggs.append(F.count(F.when(F.col(step), F.lit(1))).alias(f"rows_{step}"))
-        aggs.append(distinct(F.when(F.col(step), key)).alias(f"genes_{step}"))
-    wide = flags.agg(*aggs)
-    fact_genes = fact.join(dim_gene.select("gene_id", "ensembl_id"), "gene_id", "inner").agg(
-        F.count(F.lit(1)).alias("rows_fact"), distinct(F.col("ensembl_id")).alias("genes_fact")
-    )
+    flags = _step_flags(qtl_raw, inventory).withColumn("raw", F.lit(True))
+    in_fact = fact.join(dim_gene.select("gene_id", F.col("ensembl_id").alias("_key")), "gene_id", "inner")
+    in_fact = in_fact.select("_key", F.lit(True).alias("fact"))
+
+    def counted(rows: DataFrame, names: list[str]) -> DataFrame:
+        if approx_rsd is not None:
+            sketch = [F.approx_count_distinct(F.when(F.col(s), F.col("_key")), approx_rsd).alias(f"genes_{s}") for s in names]
+            return rows.agg(*(F.count_if(F.col(s)).alias(f"rows_{s}") for s in names), *sketch)
+        keys = rows.groupBy("_key").agg(*(F.count_if(F.col(s)).alias(s) for s in names))
+        genes = [F.count_if((F.col(s) > 0) & F.col("_key").isNotNull()).alias(f"genes_{s}") for s in names]
+        return keys.agg(*(F.coalesce(F.sum(s), F.lit(0)).alias(f"rows_{s}") for s in names), *genes)
+
+    wide = counted(flags, LOAD_STEPS[:-1])
+    fact_genes = counted(in_fact, LOAD_STEPS[-1:])
     steps = F.array(
         *[
             F.struct(F.lit(s).alias("step"), F.col(f"rows_{s}").alias("rows"), F.col(f"genes_{s}").alias("genes"))

@@ -23,6 +23,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from qtlforge import schemas
 from qtlforge.plans import dimensions as dims
@@ -53,6 +54,9 @@ class Warehouse:
         self._frames: dict[str, DataFrame] = {}
         self._paths: dict[str, str] = {}
         self._lock = threading.RLock()
+        # The association loads so far, and the one that each (source, tissue) slice comes from.
+        self._loads = 0
+        self._slices: dict[tuple[int, int], int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
 
     # --- storage ---------------------------------------------------------
@@ -97,11 +101,12 @@ class Warehouse:
             self._frames[name] = frame
             return frame
 
-    def path_of(self, name: str) -> str:
-        return self._paths[name]
-
-    def has(self, name: str) -> bool:
-        return name in self._frames
+    def adopt(self, name: str, df: DataFrame, path: str) -> DataFrame:
+        """Take ``df``, stored in ``path`` already, as the current version of ``name`` without copying it."""
+        with self._lock:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {_view_sql(df, path)}")
+            self._paths[name], self._frames[name] = path, df
+            return df
 
     def table(self, name: str) -> DataFrame:
         """A written table, built on first use."""
@@ -166,13 +171,56 @@ class Warehouse:
         )
 
     def _build_fact_qtl(self) -> None:
-        fact = qtl_load.load_qtl(self.inputs.qtl_raw, self.table("qtl_file_inventory"), self.table("dim_gene"))
-        self.publish("fact_qtl", fact, partition_by=("source_id", "tissue_id", "chromosome"), prepare=layout_fact_qtl)
+        self._load_slices(self.inputs.qtl_raw, self.table("qtl_file_inventory"))
 
     def _build_qtl_load_rejects(self) -> None:
-        self.publish(
-            "qtl_load_rejects", qtl_load.qtl_load_rejects(self.inputs.qtl_raw, self.table("qtl_file_inventory"))
-        )
+        self.table("fact_qtl")  # the load writes both
+
+    def redeliver(self, qtl_raw: DataFrame) -> DataFrame:
+        """Load further association files into ``fact_qtl``.
+
+        Each (source, tissue) slice among them replaces what the fact held of it,
+        chromosomes that are no longer delivered included.  The folders of other
+        slices are not touched.  Refused rows are added to ``qtl_load_rejects``."""
+        with self._lock:
+            self.table("fact_qtl")
+            files = qtl_load.qtl_file_inventory(qtl_raw, self.table("dim_tissue"), self.table("dim_data_source"))
+            return self._load_slices(qtl_raw, self.publish("redelivered_files", files))
+
+    def _load_slices(self, qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
+        """Write the slices of the delivered files as a load of their own, then switch readers to them."""
+        self._loads += 1
+        known = inventory.where(F.col("source_id").isNotNull())
+        slices = [tuple(r) for r in known.where("is_latest").select("source_id", "tissue_id").distinct().collect()]
+        fact = qtl_load.load_qtl(qtl_raw, known, self.table("dim_gene"))
+        folders = ["source_id", "tissue_id", "chromosome"]
+        path = f"{self.root}/fact_qtl_slices"
+        laid_out = layout_fact_qtl(fact, _stored_bytes(qtl_raw), len(slices))
+        laid_out.write.partitionBy(*folders).parquet(f"{path}/load={self._loads}")
+        rejects = qtl_load.qtl_load_rejects(qtl_raw, inventory)
+        if "qtl_load_rejects" in self._frames:
+            self.append("qtl_load_rejects", rejects)
+        else:
+            self.publish("qtl_load_rejects", rejects)
+
+        self._slices |= {s: self._loads for s in slices}
+        by_load: dict[int, list[str]] = {}
+        for (source, tissue), load in sorted(self._slices.items()):
+            by_load.setdefault(load, []).append(f"'{source}/{tissue}'")
+        current = " OR ".join(
+            f"load = {load} AND concat_ws('/', source_id, tissue_id) IN ({', '.join(held)})" for load, held in by_load.items()
+        ) or "false"
+        stored = self.spark.read.schema(StructType([*fact.schema, StructField("load", IntegerType())])).parquet(path)
+        frame = stored.where(current).select(*fact.columns)
+        if not frame.isEmpty():  # a view takes its columns from the files
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.fact_qtl AS {_view_sql(frame, path)} WHERE {current}")
+        self._frames["fact_qtl"] = frame
+        return frame
+
+    def _build_peak_windows(self) -> None:
+        from qtlforge.plans.gwas import peak_windows
+
+        self.publish("peak_windows", peak_windows(self.table("gwas_located"), self.inputs.search_regions))
 
     def matched_gene_lines(self) -> DataFrame:
         return expr.matched_gene_lines(self.gene_lines(), self.table("dim_gene"))
@@ -189,16 +237,29 @@ class Warehouse:
         return self.table("sample_tissue_map").where(F.col("status") != expr.STATUS_OK)
 
 
-def layout_fact_qtl(fact: DataFrame) -> DataFrame:
-    """Range-partition by slice and position, so a large slice is split over
-    several tasks and every file is sorted for row-group skipping by position.
+# Delivered bytes that one file of the association fact stands for, about.
+FILE_BYTES = 256 << 20
+# Chromosomes in the fact, and a length that none of them exceeds.
+CHROMOSOMES, CHROMOSOME_LENGTH = 22, 250_000_000
 
-    The partition count is explicit (the session's shuffle partitions): left
-    to adaptive coalescing, a small load would write its many folders from
-    one or two tasks."""
-    keys = ["source_id", "tissue_id", "chromosome", "build_37_pos"]
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fact.repartitionByRange(n, *keys).sortWithinPartitions(*keys, "gene_id")
+
+def _stored_bytes(df: DataFrame) -> int:
+    """The size of ``df`` as the planner knows it: for a scan, that of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def layout_fact_qtl(fact: DataFrame, size: int, slices: int) -> DataFrame:
+    """Shuffle rows by folder (slice and chromosome) and sort them by position,
+    for row-group skipping.
+
+    A folder's positions are cut into stretches, more of them the larger the
+    delivery (``size`` bytes in ``slices`` slices) is, down to 1 Mb.  Adaptive
+    execution merges small partitions and splits those that a hot gene fills."""
+    stretches = min(250, 1 + size // (FILE_BYTES * CHROMOSOMES * max(1, slices)))
+    stretch = F.floor(F.col("build_37_pos") / F.lit(-(-CHROMOSOME_LENGTH // stretches)))
+    folder = ["source_id", "tissue_id", "chromosome"]
+    spread = fact.withColumn("_stretch", stretch).hint("rebalance", *folder, "_stretch")
+    return spread.sortWithinPartitions(*folder, "build_37_pos", "gene_id").drop("_stretch")
 
 
 def layout_fact_expr(fact: DataFrame) -> DataFrame:
