@@ -11,6 +11,8 @@ can reach the asked Jaccard similarity are computed:
 * These columns are cut into blocks.  Each block finds the columns that several
   rows share; overlap counts add up over the blocks, and pairs whose count is
   below the bound that their sizes set are dropped.
+* Columns that only one row has add to no overlap.  They limit how large a row's partners
+  can be, so rows meet in classes of size, and only where both limits allow it.
 * The pairs left are compared exactly, on their texts.
 
 Rows already known to be connected are not paired again.  Where columns have very
@@ -40,6 +42,8 @@ COMMON_TEXTS = 8
 UNIT = 1 << 21
 # Rounds of linking go on while columns hold more than this many pairs for each entry.
 PAIRS_PER_ENTRY = 2
+# Each class of sizes begins at this many times the one before.
+CLASS_STEP = 1.15
 # Bits that tell how far two sets differ at least.
 SKETCH_BITS = 2048
 
@@ -78,7 +82,10 @@ def _common(docs: DataFrame, text: str, width: int) -> np.ndarray:
 
 
 def _rows(docs: DataFrame, key: str, text: str, width: int, like: int, common: np.ndarray) -> DataFrame:
-    """Per text: the key of its set, the set's size, its first columns and a sketch."""
+    """Per text: the key of its set, the set's size, its first columns and a sketch.
+
+    ``rare`` counts the first columns that are not common; the last bit of a column tells which it is.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,25 +94,25 @@ def _rows(docs: DataFrame, key: str, text: str, width: int, like: int, common: n
                 grams = _set_of(words, width)
                 n = len(grams)
                 if n == 0:
-                    out.append((None, 0, 0, None, None))
+                    out.append((None, 0, 0, 0, None, None))
                     continue
                 last = np.zeros(n, bool)
                 if len(common):
                     last = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
-                ordered = np.concatenate([grams[~last], grams[last]])
+                ordered = np.concatenate([grams[~last] & ~np.uint64(1), grams[last] | np.uint64(1)])
                 first = ordered[: n - -(-like * n // 100) + 1]
                 # The order of the last of the first columns among all columns.
                 end = (int(first[-1]) >> 2) + (1 << 62) * int(len(first) > n - int(last.sum()))
                 bits = np.bincount((grams % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 whole = int(mix(grams).sum() + np.uint64(n))
-                out.append((whole - (1 << 64) if whole >= 1 << 63 else whole, n, end, first.tobytes(), np.packbits(bits.astype(bool)).tobytes()))
-            columns = list(zip(*out)) if out else [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc", "text_key", "row", "size", "end", "first", "sketch"])
+                out.append((whole - (1 << 64) if whole >= 1 << 63 else whole, n, end, min(len(first), n - int(last.sum())), first.tobytes(), np.packbits(bits.astype(bool)).tobytes()))
+            columns = list(zip(*out)) if out else [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc", "text_key", "row", "size", "end", "rare", "first", "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    return texts.mapInArrow(build, f"doc {kind}, text_key long, row long, size long, end long, first binary, sketch binary")
+    return texts.mapInArrow(build, f"doc {kind}, text_key long, row long, size long, end long, rare long, first binary, sketch binary")
 
 
 def _shared_columns(rows: DataFrame, blocks: int) -> DataFrame:
@@ -175,6 +182,43 @@ def _need(like: int) -> F.Column:
     return F.ceil(F.lit(like) * (F.col("size_a") + F.col("size_b")) / F.lit(100 + like))
 
 
+def _is_common() -> F.Column:
+    return F.col("gram").bitwiseAND(1) == 1
+
+
+def _with_limits(nodes: DataFrame, shared: DataFrame, like: int) -> DataFrame:
+    """Adds ``worth``, the part of a row's columns that others may have, and ``widest``.
+
+    A row with a common column among its first ones has all its rare columns there.  So what
+    two such rows have in common leaves out the rare columns that only one row has, and a
+    partner larger than ``widest`` would need more.
+    """
+    met = shared.where(~_is_common()).groupBy("row").agg(F.count("*").alias("met"))
+    most = F.col("size") - F.col("rare") + F.coalesce("met", F.lit(0))
+    widest = F.floor(most * (100 + like) / like) - F.col("size")
+    return nodes.join(met, "row", "left").withColumns({"worth": most / F.col("size"), "widest": widest}).drop("met", "rare")
+
+
+def _meetings(shared: DataFrame, known: DataFrame, like: int) -> DataFrame:
+    """(gram, class, row, larger): where rows can meet as the larger or smaller one of a pair.
+
+    Rare columns have one class, since few rows share them.
+    """
+
+    def class_of(size: F.Column) -> F.Column:
+        return F.floor(F.log(size.cast("double")) / F.log(F.lit(CLASS_STEP))).cast("int")
+
+    size, least = F.col("size"), F.ceil(F.col("size") * like / 100)
+    most = F.least("size", "widest")
+    below = F.when(most >= least, F.sequence(class_of(least), class_of(F.greatest(most, least)))).otherwise(F.array().cast("array<int>"))
+    entries = shared.join(known.select("row", "size", "widest"), "row")
+    one = F.array(F.lit(0))
+    larger = entries.select("gram", F.explode(F.when(_is_common(), below).otherwise(one)).alias("class"), "row", F.lit(True).alias("larger"))
+    smaller = entries.where(~_is_common() | (F.col("widest") >= size))
+    smaller = smaller.select("gram", F.when(_is_common(), class_of(size)).otherwise(0).alias("class"), "row", F.lit(False).alias("larger"))
+    return larger.unionByName(smaller)
+
+
 def _alike_in_sketch(pairs: DataFrame, nodes: DataFrame, like: int) -> DataFrame:
     """The pairs (a, b) whose sketches don't show that they differ too much."""
     pairs = pairs.select("a", "b", (F.col("size_a") + F.col("size_b") - 2 * _need(like)).alias("most"))
@@ -204,9 +248,10 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     words = SKETCH_BITS // 64
     sketch = F.array(*(F.conv(F.hex(F.substring("sketch", 8 * k + 1, 8)), 16, -10).cast("long") for k in range(words)))
-    nodes = rows.where("size > 0").groupBy("row").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("end").alias("end"), F.first("sketch").alias("sketch"))
+    nodes = rows.where("size > 0").groupBy("row").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("end").alias("end"), F.first("rare").alias("rare"), F.first("sketch").alias("sketch"))
     nodes = nodes.join(shared.select("row").distinct(), "row", "left_semi")
-    nodes = work.save(nodes.withColumns({"sketch": sketch, "rest": F.ceil(F.col("size") * like / 100) - 1}))
+    nodes = nodes.withColumns({"sketch": sketch, "rest": F.ceil(F.col("size") * like / 100) - 1})
+    nodes = work.save(_with_limits(nodes, shared, like))
     slim = work.save(rows.select("doc", "row", "size"))
     work.remove(rows)
     rows = slim
@@ -220,16 +265,20 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         work.remove(pairs, texts)
         return links
 
-    known = nodes.select("row", "size", "end", "rest")
-    labels = nodes.select("row", F.col("row").alias("label"), F.lit(1).cast("long").alias("members"))
+    known = nodes.select("row", "size", "end", "rest", "widest")
+    meetings = work.save(_meetings(shared, known, like))
+    # Of groups of one size, that of the row with the fewest columns of its own is tried first.
+    labels = nodes.select("row", F.struct("worth", "row").alias("label"), F.lit(1).cast("long").alias("members"))
     links, turn, before = [], 0, None
     while True:
-        marked = shared.join(labels, "row")
-        groups = marked.groupBy("gram", "label").agg(F.count("*").alias("k")).groupBy("gram").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("same"))
-        total, crossing = groups.agg(F.sum("k"), F.sum((F.col("k") * F.col("k") - F.col("same")) / 2)).first()
+        sides = (F.count_if("larger").alias("x"), F.count_if(~F.col("larger")).alias("y"))
+        groups = meetings.join(labels, "row").groupBy("gram", "class", "label").agg(*sides)
+        groups = groups.groupBy("gram", "class").agg(F.sum("x").alias("x"), F.sum("y").alias("y"), F.sum(F.col("x") * F.col("y")).alias("same"))
+        total, crossing = groups.agg(F.sum("y"), F.sum(F.col("x") * F.col("y") - F.col("same"))).first()
         if not total or crossing <= PAIRS_PER_ENTRY * total or before and crossing > 0.9 * before:
             break
         # Each row meets a member of the largest group in each of its columns.
+        marked = shared.join(labels, "row")
         best = marked.groupBy("gram").agg(F.max(F.struct("members", "label", F.xxhash64("row", F.lit(turn)).alias("r"), "row")).alias("to"))
         met = marked.join(best, "gram").where(F.col("label") != F.col("to.label")).groupBy(F.col("row").alias("a"), F.col("to.row").alias("b")).agg(F.count("*").alias("shared"))
         rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), "b"))
@@ -246,9 +295,12 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         labels = work.save(moved.join(moved.groupBy("label").agg(F.count("*").alias("members")), "label").select("row", "label", "members"))
         turn, before = turn + 1, crossing
 
-    marked = marked.join(known, "row")
-    one, two = (marked.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "label", "size", "end", "rest"))) for side in "ab")
-    pairs = one.join(two, "gram").where(F.expr("row_a < row_b and label_a <> label_b") & _alike_in_size(like))
+    marked = meetings.join(labels, "row").join(known, "row")
+    columns = ("row", "label", "size", "end", "rest", "widest")
+    one, two = (marked.where(F.col("larger") == (side == "a")).select("gram", "class", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
+    within = ~_is_common() | F.expr("size_b <= widest_a and size_a <= widest_b")
+    order = F.expr("(size_a > size_b or size_a = size_b and row_a > row_b) and label_a <> label_b")
+    pairs = one.join(two, ["gram", "class"]).where(order & within & _alike_in_size(like))
     pairs = pairs.groupBy(F.col("row_a").alias("a"), F.col("row_b").alias("b"))
     pairs = pairs.agg(F.count("*").alias("shared"), *(F.first(c).alias(c) for c in ("size_a", "size_b", "end_a", "end_b", "rest_a", "rest_b")))
     # What the columns after the first ones can add to the overlap.
@@ -266,5 +318,5 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     out = rows.select("doc", "row", "size").join(reached, "row", "left")
     out = out.select(F.col("doc").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
     out = work.save(out)
-    work.remove(rows, shared, nodes)
+    work.remove(rows, shared, nodes, meetings)
     return out
