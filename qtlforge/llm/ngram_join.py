@@ -182,6 +182,11 @@ def _need(like: int) -> F.Column:
     return F.ceil(F.lit(like) * (F.col("size_a") + F.col("size_b")) / F.lit(100 + like))
 
 
+def _most_apart(like: int) -> F.Column:
+    """In how many n-grams two sets of the similarity can differ."""
+    return F.col("size_a") + F.col("size_b") - 2 * _need(like)
+
+
 def _is_common() -> F.Column:
     return F.col("gram").bitwiseAND(1) == 1
 
@@ -219,9 +224,9 @@ def _meetings(shared: DataFrame, known: DataFrame, like: int) -> DataFrame:
     return larger.unionByName(smaller)
 
 
-def _alike_in_sketch(pairs: DataFrame, nodes: DataFrame, like: int) -> DataFrame:
-    """The pairs (a, b) whose sketches don't show that they differ too much."""
-    pairs = pairs.select("a", "b", (F.col("size_a") + F.col("size_b") - 2 * _need(like)).alias("most"))
+def _alike_in_sketch(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches don't show that they differ in more than ``most`` n-grams."""
+    pairs = pairs.select("a", "b", "most")
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("row").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     apart = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
@@ -267,8 +272,8 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     known = nodes.select("row", "size", "end", "rest", "widest")
     meetings = work.save(_meetings(shared, known, like))
-    # Of groups of one size, that of the row with the fewest columns of its own is tried first.
-    labels = nodes.select("row", F.struct("worth", "row").alias("label"), F.lit(1).cast("long").alias("members"))
+    # At first, the row with the fewest columns of its own counts as the largest group.
+    labels = nodes.select("row", F.col("row").alias("label"), F.col("worth").alias("members"))
     links, turn, before = [], 0, None
     while True:
         sides = (F.count_if("larger").alias("x"), F.count_if(~F.col("larger")).alias("y"))
@@ -285,14 +290,14 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         met = met.withColumn("rank", rank).where("rank <= 3").drop("rank")
         sizes = [known.select(F.col("row").alias(side), F.col("size").alias(f"size_{side}")) for side in "ab"]
         met = met.join(sizes[0], "a").join(sizes[1], "b").where(_alike_in_size(like))
-        found = links_of(_alike_in_sketch(met, nodes, like))
+        found = links_of(_alike_in_sketch(met.withColumn("most", _most_apart(like)), nodes))
         links.append(found)
         ties = found.join(labels.toDF("a", "label", "members"), "a").join(labels.toDF("b", "to", "to_members"), "b")
         ties = ties.groupBy("label").agg(F.max(F.struct("to_members", "to")).alias("to")).select("label", "to.to")
         further = ties.select(F.col("label").alias("to"), F.col("to").alias("beyond"))
         ties = ties.join(further, "to", "left").select("label", F.coalesce("beyond", "to").alias("to"))
         moved = labels.join(ties, "label", "left").select("row", F.coalesce("to", "label").alias("label"))
-        labels = work.save(moved.join(moved.groupBy("label").agg(F.count("*").alias("members")), "label").select("row", "label", "members"))
+        labels = work.save(moved.join(moved.groupBy("label").agg(F.count("*").cast("double").alias("members")), "label").select("row", "label", "members"))
         turn, before = turn + 1, crossing
 
     marked = meetings.join(labels, "row").join(known, "row")
@@ -301,11 +306,11 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
     within = ~_is_common() | F.expr("size_b <= widest_a and size_a <= widest_b")
     order = F.expr("(size_a > size_b or size_a = size_b and row_a > row_b) and label_a <> label_b")
     pairs = one.join(two, ["gram", "class"]).where(order & within & _alike_in_size(like))
-    pairs = pairs.groupBy(F.col("row_a").alias("a"), F.col("row_b").alias("b"))
-    pairs = pairs.agg(F.count("*").alias("shared"), *(F.first(c).alias(c) for c in ("size_a", "size_b", "end_a", "end_b", "rest_a", "rest_b")))
     # What the columns after the first ones can add to the overlap.
     rest = F.when(F.col("end_a") <= F.col("end_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
-    links.append(links_of(_alike_in_sketch(pairs.where(F.col("shared") + rest >= _need(like)), nodes, like)))
+    pairs = pairs.select(F.col("row_a").alias("a"), F.col("row_b").alias("b"), (_need(like) - rest).alias("least"), _most_apart(like).alias("most"))
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("least").alias("least"), F.first("most").alias("most"))
+    links.append(links_of(_alike_in_sketch(pairs.where("shared >= least"), nodes)))
     every = links[0]
     for more in links[1:]:
         every = every.unionByName(more)
