@@ -94,29 +94,27 @@ def _rows(docs: DataFrame, key: str, text: str, width: int, like: int, common: n
                 grams = _set_of(words, width)
                 n = len(grams)
                 if n == 0:
-                    out.append((None, 0, 0, 0, None, None))
+                    out.append((None, 0, 0, None, None))
                     continue
                 last = np.zeros(n, bool)
                 if len(common):
                     last = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
                 ordered = np.concatenate([grams[~last] & ~np.uint64(1), grams[last] | np.uint64(1)])
                 first = ordered[: n - -(-like * n // 100) + 1]
-                # The order of the last of the first columns among all columns.
-                end = (int(first[-1]) >> 2) + (1 << 62) * int(len(first) > n - int(last.sum()))
                 bits = np.bincount((grams % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 whole = int(mix(grams).sum() + np.uint64(n))
-                out.append((whole - (1 << 64) if whole >= 1 << 63 else whole, n, end, min(len(first), n - int(last.sum())), first.tobytes(), np.packbits(bits.astype(bool)).tobytes()))
-            columns = list(zip(*out)) if out else [[]] * 6
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc", "text_key", "row", "size", "end", "rare", "first", "sketch"])
+                out.append((whole - (1 << 64) if whole >= 1 << 63 else whole, n, min(len(first), n - int(last.sum())), first.tobytes(), np.packbits(bits.astype(bool)).tobytes()))
+            columns = list(zip(*out)) if out else [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc", "text_key", "row", "size", "rare", "first", "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    return texts.mapInArrow(build, f"doc {kind}, text_key long, row long, size long, end long, rare long, first binary, sketch binary")
+    return texts.mapInArrow(build, f"doc {kind}, text_key long, row long, size long, rare long, first binary, sketch binary")
 
 
 def _shared_columns(rows: DataFrame, blocks: int) -> DataFrame:
-    """(gram, row) for every column that two or more rows have among their first ones."""
+    """(gram, row, place) for every column that two or more rows have among their first ones."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,32 +122,36 @@ def _shared_columns(rows: DataFrame, blocks: int) -> DataFrame:
             if not own:
                 continue
             grams = np.frombuffer(b"".join(own.values()), np.uint64)
-            of = np.repeat(np.fromiter(own, np.int64, len(own)), [len(f) // 8 for f in own.values()])
+            counts = np.array([len(f) // 8 for f in own.values()])
+            of = np.repeat(np.fromiter(own, np.int64, len(own)), counts)
+            place = (np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
             block = (grams >> np.uint64(32)) % np.uint64(blocks)
             order = np.argsort(block, kind="stable")
-            grams, of, block = grams[order], of[order], block[order]
+            grams, of, place, block = grams[order], of[order], place[order], block[order]
             cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
             yield pa.record_batch(
                 {
                     "block": block[cuts[:-1]].astype(np.int64),
                     "grams": pa.array([grams[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                     "rows": pa.array([of[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                    "places": pa.array([place[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
                 }
             )
 
     def shared(table: pa.Table) -> pa.Table:
         grams = np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint64)
         of = np.frombuffer(b"".join(table["rows"].to_pylist()), np.int64)
+        place = np.frombuffer(b"".join(table["places"].to_pylist()), np.int32)
         order = np.lexsort((of, grams))
-        grams, of = grams[order], of[order]
+        grams, of, place = grams[order], of[order], place[order]
         new = np.r_[True, (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])]
-        grams, of = grams[new], of[new]
+        grams, of, place = grams[new], of[new], place[new]
         same = grams[1:] == grams[:-1]
         keep = np.r_[False, same] | np.r_[same, False]
-        return pa.table({"gram": grams[keep].view(np.int64), "row": of[keep]})
+        return pa.table({"gram": grams[keep].view(np.int64), "row": of[keep], "place": place[keep]})
 
-    parts = rows.where("size > 0").select("row", "first").mapInArrow(cut, "block long, grams binary, rows binary")
-    return parts.groupBy("block").applyInArrow(shared, "gram long, row long")
+    parts = rows.where("size > 0").select("row", "first").mapInArrow(cut, "block long, grams binary, rows binary, places binary")
+    return parts.groupBy("block").applyInArrow(shared, "gram long, row long, place int")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, like: int) -> DataFrame:
@@ -205,9 +207,10 @@ def _with_limits(nodes: DataFrame, shared: DataFrame, like: int) -> DataFrame:
 
 
 def _meetings(shared: DataFrame, known: DataFrame, like: int) -> DataFrame:
-    """(gram, class, row, larger): where rows can meet as the larger or smaller one of a pair.
+    """(gram, class, row, place, larger): where rows can meet as the larger or smaller one of a pair.
 
-    Rare columns have one class, since few rows share them.
+    Rare columns have one class, since few rows share them.  The nearer two sizes are, the
+    more the sets must overlap, and the fewer first columns hold one that they share.
     """
 
     def class_of(size: F.Column) -> F.Column:
@@ -216,11 +219,17 @@ def _meetings(shared: DataFrame, known: DataFrame, like: int) -> DataFrame:
     size, least = F.col("size"), F.ceil(F.col("size") * like / 100)
     most = F.least("size", "widest")
     below = F.when(most >= least, F.sequence(class_of(least), class_of(F.greatest(most, least)))).otherwise(F.array().cast("array<int>"))
-    entries = shared.join(known.select("row", "size", "widest"), "row")
-    one = F.array(F.lit(0))
-    larger = entries.select("gram", F.explode(F.when(_is_common(), below).otherwise(one)).alias("class"), "row", F.lit(True).alias("larger"))
-    smaller = entries.where(~_is_common() | (F.col("widest") >= size))
-    smaller = smaller.select("gram", F.when(_is_common(), class_of(size)).otherwise(0).alias("class"), "row", F.lit(False).alias("larger"))
+    entries = shared.join(known, "row")
+
+    def among_first(other: F.Column) -> F.Column:
+        """Whether the column is needed to meet partners of at least the other size."""
+        return F.col("place") <= size - F.ceil((size + other) * like / (100 + like))
+
+    larger = entries.withColumn("class", F.explode(F.when(_is_common(), below).otherwise(F.array(F.lit(0)))))
+    larger = larger.where(among_first(F.greatest(least, F.when(_is_common(), F.floor(F.pow(F.lit(CLASS_STEP), "class"))).otherwise(0))))
+    smaller = entries.where((~_is_common() | (F.col("widest") >= size)) & among_first(size))
+    smaller = smaller.withColumn("class", F.when(_is_common(), class_of(size)).otherwise(0))
+    larger, smaller = (x.select("gram", "class", "row", "place", F.lit(x is larger).alias("larger")) for x in (larger, smaller))
     return larger.unionByName(smaller)
 
 
@@ -253,9 +262,9 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
 
     words = SKETCH_BITS // 64
     sketch = F.array(*(F.conv(F.hex(F.substring("sketch", 8 * k + 1, 8)), 16, -10).cast("long") for k in range(words)))
-    nodes = rows.where("size > 0").groupBy("row").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("end").alias("end"), F.first("rare").alias("rare"), F.first("sketch").alias("sketch"))
+    nodes = rows.where("size > 0").groupBy("row").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"), F.first("rare").alias("rare"), F.first("sketch").alias("sketch"))
     nodes = nodes.join(shared.select("row").distinct(), "row", "left_semi")
-    nodes = nodes.withColumns({"sketch": sketch, "rest": F.ceil(F.col("size") * like / 100) - 1})
+    nodes = nodes.withColumn("sketch", sketch)
     nodes = work.save(_with_limits(nodes, shared, like))
     slim = work.save(rows.select("doc", "row", "size"))
     work.remove(rows)
@@ -270,7 +279,7 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         work.remove(pairs, texts)
         return links
 
-    known = nodes.select("row", "size", "end", "rest", "widest")
+    known = nodes.select("row", "size", "widest")
     meetings = work.save(_meetings(shared, known, like))
     # At first, the row with the fewest columns of its own counts as the largest group.
     labels = nodes.select("row", F.col("row").alias("label"), F.col("worth").alias("members"))
@@ -301,15 +310,15 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", width:
         turn, before = turn + 1, crossing
 
     marked = meetings.join(labels, "row").join(known, "row")
-    columns = ("row", "label", "size", "end", "rest", "widest")
+    columns = ("row", "label", "size", "widest", "place")
     one, two = (marked.where(F.col("larger") == (side == "a")).select("gram", "class", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
     within = ~_is_common() | F.expr("size_b <= widest_a and size_a <= widest_b")
     order = F.expr("(size_a > size_b or size_a = size_b and row_a > row_b) and label_a <> label_b")
     pairs = one.join(two, ["gram", "class"]).where(order & within & _alike_in_size(like))
-    # What the columns after the first ones can add to the overlap.
-    rest = F.when(F.col("end_a") <= F.col("end_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
-    pairs = pairs.select(F.col("row_a").alias("a"), F.col("row_b").alias("b"), (_need(like) - rest).alias("least"), _most_apart(like).alias("most"))
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("least").alias("least"), F.first("most").alias("most"))
+    # What the columns after this one can add to the overlap.
+    further = F.expr("least(size_a - place_a, size_b - place_b) - 1")
+    pairs = pairs.select(F.col("row_a").alias("a"), F.col("row_b").alias("b"), (_need(like) - further).alias("least"), _most_apart(like).alias("most"))
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("least").alias("least"), F.first("most").alias("most"))
     links.append(links_of(_alike_in_sketch(pairs.where("shared >= least"), nodes)))
     every = links[0]
     for more in links[1:]:
