@@ -11,6 +11,9 @@ are put into buckets that are refined step by step (bucket-pointer refinement):
 * There, all places get a bucket number by their next 4 bytes.  Sorting by the pairs of
   numbers at a place and 4 bytes later gives numbers for 8 bytes, which are used again in
   the same way for 16, 32 and so on, until numbers stand for whole strings.
+* A bucket with very many different stretches, such as one around a common line, is dealt out
+  string by string.  Equal strings still meet, while those from different texts around the line
+  spread over tasks.  What a task reads of one string again and again is settled there.
 
 Repeats within one text are found where the text is read, so that texts which repeat
 themselves over and over make few rows.
@@ -31,7 +34,8 @@ from qtlforge.llm.words import mix, text_bytes
 
 GRAM = 32
 BLOCK_ROWS = 1 << 20  # Stretches in a block of buckets on average,
-MIXED_ROWS = 1 << 13  # and in a block whose text is looked at.
+MIXED_ROWS = 1 << 13  # and in a block whose text is looked at.  Larger buckets are dealt out by string,
+STRINGS = 1 << 17  # so many of them in a block on average.
 
 _POWERS = np.cumprod(np.r_[np.uint64(1), np.full(1 << 16, np.uint64(0x9E3779B97F4A7C15 | 1))], dtype=np.uint64)
 _UNPOWERS = np.cumprod(np.r_[np.uint64(1), np.full(1 << 16, np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64)))], dtype=np.uint64)
@@ -124,26 +128,36 @@ def _cut_to_blocks(docs: DataFrame, length: int, blocks: int) -> DataFrame:
     return docs.mapInArrow(cut, "block long, rows binary")
 
 
-def _first_look(table: pa.Table) -> pa.Table:
-    """Stretches of a block that repeat an earlier one, and first ones in mixed buckets."""
-    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), _STRETCH)
-    rows = rows[np.lexsort((rows["start"], rows["doc"], rows["whole"], rows["gram"]))]
-    bucket = np.r_[True, rows["gram"][1:] != rows["gram"][:-1]]
-    new = bucket | np.r_[True, rows["whole"][1:] != rows["whole"][:-1]]
-    number = np.cumsum(bucket) - 1
-    mixed = np.bincount(number, new)[number] > 1
-    # Rows that repeat a text whole, key included, are no earlier than each other.
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    again = (rows["doc"] != rows["doc"][first]) | (rows["start"] != rows["start"][first])
-    keep = again | mixed & new
-    out = rows[keep]
-    return pa.table({"doc": out["doc"], "gram": out["gram"].astype(np.int64), "start": out["start"].astype(np.int32), "count": out["count"].astype(np.int32), "again": again[keep]})
+def _first_look(most: int):
+    def look(table: pa.Table) -> pa.Table:
+        """Stretches of a block that repeat an earlier one, and first ones in mixed buckets.
+
+        Buckets with more than ``most`` different stretches are ``large``.
+        """
+        rows = np.frombuffer(b"".join(table["rows"].to_pylist()), _STRETCH)
+        rows = rows[np.lexsort((rows["start"], rows["doc"], rows["whole"], rows["gram"]))]
+        bucket = np.r_[True, rows["gram"][1:] != rows["gram"][:-1]]
+        new = bucket | np.r_[True, rows["whole"][1:] != rows["whole"][:-1]]
+        number = np.cumsum(bucket) - 1
+        different = np.bincount(number, new)[number]
+        mixed = different > 1
+        # Rows that repeat a text whole, key included, are no earlier than each other.
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        again = (rows["doc"] != rows["doc"][first]) | (rows["start"] != rows["start"][first])
+        keep = again | mixed & new
+        out = rows[keep]
+        columns = {"doc": out["doc"], "gram": out["gram"].astype(np.int64), "start": out["start"].astype(np.int32), "count": out["count"].astype(np.int32)}
+        return pa.table(columns | {"again": again[keep], "large": different[keep] > most})
+
+    return look
 
 
 def _refined(texts: np.ndarray, length: int) -> np.ndarray:
     """A bucket number for the ``length`` bytes from every place of some joined texts on.
 
-    Places too near their text's end get numbers without meaning.
+    Places whose bytes come only once have -1.  They are done as soon as they are alone in a
+    bucket, and so is every place that needs them.  Those too near their text's end get numbers
+    without meaning.
     """
     padded = np.r_[texts, np.zeros(length, np.uint8)].astype(np.uint32)
     n, span = len(texts), 4
@@ -151,38 +165,95 @@ def _refined(texts: np.ndarray, length: int) -> np.ndarray:
     number = number.astype(np.int64)
     while span < length:
         step = min(span, length - span)
-        pairs = number[:-step] << 32 | number[step:]
-        number = np.unique(pairs, return_inverse=True)[1].astype(np.int64)
+        left, right = number[:-step], number[step:]
+        going = np.flatnonzero((left >= 0) & (right >= 0))
+        pairs = left[going].view(np.uint64) << np.uint64(32) | right[going].view(np.uint64)
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        new = np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)]
+        alone = new & np.r_[new[1:], True][: len(pairs)]
+        number = np.full(len(left), -1)
+        number[going[order]] = np.where(alone, -1, np.cumsum(new) - 1)
         span += step
     return number[:n]
 
 
+def _numbered(strings: np.ndarray) -> np.ndarray:
+    """A number for each row of bytes, equal for equal rows."""
+    order = np.argsort(np.ascontiguousarray(strings).view(f"V{strings.shape[1]}").ravel(), kind="stable")
+    number = np.zeros(len(strings), np.int64)
+    number[order[1:]] = np.cumsum((strings[order[1:]] != strings[order[:-1]]).any(1))
+    return number
+
+
+def _not_first(number: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a string with the same number starts earlier."""
+    order = np.lexsort((at, doc, number))
+    new = np.r_[True, number[order[1:]] != number[order[:-1]]][: len(order)]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    again = np.zeros(len(number), bool)
+    again[order] = (doc[order] != doc[first]) | (at[order] != at[first])
+    return again
+
+
+def _runs(again: np.ndarray, row: np.ndarray, doc: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+    """The marked strings as runs, which end with their stretch."""
+    inside = again & np.r_[False, again[:-1] & (row[1:] == row[:-1])]
+    edge = np.flatnonzero(again & ~inside)
+    last = np.flatnonzero(again & ~np.r_[inside[1:], False])
+    return {"doc": doc[edge], "start": at[edge].astype(np.int32), "count": (last - edge + 1).astype(np.int32)}
+
+
 def _mixed_buckets(length: int):
     def refine(table: pa.Table) -> pa.Table:
         """Runs of strings that equal an earlier one of their bucket."""
-        data = [np.frombuffer(x, np.uint8) for x in table["text"].to_pylist()]
-        sizes = np.array([len(x) for x in data])
-        number = _refined(np.concatenate(data), length)
+        if table["text"].null_count:  # a block of runs that are settled
+            return table.select(["doc", "start", "count"])
+        data, bounds = text_bytes(table["text"])
+        sizes = np.diff(bounds)
         doc, start = table["doc"].to_numpy(), table["start"].to_numpy().astype(np.int64)
         strings = sizes - length + 1
         row = np.repeat(np.arange(len(sizes)), strings)
         inner = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-        number = number[np.repeat(np.cumsum(sizes) - sizes, strings) + inner]
-        at = start[row] + inner
-        order = np.lexsort((at, doc[row], number))
-        new = np.r_[True, number[order[1:]] != number[order[:-1]]]
-        first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        again = np.zeros(len(row), bool)
-        again[order] = (doc[row[order]] != doc[row[first]]) | (at[order] != at[first])
-        # A run ends with its stretch.
-        inside = again & np.r_[False, again[:-1] & (row[1:] == row[:-1])]
-        edge = np.flatnonzero(again & ~inside)
-        last = np.flatnonzero(again & ~np.r_[inside[1:], False])
-        return pa.table({"doc": doc[row[edge]], "start": at[edge].astype(np.int32), "count": (last - edge + 1).astype(np.int32)})
+        if len(row) == len(sizes):
+            number = _numbered(data.reshape(-1, length))
+        else:
+            number = _refined(data, length)[np.repeat(np.cumsum(sizes) - sizes, strings) + inner]
+        at, again, several = start[row] + inner, np.zeros(len(row), bool), np.flatnonzero(number >= 0)
+        again[several] = _not_first(number[several], doc[row[several]], at[several])
+        return pa.table(_runs(again, row, doc[row], at))
 
     return refine
 
 
+def _dealt_by_string(parts: list[tuple[int, int, np.ndarray]], length: int, before: int, blocks: int) -> pa.RecordBatch:
+    """The different strings of some stretches (doc, start, text), each in the block of its hash.
+
+    Those that equal an earlier one here are settled: they come as runs without text, in blocks
+    of their own.  So a string that very many texts have makes few rows.
+    """
+    counts = np.array([len(text) - length + 1 for *_, text in parts])
+    row = np.repeat(np.arange(len(parts)), counts)
+    doc = np.array([d for d, *_ in parts], np.int64)[row]
+    at = np.concatenate([np.arange(s, s + n) for (_, s, _), n in zip(parts, counts)])
+    strings = np.concatenate([np.lib.stride_tricks.sliding_window_view(text, length) for *_, text in parts])
+    block = np.concatenate([string_hashes(text, length) for *_, text in parts]) % np.uint64(blocks)
+    again = _not_first(_numbered(strings), doc, at)
+    runs, new = _runs(again, row, doc, at), ~again
+    n, settled = int(new.sum()), len(runs["doc"])
+    bounds = np.arange(n + settled + 1, dtype=np.int32).clip(max=n) * np.int32(length)
+    has_text = np.packbits(np.arange(n + settled) < n, bitorder="little")
+    return pa.record_batch(
+        {
+            "block": np.r_[before + block[new].astype(np.int64), before + blocks + runs["start"].astype(np.int64) % blocks],
+            "doc": np.r_[doc[new], runs["doc"]],
+            "start": np.r_[at[new].astype(np.int32), runs["start"]],
+            "count": np.r_[np.ones(n, np.int32), runs["count"]],
+            "text": pa.Array.from_buffers(pa.binary(), n + settled, [pa.py_buffer(x) for x in (has_text, bounds, strings[new])]),
+        }
+    )
+
+
 def removed_runs(text: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
     """Which bytes of a text go: those in its own repeats and in the given runs of strings."""
     steps = np.zeros(len(text) + 1, np.int64)
@@ -210,22 +281,36 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(64, total // 40 // BLOCK_ROWS)
     found = _cut_to_blocks(texts.select("doc", "text"), length, blocks).groupBy("block")
-    found = work.save(found.applyInArrow(_first_look, "doc long, gram long, start int, count int, again boolean"))
-    mixed_blocks = max(64, found.where("not again").count() // MIXED_ROWS)
+    found = work.save(found.applyInArrow(_first_look(MIXED_ROWS), "doc long, gram long, start int, count int, again boolean, large boolean"))
+    stretches, strings = found.where("not again").agg(F.count_if(~F.col("large")), F.sum(F.when(F.col("large"), F.col("count")))).first()
+    mixed_blocks, string_blocks = max(64, stretches // MIXED_ROWS), max(64, (strings or 0) // STRINGS)
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        single, held = [], 0
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
             out = []
             for i, (doc, parts) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
                 own = data[bounds[i] : bounds[i + 1]]
-                out += [(p["gram"], doc, p["start"], own[p["start"] : p["start"] + p["count"] + length - 1].tobytes()) for p in parts]
-            gram, doc, start, part = zip(*out) if out else ((), (), (), ())
-            yield pa.record_batch({"block": pa.array([g % mixed_blocks for g in gram], pa.int64()), "doc": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "text": pa.array(part, pa.binary())})
-
-    mixed = found.where("not again").groupBy("doc").agg(F.collect_list(F.struct("gram", "start", "count")).alias("parts"))
+                for p in parts:
+                    part = own[p["start"] : p["start"] + p["count"] + length - 1]
+                    if not p["large"]:
+                        out.append((p["gram"] % mixed_blocks, doc, p["start"], p["count"], part.tobytes()))
+                        continue
+                    single.append((doc, p["start"], part.copy()))
+                    held += p["count"]
+                    if held >= STRINGS:
+                        yield _dealt_by_string(single, length, mixed_blocks, string_blocks)
+                        single, held = [], 0
+            columns = zip(*out) if out else [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "doc", "start", "count", "text"])
+        if single:
+            yield _dealt_by_string(single, length, mixed_blocks, string_blocks)
+
+    mixed = found.where("not again").groupBy("doc").agg(F.collect_list(F.struct("gram", "start", "count", "large")).alias("parts"))
     once = texts.select("doc", "text").join(mixed, "doc")
-    parts = once.select("doc", "text", "parts").mapInArrow(texts_of, "block long, doc long, start int, text binary")
+    parts = once.select("doc", "text", "parts").mapInArrow(texts_of, "block long, doc long, start int, count int, text binary")
     more = work.save(parts.groupBy("block").applyInArrow(_mixed_buckets(length), "doc long, start int, count int"))
 
     runs = found.where("again").select("doc", "start", "count").unionByName(more)

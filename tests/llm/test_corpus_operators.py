@@ -86,9 +86,9 @@ def test_many_near_copies_are_one_component(spark, monkeypatch):
     assert [r[0] for r in got] == [0]
 
 
-def test_repeated_passages(docs, none):
+def _without_repeats(texts: list[str | None]) -> dict:
     seen, expected = set(), {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for s in range(len(data) - 99):
@@ -98,11 +98,39 @@ def test_repeated_passages(docs, none):
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         runs = int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(gone) else 0
         expected[i] = (len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeated_passages(docs, none):
     got = {r[0]: tuple(r)[1:] for r in repeated_text.without_repeats(docs).collect()}
-    assert got == expected
+    assert got == _without_repeats(TEXTS)
     assert repeated_text.without_repeats(none).count() == 0
 
 
+def test_texts_around_a_common_line_spread_over_tasks(spark, monkeypatch):
+    draw = random.Random(6)
+    some = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    line, passage, ends = some(70), some(130), [some(60) for _ in range(40)]
+    texts = [some(60) + (line if i % 3 else passage) + (draw.choice(ends) if i % 2 else some(60)) for i in range(900)]
+    refine_of = repeated_text._mixed_buckets
+
+    def watched(length):
+        refine = refine_of(length)
+
+        def small_only(table):
+            assert table.num_rows <= 2000 and sum(len(x or b"") for x in table["text"].to_pylist()) < 80_000
+            return refine(table)
+
+        return small_only
+
+    monkeypatch.setattr(repeated_text, "_mixed_buckets", watched)
+    monkeypatch.setattr(repeated_text, "MIXED_ROWS", 50)
+    monkeypatch.setattr(repeated_text, "STRINGS", 400, raising=False)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: tuple(r)[1:] for r in repeated_text.without_repeats(frame).collect()}
+    assert got == _without_repeats(texts)
+
+
 def test_source_mix(docs, none):
     rows = mixing.mixed(docs).collect()
     assert len(rows) == len(TEXTS)
