@@ -23,9 +23,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = ngram_join.ngram_join(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Every row is a document of its own, also if its doc_id is null or comes again.  The one
+    with the smallest doc_id is first, and one without comes last.
+    """
+    order = F.col("doc_id").isNull().alias("missing"), F.col("doc_id"), F.xxhash64("text").alias("text"), F.monotonically_increasing_id().alias("row")
+    rows = Workspace(spark, "numbered").save(docs.withColumn("__place", F.struct(*order)))
+    groups = ngram_join.ngram_join(rows, key="__place")
+    first = groups.where("__place.row = component_id.row").select(F.col("__place.row").alias("__first"))
+    return rows.join(first, F.col("__place.row") == F.col("__first"), "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

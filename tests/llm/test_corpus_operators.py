@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from conftest import data_dir
 from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, url_lists, vector_search
 
@@ -73,6 +74,16 @@ def test_near_duplicates(docs, none):
     assert ngram_join.ngram_join(none).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(50))
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("c")), (1, text("d")), (3, text("e")), (2, text("e") + " end"), (None, text("e")), (4, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("e") + " end"), (4, None), (None, "")]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, expected))
+
+
 def test_many_near_copies_are_one_component(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "PAIRS_PER_ENTRY", 0.5)  # so that rounds of linking run
     draw = random.Random(1)
