@@ -80,7 +80,8 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 20, key: st
     up to 2**53.  Rows whose key or vector is null, or whose vector holds a null, NaN or
     infinite component, take no part.  Shorter vectors count as ending with zeros.  A query
     with fewer than ``k`` partners gets all of them; without queries there are no rows.
-    Rows that repeat a key are the same row to each other, so neither finds the other.
+    Rows that repeat a key never find each other.  Those with equal vectors count as one row.
+    A key that asks with several vectors asks with the smallest of them only.
     """
     spark = vectors.sparkSession
     work = Workspace(spark, "vectors")
@@ -89,6 +90,11 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 20, key: st
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     rows = vectors.where(fine).select(F.col(key).cast("long").alias("id"), v.alias("v"), F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = work.save(rows.withColumn("length", length))
+    repeated = work.save(rows.groupBy("id").count().where("count > 1").select("id"))
+    several = not repeated.isEmpty()
+    if several:
+        once = rows.join(repeated, "id", "left_semi").groupBy("id", "v", "length").agg(F.max("asks").alias("asks"))
+        rows = work.save(rows.join(repeated, "id", "left_anti").unionByName(once))
     width, asked, every = rows.agg(F.max(F.size("v")), F.sum(F.col("asks").cast("long")), F.count("*")).first()
     schema = f"query_id long, rank int, {key} long, score double"
     if not asked or not width:
@@ -121,7 +127,10 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 20, key: st
                 part = batch.slice(a, 512)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(least)], ["id", "v", "least"])
 
-    asks = work.save(rows.where("asks").select("id", "v").mapInArrow(reached, "id long, v array<double>, least double"))
+    asks = rows.where("asks").select("id", "v")
+    if several:
+        asks = asks.groupBy("id").agg(F.min("v").alias("v"))
+    asks = work.save(asks.mapInArrow(reached, "id long, v array<double>, least double"))
     # The score to reach travels as one more component.
     asks = asks.select("id", F.concat(F.expr(f"transform(sequence(1, {width}), i -> coalesce(try_element_at(v, i), 0D))"), F.array("least")).alias("v"))
     query_blocks = -(-asked // QUERIES)

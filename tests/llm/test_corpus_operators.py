@@ -259,6 +259,9 @@ def test_vector_search(spark):
         expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores[:7])]
     assert got == expected
     assert vector_search.top_inner_products(frame.where("vec_id < 0"), F.lit(True)).count() == 0
+    # Rows that come again, asking or not, take no other partner's place.
+    again = frame.unionByName(frame.where("vec_id % 10 < 5")).unionByName(frame.where("vec_id = 20"))
+    assert [tuple(r) for r in vector_search.top_inner_products(again, F.col("vec_id") % 10 == 0, k=7).orderBy("query_id", "rank").collect()] == expected
 
 
 def test_quality_on_held_out_labels(spark, docs):
