@@ -9,7 +9,7 @@ sorted, reruns agree, and a larger budget takes all texts that a smaller one tak
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,21 +48,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return s.select("source", "source_size", target.alias("target"))
 
 
-def mixed(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0
-) -> DataFrame:
-    """How often the mix takes each text: (key, size, source_size, target, taken).
-
-    ``size`` is the text's number of words, ``taken`` the words that the mix takes of
-    it, a whole multiple of its size.  A source's taken words miss its target by less
-    than its largest text.  Null texts have no words; null sources are one source.  Rows
-    that repeat a key are taken alike.  Other columns are not read.
-    """
-    work = Workspace(docs.sparkSession, "mixing")
+def _measures(key: str, text: str, source: str) -> list[Column]:
+    """Source, size and place of a text; the place decides whether it is in a part."""
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     place = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit("mix")), 64 - LEVELS * BUCKET_BITS)
-    rows = work.save(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), place.alias("place")))
+    return [F.col(source).alias("source"), size.alias("size"), place.alias("place")]
 
+
+def _planned(rows: DataFrame, work: Workspace, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """Per source its size, target, whole copies, and the threshold (``found``) for one more."""
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = work.save(targets.withColumn("copies", whole).withColumns({"left": F.col("target") - F.col("copies") * F.col("source_size"), "found": F.lit(0).cast("long")}))
@@ -84,16 +78,41 @@ def mixed(
         joined = plan.alias("p").join(step.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")), "left")
         found = F.coalesce("next", F.shiftleft("found", BUCKET_BITS))
         plan = work.save(joined.select("p.source", "source_size", "target", "copies", (F.col("left") - F.coalesce("words", F.lit(0))).alias("left"), found.alias("found")))
+    return plan
 
-    out = rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
+
+def _copies(most: float) -> Column:
     copies = F.col("copies") + (F.col("place") < F.col("found")).cast("long")
-    copies = F.least(copies, F.lit(int(most)))
-    return out.select(F.col("key").alias(key), "size", "source_size", "target", (copies * F.col("size")).alias("taken"))
+    return F.least(copies, F.lit(int(most)))
 
 
-def repeated(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` (from ``mixed``) takes it."""
-    copies = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
-    times = mix.select(F.col(key).alias("__key"), copies.alias("__copies")).where("__copies > 0").dropDuplicates(["__key"])
-    joined = docs.join(times, docs[key].eqNullSafe(times["__key"]))
-    return joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__copies")))).select(docs.columns)
+def mixed(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0
+) -> DataFrame:
+    """How often the mix takes each text: (key, size, source_size, target, taken).
+
+    ``size`` is the text's number of words, ``taken`` the words that the mix takes of
+    it, a whole multiple of its size.  A source's taken words miss its target by less
+    than its largest text.  Null texts have no words; null sources are one source.  Rows
+    that repeat a key are taken alike.  Other columns are not read.
+    """
+    work = Workspace(docs.sparkSession, "mixing")
+    rows = work.save(docs.select(F.col(key).alias("key"), *_measures(key, text, source)))
+    plan = _planned(rows, work, weights, share, most)
+    out = rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
+    return out.select(F.col("key").alias(key), "size", "source_size", "target", (_copies(most) * F.col("size")).alias("taken"))
+
+
+def repeated(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0
+) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mixed`` takes it; texts without words are left out.
+
+    Each row goes by the plan of its own source, whatever rows share its key.
+    """
+    work = Workspace(docs.sparkSession, "mixing")
+    plan = _planned(work.save(docs.select(_measures(key, text, source))), work, weights, share, most)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = rows.select("row", *_measures(f"row.{key}", f"row.{text}", f"row.{source}")).where("size > 0")
+    taken = rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source"))).withColumn("times", _copies(most).cast("int"))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")

@@ -171,6 +171,17 @@ def test_source_mix(docs, none):
     assert mixing.mixed(none).count() == 0
 
 
+def test_rows_that_share_a_key_go_by_their_own_source(spark):
+    rows = [(i if i % 3 else None, f"{s} {i} three four", s) for s, n in (("a", 30), ("b", 400), (None, 60)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = {(r.source_size, r.taken) for r in mixing.mixed(docs).where("doc_id is null").collect()}
+    assert len({taken for _, taken in plan}) > 1
+    taken = {r.source_size: r.taken for r in mixing.mixed(docs).groupBy("source_size").agg(F.sum("taken").alias("taken")).collect()}
+    written = mixing.repeated(docs)
+    assert written.columns == docs.columns
+    assert {r.source: 4 * r["count"] for r in written.groupBy("source").count().collect()} == {"a": taken[120], "b": taken[1600], None: taken[240]}
+
+
 def test_tokens_equal_the_library(spark, docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, vocabulary = Tokenizer.from_file(path), bpe.Vocabulary.read(path)
