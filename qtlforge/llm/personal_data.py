@@ -37,6 +37,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
+_AT = re.compile(r"[(\[]at", re.I)
 _WRITTEN_AT = re.compile(r" ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)+", re.I)
 _LOCAL_PHONE = re.compile(r"(?<![0-9.+-])\(?[0-9]{3,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9.-])")
 _CARD_GROUPS = re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
@@ -103,7 +104,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Further spans that may be personal data, clear of the base ones and each other."""
     found = []
-    if "at)" in text or "at]" in text or "AT" in text:
+    if _AT.search(text):
         for m in _WRITTEN_AT.finditer(text):
             if (start := _local_start(text, m.start(), 0)) < m.start():
                 found.append((start, 0, m.end()))

@@ -217,6 +217,12 @@ def test_personal_data_patterns(spark, none):
     assert personal_data.personal_data(none, personal_data.learn_spans(none)).count() == 0
 
 
+def test_written_out_addresses_in_any_case():
+    for at in ("(at)", "[At]", "(aT)", "[AT]"):
+        text = f"write to jo{at}host.com"
+        assert (9, 0, len(text)) in personal_data.candidates(text, [])
+
+
 def test_secret_patterns_and_tagger(spark, none):
     draw = random.Random(4)
     parts = ["token", "API_KEY", "apikey", "password", '"', " ", ":", "=", "abc123", "AKIA", "ABCDEFGH12345678", "deadbeef01234567", "é", "ſecret", "Passwd"]
