@@ -67,6 +67,9 @@ def _smallest_grams(text: np.ndarray, length: int) -> np.ndarray:
 
 def _seen_before(hashes: np.ndarray) -> np.ndarray:
     """Whether an equal hash stands earlier."""
+    values = np.sort(hashes)  # much faster than their order, which few texts need
+    if not (values[1:] == values[:-1]).any():
+        return np.zeros(len(hashes), bool)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     out = np.zeros(len(hashes), bool)
