@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, spans, vector_search
+from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, spans, vector_search, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +96,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spans.written(spans.base_only("spans")), 256).alias("base_sha256"),
         spans.written("spans").alias("spans"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 strongest components of all, scaled to variance 1.
+
+    Components of the vectors are first rounded down to 64ths and moved by a constant.
+    """
+    rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    finite = rows.where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
+    whole = finite.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("vector"))
+    return whitening.whitened(whole).withColumn("deviation", F.col("deviation").try_cast("long"))
