@@ -105,10 +105,11 @@ class Encoder:
         self.offsets = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(text), np.uint8)
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(v.special, key=len, reverse=True))) + ")") if v.special else None
-        # Letters and digits up to U+024F; what lies beyond is left to the library's own rules.
+        # Letters and digits up to U+024F; what lies beyond, also in lower case, is left to the library's own rules.
         kinds = {k: "".join(re.escape(chr(c)) for c in range(0x250) if unicodedata.category(chr(c))[0] == k) for k in "LN"}
         self.words = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{kinds['L']}]+|[{kinds['N']}]|[^\\s{kinds['L']}{kinds['N']}]+")
-        self.unusual = re.compile("[^\t\n\r\x20-\x7e¡-¬®-ɏ]")
+        usual = [c for c in map(chr, range(0x250)) if (c.isprintable() or c in "\t\n\r") and max(c.lower()) < "ɐ"]
+        self.unusual = re.compile(f"[^{''.join(map(re.escape, usual))}]")
 
     def fits(self, a: int, b: int) -> bool:
         """Whether merging the text of both tokens keeps the border between them.

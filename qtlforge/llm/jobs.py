@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, spans, vector_search, whitening
+from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, spans, tree_bpe, vector_search, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,13 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = rows.where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
     whole = finite.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("vector"))
     return whitening.whitened(whole).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def byte_token_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Byte-level token counts of every document, with digests of its tokens and of what they decode to.
+
+    ``ranks`` is the path of a rank file; by default the one for many languages in the
+    folder that TOKENIZER_DIR names.
+    """
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return tree_bpe.encoded(_table(spark, folder, "documents"), tree_bpe.Ranks.read(path), with_ids=False)

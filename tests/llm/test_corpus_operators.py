@@ -12,12 +12,13 @@ import re
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from conftest import data_dir
-from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, url_lists, vector_search
+from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, tree_bpe, url_lists, vector_search, whitening
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size long, row string, key string, score double, host string, spans string"
@@ -303,3 +304,80 @@ def test_lists_hold_as_of_the_fetch(spark):
     assert len(rows_out) == len(rows) + 1
     for r in rows_out:
         assert r.lists == (held[r.fetched_at] if r.url in urls[:2] else []) and r.allowed == (not r.lists)
+
+
+def test_every_letter_of_the_fast_path_encodes_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, library = bpe.Encoder(bpe.Vocabulary.read(path)), Tokenizer.from_file(path)
+    texts = [before + chr(c) + after for c in range(0x300) for before, after in (("", ""), ("a", "b"), ("1", " x"))]
+    found = library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, f in zip(texts, found) if encoder.encode(t).tolist() != f.ids] == []
+
+
+def test_byte_tokens_equal_the_library_s_and_decode_to_the_text(docs, none):
+    ranks = tree_bpe.Ranks.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library = tiktoken.Encoding("same", pat_str=pattern, mergeable_ranks=ranks.ids, special_tokens={})
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    expected = {}
+    for i, text in enumerate(TEXTS):
+        ids = np.array(library.encode_ordinary(text or ""), "<u4")
+        expected[i] = len(ids), ids.tolist(), digest(ids.tobytes()), digest((text or "").encode())
+    assert {r[0]: tuple(r[1:]) for r in tree_bpe.encoded(docs, ranks).collect()} == expected
+    assert tree_bpe.encoded(none, ranks).count() == 0
+
+    encoder, draw = tree_bpe.Encoder(ranks), random.Random(2)
+    letters = [*map(chr, range(32, 127)), *"éß́一あ가🙂͸\x1c\x85\n\t"]
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 50))) for _ in range(2000)]
+    texts += ["".join(draw.choices("aeinst", k=draw.randint(1, 300))) for _ in range(300)] + ["ab" * 9000, "<|endoftext|>"]
+    texts.append("".join(chr(c) + "a1" for c in range(0x110000) if not 0xD800 <= c < 0xE000))
+    for text in texts:
+        ids = encoder.encode(text)
+        assert ids.tolist() == library.encode_ordinary(text)
+        assert encoder.decode(ids) == text.encode()
+
+
+def _vectors(rows, far: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct vectors, and all of them, less ``far``, as arrays of doubles."""
+    every = np.array([[x - far for x in v] for _, v in rows if v is not None and len(v) == 6 and None not in v], float)
+    return np.unique(every, axis=0), every
+
+
+@pytest.mark.parametrize("far", [0, 1_000_000, 1 << 45])
+def test_whitened_vectors_have_the_identity_as_covariance(spark, far):
+    draw = np.random.default_rng(3)
+    spread = draw.integers(-3, 4, (6, 6))
+    rows = [(i, (far + draw.integers(-40, 40, 6) @ spread).tolist()) for i in range(300)]
+    rows += [(None, rows[0][1]), (7, rows[7][1]), (8, None), (9, [1, None, 3, 4, 5, 6]), (10, [1, 2]), (11, [])]
+    frame = spark.createDataFrame([(i, v, 1, "x") for i, v in rows], "vec_id long, vector array<long>, n long, component string")
+    got = whitening.whitened(frame, count=4).toPandas()
+
+    distinct, every = _vectors(rows, far)
+    variance, axes = np.linalg.eigh(np.cov(distinct.T, bias=True))
+    variance, axes = variance[::-1][:4], axes[:, ::-1][:, :4]
+    plain = (every - distinct.mean(axis=0)) @ axes / np.sqrt(variance)
+    assert len(got) == 4 * len(every) and set(got.n) == {300}
+    for k in range(4):
+        found = got[got.component == k + 1].whitened.sort_values().to_numpy()
+        assert min(np.abs(found - np.sort(sign * plain[:, k])).max() for sign in (1, -1)) < 1e-6
+    total = np.trace(np.cov(distinct.T, bias=True))
+    assert np.allclose(sorted(set(got.explained), reverse=True), variance / total)
+    assert got.identity_error.max() < 1e-9
+    one = [int(x) for x in rows[3][1]]
+    sums = [sum(int(v[k]) for _, v in rows[:300]) for k in range(6)]
+    assert set(got[got.vec_id == 3].deviation.map(int)) == {sum((300 * x - s) ** 2 for x, s in zip(one, sums))}
+
+
+def test_vectors_without_variance_have_no_components(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert whitening.whitened(frame([])).count() == 0
+    assert whitening.whitened(frame([(1, [5, 5]), (2, [5, 5])])).count() == 0
+    assert whitening.whitened(frame([(1, [5, 5]), (2, [6, 5])])).count() == 2
+
+
+def test_equal_variances_give_axes_at_right_angles():
+    matrix = np.diag([5, 5, 5, 3, 3, 1, 0]).astype(object)
+    roots = whitening.largest_roots([0, 1125, -2550, 2135, -884, 195, -22, 1], 7)
+    assert [r / 2**whitening.ROOT_BITS for r in roots] == [5, 5, 5, 3, 3, 1]
+    axes = whitening.eigenvectors(matrix, roots)
+    assert np.allclose(axes.T @ axes, np.eye(6)) and np.allclose(axes.T @ matrix.astype(float) @ axes, np.diag([5, 5, 5, 3, 3, 1]))
