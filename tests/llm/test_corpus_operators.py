@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from conftest import data_dir
-from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, quality_model, repeated_text, secrets, tree_bpe, url_lists, vector_search, whitening
+from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, prefix_trie, quality_model, repeated_text, secrets, tree_bpe, url_lists, vector_search, whitening
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size long, row string, key string, score double, host string, spans string"
@@ -381,3 +381,49 @@ def test_equal_variances_give_axes_at_right_angles():
     assert [r / 2**whitening.ROOT_BITS for r in roots] == [5, 5, 5, 3, 3, 1]
     axes = whitening.eigenvectors(matrix, roots)
     assert np.allclose(axes.T @ axes, np.eye(6)) and np.allclose(axes.T @ matrix.astype(float) @ axes, np.diag([5, 5, 5, 3, 3, 1]))
+
+
+def _plain_trie(turns: dict[int, list[tuple[str, str]]]) -> set[tuple]:
+    """Every distinct beginning with its members, found by listing the beginnings of each conversation."""
+    members, children = {}, {}
+    for i, said in sorted(turns.items()):
+        for depth in range(len(said) + 1):
+            members.setdefault(tuple(said[:depth]), []).append(i)
+    for node in members:
+        if node:
+            children.setdefault(node[:-1], []).append(node)
+    sums, out = {}, set()
+    for node in sorted(members, key=len, reverse=True):
+        below = [sums[c] for c in children.get(node, [])]
+        words = len(WORD.findall(node[-1][1])) if node else 0
+        sums[node] = sum(n for n, _ in below) or 1, sum(n for _, n in below) + (len(members[node]) - 1) * words
+        ends = ",".join(str(i) for i in members[node] if len(turns[i]) == len(node))
+        parent = members[node[:-1]][0] if node else None
+        out.add((members[node][0], len(node), parent, len(members[node]), len(below), *sums[node], hashlib.sha256(ends.encode()).hexdigest()))
+    return out
+
+
+@pytest.mark.parametrize("block", [2, 64])
+def test_trie_of_conversations(spark, block):
+    draw = random.Random(4)
+    # Made-up turns; most conversations copy the beginning of an earlier one, some all of it.
+    turns: dict[int, list[tuple[str, str]]] = {5: []}
+    for i in [*range(6, 90), 1000, -3, 2]:
+        start = list(draw.choice([*turns.values()]))[: draw.choice([1, 2, 5, 99])]
+        turns[i] = start + [(draw.choice(["user", ""]), draw.choice(["", "yes", "one  two\n", "é" * 70])) for _ in range(draw.randint(0, 3))]
+    turns[91] = [("user", "on and on")] * 300
+    rows = [(i, None if k == 0 else k, r or None, t or None, 1) for i, said in turns.items() for k, (r, t) in enumerate(said)]
+    draw.shuffle(rows)
+    frame = spark.createDataFrame([*rows, (None, 1, "user", "no conversation", 1)], "conv_id long, turn int, role string, text string, depth int")
+    ids = spark.createDataFrame([(i,) for i in turns] * 2, "conv_id long")
+    got = prefix_trie.prefix_trie(frame, ids, block_turns=block).collect()
+    assert {tuple(r) for r in got} == _plain_trie(turns) and len(got) == len(_plain_trie(turns))
+
+
+def test_trie_of_hardly_any_conversations(spark):
+    schema = "conv_id long, turn int, role string, text string"
+    none = spark.createDataFrame([], schema)
+    assert prefix_trie.prefix_trie(none).count() == 0
+    assert [tuple(r)[:7] for r in prefix_trie.prefix_trie(none, spark.createDataFrame([(4,)], "conv_id long")).collect()] == [(4, 0, None, 1, 0, 1, 0)]
+    one = spark.createDataFrame([(4, 1, "user", "yes"), (4, 1, "user", "yes")], schema)
+    assert {tuple(r)[:7] for r in prefix_trie.prefix_trie(one).collect()} == {(4, 0, None, 1, 1, 1, 0), (4, 1, 4, 1, 1, 1, 0), (4, 2, 4, 1, 0, 1, 0)}
