@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qtlforge.plans import analysis, dimensions as dims, maintenance, qtl_load
-from qtlforge.plans.reload import reload_failed_samples as _reload_failed_samples
+from qtlforge.plans.reload import reload_failed_samples as _reload_failed_samples, reload_redelivered_tissues as _reload_redelivered_tissues
 from qtlforge.plans.warehouse import Warehouse, warehouse_for
 
 
@@ -103,6 +103,21 @@ def reload_failed_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reload_failed_samples(_scratch(spark, tables_dir))
 
 
+def reload_redelivered_tissues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a reload of only the redelivered tissues changed in a loaded fact, per slice and chromosome."""
+    return _reload_redelivered_tissues(_scratch(spark, tables_dir))
+
+
+def reopen_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A warehouse filled by two sessions and read by a third, which knows only its path."""
+    first = Warehouse(spark.newSession(), tables_dir)
+    maintenance.init_warehouse(first)
+    for name in ("dim_tissue", "dim_gene", "fact_expr"):
+        first.build(name)
+    Warehouse.open(spark.newSession(), first.root, tables_dir).build("fact_qtl")
+    return maintenance.warehouse_contents(Warehouse.open(spark, first.root))
+
+
 def sample_tissue_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matrix sample resolved to a tissue, or the reason it is not."""
     return _wh(spark, tables_dir).table("sample_tissue_map")

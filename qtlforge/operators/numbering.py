@@ -119,12 +119,13 @@ def extend_ids(
     id_col: str,
     order_by: Sequence[Column | str],
 ) -> DataFrame:
-    """A dimension grown by the ``candidates`` rows whose ``key`` it lacks.
+    """A dimension grown by the ``candidates`` rows whose ``key`` it lacks (nulls equal each other).
 
     Existing rows keep their ids; new rows are numbered after the existing
     maximum in ``order_by`` order, so ids never change once given.  The
     maximum is one scalar read from the dimension."""
-    fresh = candidates.join(existing.select(*key), list(key), "left_anti")
+    held = existing.select(*[F.col(c).alias(f"_ei_{c}") for c in key])
+    fresh = candidates.join(held, [F.col(c).eqNullSafe(F.col(f"_ei_{c}")) for c in key], "left_anti")
     top = existing.agg(F.max(id_col)).collect()[0][0] or 0
     id_type = existing.schema[id_col].dataType
     numbered = number_rows(fresh, order_by, name=id_col, start=int(top) + 1)

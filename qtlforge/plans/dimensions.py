@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qtlforge.functions import AUTOSOMES, gene_key, source_name, trim_ws
-from qtlforge.operators.numbering import dense_numbers, number_rows
+from qtlforge.operators.numbering import dense_numbers, extend_ids, number_rows
 
 TAB = "\t"
 HEADER_FIRST_FIELD = "Name"
@@ -137,11 +137,18 @@ def annotation_with_symbols(gene_annotation: DataFrame, symbols: DataFrame) -> D
     return ann.join(wanted, F.upper(ann["hgnc_symbol"]) == wanted["_sym"], "left_semi")
 
 
-def build_dim_gene(gene_lines: DataFrame, gene_annotation: DataFrame) -> DataFrame:
-    """Annotation of the matrices' symbols, by symbol, on autosomes only; one
-    row per distinct annotation, numbered by chromosome, start, id, symbol."""
+GENE_COLUMNS = ["ensembl_id", "gene_symbol", "chromosome", "start_pos", "end_pos", "gene_biotype"]
+
+
+def _gene_order() -> list[F.Column]:
+    nulls_last = [F.col(c).asc_nulls_last() for c in ("start_pos", "end_pos", "gene_biotype")]
+    return [F.col("chromosome"), nulls_last[0], F.col("ensembl_id"), F.col("gene_symbol"), *nulls_last[1:]]
+
+
+def annotated_genes(gene_lines: DataFrame, gene_annotation: DataFrame) -> DataFrame:
+    """Annotation of the matrices' symbols, by symbol, on autosomes only; distinct rows."""
     ann = annotation_with_symbols(gene_annotation, gene_lines).where(F.col("chromosome_name").isin(*AUTOSOMES))
-    genes = ann.select(
+    return ann.select(
         F.col("ensembl_gene_id").alias("ensembl_id"),
         F.col("hgnc_symbol").alias("gene_symbol"),
         F.col("chromosome_name").cast("tinyint").alias("chromosome"),
@@ -149,21 +156,20 @@ def build_dim_gene(gene_lines: DataFrame, gene_annotation: DataFrame) -> DataFra
         F.col("end_position").alias("end_pos"),
         "gene_biotype",
     ).distinct()
-    numbered = number_rows(
-        genes,
-        order_by=[
-            "chromosome",
-            F.col("start_pos").asc_nulls_last(),
-            "ensembl_id",
-            "gene_symbol",
-            F.col("end_pos").asc_nulls_last(),
-            F.col("gene_biotype").asc_nulls_last(),
-        ],
-        name="gene_id",
-    )
-    return numbered.select(
-        F.col("gene_id").cast("int"), "ensembl_id", "gene_symbol", "chromosome", "start_pos", "end_pos", "gene_biotype"
-    )
+
+
+def build_dim_gene(gene_lines: DataFrame, gene_annotation: DataFrame) -> DataFrame:
+    """The annotated genes of the matrices, numbered by chromosome, start, id, symbol."""
+    numbered = number_rows(annotated_genes(gene_lines, gene_annotation), order_by=_gene_order(), name="gene_id")
+    return numbered.select(F.col("gene_id").cast("int"), *GENE_COLUMNS)
+
+
+def extended_dim_gene(dim_gene: DataFrame, gene_lines: DataFrame, gene_annotation: DataFrame) -> DataFrame:
+    """``dim_gene`` with the genes that a new annotation adds.
+
+    Rows that it holds keep their ids, also if the annotation no longer has them; new
+    ones are numbered on from the highest id, in the order of ``build_dim_gene``."""
+    return extend_ids(dim_gene, annotated_genes(gene_lines, gene_annotation), GENE_COLUMNS, "gene_id", _gene_order())
 
 
 def rekey_dim_gene(qtl_legacy: DataFrame, gene_annotation: DataFrame) -> DataFrame:

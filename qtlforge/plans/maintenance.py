@@ -3,6 +3,8 @@ migration of the legacy fact, audits and annotation checks."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,28 @@ def init_warehouse(wh: Warehouse) -> DataFrame:
     return wh.publish("dim_data_source", sources)
 
 
+def extend_dim_gene(wh: Warehouse, gene_annotation: DataFrame) -> DataFrame:
+    """Add a newer annotation's genes to the gene dimension; ids that facts use stay as they are.
+
+    Returns the dimension with ``is_new``, true for the rows just added."""
+    top = wh.table("dim_gene").agg(F.max("gene_id")).first()[0] or 0
+    grown = wh.publish("dim_gene", dims.extended_dim_gene(wh.table("dim_gene"), wh.gene_lines(), gene_annotation), keep_old=True)
+    return grown.withColumn("is_new", F.col("gene_id") > top)
+
+
+def warehouse_contents(wh: Warehouse) -> DataFrame:
+    """Rows and distinct genes of every star-schema table; of the facts, per source and tissue."""
+    source, tissue = (F.lit(None).cast("tinyint").alias(c) for c in ("source_id", "tissue_id"))
+    genes, no_genes = F.count_distinct("gene_id").alias("gene_count"), F.lit(None).cast("bigint").alias("gene_count")
+    rows = F.count(F.lit(1)).alias("row_count")
+    parts = [wh.table("dim_gene").agg(rows, genes).select(source, tissue, "row_count", "gene_count")]
+    parts += [wh.table(name).agg(rows).select(source, tissue, "row_count", no_genes) for name in ("dim_tissue", "dim_data_source")]
+    parts += [wh.table(name).groupBy("source_id", "tissue_id").agg(rows, genes) for name in ("fact_qtl", "fact_expr")]
+    names = ["dim_gene", "dim_tissue", "dim_data_source", "fact_qtl", "fact_expr"]
+    named = [part.select(F.lit(name).alias("table_name"), "*") for name, part in zip(names, parts)]
+    return reduce(DataFrame.unionByName, named)
+
+
 def drop_tissue_members(wh: Warehouse, tissue_ids: DataFrame) -> DataFrame:
     """Delete dimension rows by key and swap in the new table; other rows keep
     their ids and labels."""

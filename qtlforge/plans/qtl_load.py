@@ -59,14 +59,22 @@ def file_tissues(files: DataFrame, dim_tissue: DataFrame) -> DataFrame:
     )
 
 
-def qtl_file_inventory(qtl_raw: DataFrame, dim_tissue: DataFrame, dim_data_source: DataFrame) -> DataFrame:
+def qtl_file_inventory(
+    qtl_raw: DataFrame, dim_tissue: DataFrame, dim_data_source: DataFrame, overrides: DataFrame | None = None
+) -> DataFrame:
     """One row per delivery (file_path, delivered_at): row count, tissue key,
     number of matching tissues, the tissue when exactly one matches, the
-    source, and whether it is the latest delivery of its (source, tissue)."""
+    source, and whether it is the latest delivery of its (source, tissue).
+
+    ``overrides`` (file_path, tissue_id; one row per file) gives a tissue to files whose
+    names match none or several; it never changes a file that matches one."""
     deliveries = (
         qtl_deliveries(qtl_raw).groupBy("file_path", "delivered_at").agg(F.count(F.lit(1)).alias("n_rows"))
     )
     matched = file_tissues(deliveries.select("file_path").distinct(), dim_tissue)
+    if overrides is not None:
+        given = overrides.select("file_path", F.col("tissue_id").cast("tinyint").alias("_given"))
+        matched = matched.join(given, "file_path", "left").withColumn("tissue_id", F.coalesce("tissue_id", "_given")).drop("_given")
     sources = dim_data_source.select("source_id", "source_name")
     inv = (
         deliveries.join(matched, "file_path", "inner")
@@ -123,8 +131,7 @@ def qtl_load_rejects(qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
     dimension does not hold) or bad_variant."""
     rows = _with_variant(considered_rows(qtl_raw, inventory).where(F.col("pvalue") < F.lit(LOAD_MAX_P)))
     reason = (
-        F.when(F.col("n_matches") == 0, F.lit("no_tissue"))
-        .when(F.col("n_matches") > 1, F.lit("ambiguous_tissue"))
+        F.when(F.col("tissue_id").isNull(), F.when(F.col("n_matches") == 0, F.lit("no_tissue")).otherwise(F.lit("ambiguous_tissue")))
         .when(F.col("source_id").isNull(), F.lit("no_source"))
         .when(~F.col("v_valid"), F.lit("bad_variant"))
     )

@@ -11,15 +11,21 @@ Tables are immutable versions (``<root>/<table>/v<n>``).  ``publish`` writes a
 new version and then repoints a catalog view at it in one metadata change, so
 readers see either the whole old table or the whole new one; with
 ``keep_old`` the previous version stays readable as ``<table>_old``.
+
+What the warehouse holds (tables, their versions, and the delivery behind every slice
+of the association fact) is noted under its root after each change, so that later sessions
+open it by its path alone: ``Warehouse.open(spark, root)``.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +36,7 @@ from qtlforge.plans import dimensions as dims
 from qtlforge.plans import expression as expr
 from qtlforge.plans import qtl_load
 from qtlforge.session import shared_dir
-from qtlforge.sources.tables import file_marks, Inputs, table_path
+from qtlforge.sources.tables import file_marks, Inputs, Notes, table_path
 
 
 def _view_sql(df: DataFrame, path: str) -> str:
@@ -45,19 +51,75 @@ class Warehouse:
     fixes (the dimension itself always uses them), as a first load pass does.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str | None, root: str | None = None):
+        self._start(spark, tables_dir, (root or f"{shared_dir(spark)}/qtlforge-warehouse/{uuid.uuid4().hex}").rstrip("/"))
+        if self._notes.newest()[1] is not None:
+            raise FileExistsError(f"{self.root} holds a warehouse; open it with Warehouse.open")
+        self._register()
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, tables_dir: str | None = None) -> Warehouse:
+        """The warehouse that an earlier session left in ``root``, as it is.
+
+        Its tables are read where they lie; nothing is built or changed by opening it.
+        ``tables_dir`` names the delivered tables, needed only to build or load more.
+        """
+        wh = cls.__new__(cls)
+        wh._start(spark, tables_dir, root.rstrip("/"))
+        wh._change, text = wh._notes.newest()
+        if text is None:
+            raise FileNotFoundError(f"no warehouse in {root}")
+        wh._register()
+        held = json.loads(text)
+        wh._loads = held["loads"]
+        wh._slices = {(s, t): (load, datetime.fromisoformat(at)) for s, t, load, at in held["slices"]}
+        wh._paths = held["paths"]
+        for name, schema in held["schemas"].items():
+            kind = StructType.fromJson(schema)
+            if name == "fact_qtl" and name not in wh._paths:
+                wh._show_slices(kind)
+                continue
+            path = wh._paths[name] if name in wh._paths else held["old"][name]
+            wh._frames[name] = spark.read.schema(kind).parquet(path).select(*kind.names)
+            spark.sql(f"CREATE OR REPLACE VIEW {wh.database}.{name} AS {_view_sql(wh._frames[name], path)}")
+        wh._old = held["old"]
+        return wh
+
+    def _start(self, spark: SparkSession, tables_dir: str | None, root: str) -> None:
         self.spark = spark
         self.tables_dir = tables_dir
-        self.inputs = Inputs(spark, tables_dir)
-        self.root = (root or f"{shared_dir(spark)}/qtlforge-warehouse/{uuid.uuid4().hex}").rstrip("/")
+        self.root = root
         self.database = "qtlforge_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self._frames: dict[str, DataFrame] = {}
         self._paths: dict[str, str] = {}
+        self._old: dict[str, str] = {}
         self._lock = threading.RLock()
-        # The association loads so far, and the one that each (source, tissue) slice comes from.
+        # The association loads so far; and by (source, tissue) slice, the load and the delivery that it comes from.
         self._loads = 0
-        self._slices: dict[tuple[int, int], int] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
+        self._slices: dict[tuple[int, int], tuple[int, datetime]] = {}
+        self._notes, self._change = Notes(spark, f"{root}/_tables"), 0
+
+    def _register(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
+
+    def _note(self) -> None:
+        """Write down what the warehouse holds now."""
+        held = {
+            "loads": self._loads,
+            "slices": [(s, t, load, at.isoformat()) for (s, t), (load, at) in sorted(self._slices.items())],
+            "paths": self._paths,
+            "old": self._old,
+            "schemas": {name: frame.schema.jsonValue() for name, frame in self._frames.items()},
+        }
+        self._notes.add(self._change + 1, json.dumps(held))
+        self._change += 1
+
+    @property
+    def inputs(self) -> Inputs:
+        """The delivered tables."""
+        if self.tables_dir is None:
+            raise ValueError("the warehouse was opened without a folder of delivered tables")
+        return Inputs(self.spark, self.tables_dir)
 
     # --- storage ---------------------------------------------------------
 
@@ -83,13 +145,14 @@ class Warehouse:
                 self.spark.sql(
                     f"CREATE OR REPLACE VIEW {self.database}.{name}_old AS {_view_sql(self._frames[name], old)}"
                 )
-                self._frames[f"{name}_old"] = self._frames[name]
+                self._frames[f"{name}_old"], self._old[f"{name}_old"] = self._frames[name], old
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {_view_sql(df, path)}")
             if old:
                 self._paths[f"{name}@{version - 1}"] = old
             self._paths[name] = path
             frame = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
             self._frames[name] = frame
+            self._note()
             return frame
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -106,6 +169,7 @@ class Warehouse:
         with self._lock:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {_view_sql(df, path)}")
             self._paths[name], self._frames[name] = path, df
+            self._note()
             return df
 
     def table(self, name: str) -> DataFrame:
@@ -118,6 +182,14 @@ class Warehouse:
                 builder()
             return self._frames[name]
 
+    def build(self, name: str) -> DataFrame:
+        """Build a table from the delivered ones, also where it is written already."""
+        with self._lock:
+            if name == "fact_qtl":
+                self._build_qtl_file_inventory()
+            getattr(self, f"_build_{name}")()
+            return self._frames[name]
+
     # --- builds ----------------------------------------------------------
 
     def _build_dim_data_source(self) -> None:
@@ -171,51 +243,76 @@ class Warehouse:
         )
 
     def _build_fact_qtl(self) -> None:
+        self._slices = {}
+        self._frames.pop("loaded_files", None)
         self._load_slices(self.inputs.qtl_raw, self.table("qtl_file_inventory"))
 
     def _build_qtl_load_rejects(self) -> None:
         self.table("fact_qtl")  # the load writes both
 
-    def redeliver(self, qtl_raw: DataFrame) -> DataFrame:
+    def redeliver(self, qtl_raw: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
         """Load further association files into ``fact_qtl``.
 
         Each (source, tissue) slice among them replaces what the fact held of it,
-        chromosomes that are no longer delivered included.  The folders of other
-        slices are not touched.  Refused rows are added to ``qtl_load_rejects``."""
+        chromosomes that are no longer delivered included, unless the fact holds a later
+        delivery.  The folders of other slices are not touched.  ``qtl_load_rejects``
+        then has the refused rows of the files that the fact comes from, and of files
+        without a tissue.  Loading the same files again changes nothing.
+
+        ``overrides`` (file_path, tissue_id) gives tissues to files whose names match
+        none or several."""
         with self._lock:
             self.table("fact_qtl")
-            files = qtl_load.qtl_file_inventory(qtl_raw, self.table("dim_tissue"), self.table("dim_data_source"))
+            files = qtl_load.qtl_file_inventory(qtl_raw, self.table("dim_tissue"), self.table("dim_data_source"), overrides)
             return self._load_slices(qtl_raw, self.publish("redelivered_files", files))
 
     def _load_slices(self, qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
         """Write the slices of the delivered files as a load of their own, then switch readers to them."""
         self._loads += 1
-        known = inventory.where(F.col("source_id").isNotNull())
-        slices = [tuple(r) for r in known.where("is_latest").select("source_id", "tissue_id").distinct().collect()]
-        fact = qtl_load.load_qtl(qtl_raw, known, self.table("dim_gene"))
-        folders = ["source_id", "tissue_id", "chromosome"]
-        path = f"{self.root}/fact_qtl_slices"
+        latest = inventory.where(F.col("source_id").isNotNull() & F.col("is_latest"))
+        found = {(s, t): at for s, t, at in latest.select("source_id", "tissue_id", "delivered_at").distinct().collect()}
+        late = [k for k, at in found.items() if k in self._slices and at < self._slices[k][1]]
+        if late:
+            slice_ = F.coalesce(F.concat_ws("/", "source_id", "tissue_id").isin([f"{s}/{t}" for s, t in late]), F.lit(False))
+            inventory = inventory.withColumn("is_latest", F.col("is_latest") & ~slice_)
+        slices = {k: (self._loads, at) for k, at in found.items() if k not in late}
+        fact = qtl_load.load_qtl(qtl_raw, inventory.where(F.col("source_id").isNotNull()), self.table("dim_gene"))
         laid_out = layout_fact_qtl(fact, _stored_bytes(qtl_raw), len(slices))
-        laid_out.write.partitionBy(*folders).parquet(f"{path}/load={self._loads}")
-        rejects = qtl_load.qtl_load_rejects(qtl_raw, inventory)
-        if "qtl_load_rejects" in self._frames:
-            self.append("qtl_load_rejects", rejects)
-        else:
-            self.publish("qtl_load_rejects", rejects)
-
-        self._slices |= {s: self._loads for s in slices}
+        laid_out.write.partitionBy("source_id", "tissue_id", "chromosome").parquet(f"{self.root}/fact_qtl_slices/load={self._loads}")
+        self._slices |= slices
+        self._write_rejects(qtl_load.qtl_load_rejects(qtl_raw, inventory), inventory, slices)
+        if whole := self._paths.pop("fact_qtl", None):
+            self._paths[f"fact_qtl@load{self._loads}"] = whole
+        self._show_slices(fact.schema)
+        self._note()
+        return self._frames["fact_qtl"]
+
+    def _write_rejects(self, rejects: DataFrame, inventory: DataFrame, slices: dict) -> None:
+        """Replace the refused rows of the given files, and of files whose slices were replaced."""
+        files = inventory.select("file_path", "delivered_at", "source_id", "tissue_id")
+        if "loaded_files" in self._frames:
+            replaced = F.concat_ws("/", "source_id", "tissue_id").isin([f"{s}/{t}" for s, t in slices])
+            before = self.table("loaded_files").join(files, ["file_path", "delivered_at"], "left_anti")
+            before = before.where(F.col("tissue_id").isNull() | F.col("source_id").isNull() | ~replaced)
+            rejects = self.table("qtl_load_rejects").join(before, ["file_path", "delivered_at"], "left_semi").unionByName(rejects)
+            files = before.unionByName(files)
+        self.publish("qtl_load_rejects", rejects)
+        self.publish("loaded_files", files)
+
+    def _show_slices(self, schema: StructType) -> None:
+        """Point readers of the association fact at the load that each slice comes from."""
         by_load: dict[int, list[str]] = {}
-        for (source, tissue), load in sorted(self._slices.items()):
+        for (source, tissue), (load, _) in sorted(self._slices.items()):
             by_load.setdefault(load, []).append(f"'{source}/{tissue}'")
         current = " OR ".join(
             f"load = {load} AND concat_ws('/', source_id, tissue_id) IN ({', '.join(held)})" for load, held in by_load.items()
         ) or "false"
-        stored = self.spark.read.schema(StructType([*fact.schema, StructField("load", IntegerType())])).parquet(path)
-        frame = stored.where(current).select(*fact.columns)
+        path = f"{self.root}/fact_qtl_slices"
+        stored = self.spark.read.schema(StructType([*schema, StructField("load", IntegerType())])).parquet(path)
+        frame = stored.where(current).select(*schema.names)
         if not frame.isEmpty():  # a view takes its columns from the files
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.fact_qtl AS {_view_sql(frame, path)} WHERE {current}")
         self._frames["fact_qtl"] = frame
-        return frame
 
     def _build_peak_windows(self) -> None:
         from qtlforge.plans.gwas import peak_windows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,42 @@ def file_marks(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(marks))
 
 
+class Notes:
+    """A folder of small numbered text files, on any file system; the newest one counts.
+
+    A file appears whole or not at all, and never replaces another, so of two
+    writers of the same number one fails.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._folder = self._fs.Path(folder)
+        self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._utils = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils
+        self._bytes = spark.sparkContext._jvm.java.io.ByteArrayOutputStream
+
+    def newest(self) -> tuple[int, str | None]:
+        """The highest number and its text; (0, None) without any."""
+        if not self._files.exists(self._folder):
+            return 0, None
+        names = [s.getPath().getName() for s in self._files.listStatus(self._folder)]
+        numbers = [int(n) for n in names if n.isdigit()]
+        if not numbers:
+            return 0, None
+        source, text = self._files.open(self._fs.Path(self._folder, f"{max(numbers):08d}")), self._bytes()
+        self._utils.copyBytes(source, text, 4096, True)
+        return max(numbers), bytes(text.toByteArray()).decode()
+
+    def add(self, number: int, text: str) -> None:
+        final, part = (self._fs.Path(self._folder, name) for name in (f"{number:08d}", f"_{number:08d}-{uuid.uuid4().hex}"))
+        out = self._files.create(part, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if self._files.exists(final) or not self._files.rename(part, final):
+            self._files.delete(part, False)
+            raise FileExistsError(f"{final} was written meanwhile")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One delivered table (``<tables_dir>/<name>.parquet``) bound to its schema."""
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(tables_dir, name))
