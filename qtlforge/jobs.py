@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qtlforge.plans import analysis, dimensions as dims, maintenance, qtl_load
+from qtlforge.plans import analysis, dimensions as dims, eqtls, loci, maintenance, qtl_load
 from qtlforge.plans.reload import reload_failed_samples as _reload_failed_samples, reload_redelivered_tissues as _reload_redelivered_tissues
 from qtlforge.plans.warehouse import Warehouse, warehouse_for
 
@@ -61,7 +61,8 @@ def load_qtl_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qtl_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Association rows the load refuses (no tissue, ambiguous tissue, bad variant), so none is lost silently."""
-    return _wh(spark, tables_dir).table("qtl_load_rejects")
+    wh = _wh(spark, tables_dir)
+    return qtl_load.qtl_load_rejects(wh.inputs.qtl_raw, wh.table("qtl_file_inventory"))
 
 
 def qtl_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,8 +244,8 @@ def locate_gwas_snps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- analysis ------------------------------------------------------------------------
 
-def _analysis(name: str):
-    fn = getattr(analysis, name)
+def _analysis(name: str, plans=analysis):
+    fn = getattr(plans, name)
 
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(_wh(spark, tables_dir))
@@ -282,6 +283,22 @@ region_lead_snps = _analysis("region_lead_snps")
 region_extents = _analysis("region_extents")
 genes_in_regions = _analysis("genes_in_regions")
 score_density = _analysis("score_density")
+discover_egenes = _analysis("discover_egenes", eqtls)
+fine_map_qtls = _analysis("fine_map_qtls", eqtls)
+meta_analyse_qtls = _analysis("meta_analyse_qtls", eqtls)
+qtl_tissue_sharing = _analysis("qtl_tissue_sharing", eqtls)
+gwas_loci = _analysis("gwas_loci", loci)
+cross_trait_loci = _analysis("cross_trait_loci", loci)
+locus_candidate_genes = _analysis("locus_candidate_genes", loci)
+trait_tissue_enrichment = _analysis("trait_tissue_enrichment", loci)
+gwas_expression_smr = _analysis("gwas_expression_smr", loci)
+colocalise_gwas_qtls = _analysis("colocalise_gwas_qtls", loci)
+prioritise_trait_genes = _analysis("prioritise_trait_genes", loci)
+
+
+def browse_region(spark: SparkSession, tables_dir: str, chromosome: int = 7, start: int = 41_000_000, end: int = 42_000_000) -> DataFrame:
+    """The genes linked to the variants of a stretch of a chromosome, strongest first."""
+    return analysis.browse_region(_wh(spark, tables_dir), chromosome, start, end)
 
 
 # --- streaming -------------------------------------------------------------------------

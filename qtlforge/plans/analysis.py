@@ -244,6 +244,24 @@ def region_qtls(wh: Warehouse, regions: Regions = None) -> DataFrame:
     )
 
 
+def browse_region(wh: Warehouse, chromosome: int, start: int, end: int) -> DataFrame:
+    """The genes linked to the variants from ``start`` to ``end``, with their best tissue.
+
+    Rows are numbered both by p-value, the strongest first, and along the chromosome.
+    With ``start`` = ``end`` this looks up one position."""
+    inside = (F.col("chromosome") == chromosome) & F.col("build_37_pos").between(start, end)
+    rows = wh.table("fact_qtl").where(inside).join(wh.table("dim_gene").select("gene_id", "gene_symbol"), "gene_id")
+    best = F.min(F.struct("pvalue", "tissue_id"))
+    hits = rows.groupBy("chromosome", "build_37_pos", "gene_symbol").agg(
+        best["pvalue"].alias("min_pvalue"), best["tissue_id"].alias("tissue_id"), F.count_distinct("tissue_id").alias("n_tissues")
+    )
+    named = hits.join(wh.table("dim_tissue"), "tissue_id").select(
+        "chromosome", "build_37_pos", "gene_symbol", "min_pvalue", "smtsd", "n_tissues"
+    )
+    place = ["build_37_pos", "gene_symbol"]
+    return number_rows(number_rows(named, ["min_pvalue", *place], name="pvalue_order"), place, name="variant_order")
+
+
 def qtl_arcs(wh: Warehouse, threshold: float = ARC_THRESHOLD, regions: Regions = None) -> DataFrame:
     """Weighted arcs from gene midpoint to variant for eQTLs above the score
     threshold, per search region."""

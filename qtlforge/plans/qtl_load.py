@@ -59,9 +59,7 @@ def file_tissues(files: DataFrame, dim_tissue: DataFrame) -> DataFrame:
     )
 
 
-def qtl_file_inventory(
-    qtl_raw: DataFrame, dim_tissue: DataFrame, dim_data_source: DataFrame, overrides: DataFrame | None = None
-) -> DataFrame:
+def qtl_file_inventory(qtl_raw: DataFrame, dim_tissue: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """One row per delivery (file_path, delivered_at): row count, tissue key,
     number of matching tissues, the tissue when exactly one matches, the
     source, and whether it is the latest delivery of its (source, tissue).
@@ -75,27 +73,26 @@ def qtl_file_inventory(
     if overrides is not None:
         given = overrides.select("file_path", F.col("tissue_id").cast("tinyint").alias("_given"))
         matched = matched.join(given, "file_path", "left").withColumn("tissue_id", F.coalesce("tissue_id", "_given")).drop("_given")
-    sources = dim_data_source.select("source_id", "source_name")
-    inv = (
-        deliveries.join(matched, "file_path", "inner")
-        .withColumn("source_name", source_name(F.col("file_path")))
-        .join(sources, "source_name", "left")
-    )
+    inv = deliveries.join(matched, "file_path", "inner").withColumn("source_name", source_name(F.col("file_path")))
     slice_ = Window.partitionBy("source_name", "tissue_id")
     latest = F.max("delivered_at").over(slice_)
     return inv.select(
         "file_path", "delivered_at", "n_rows", "tissue_key", "n_matches", "tissue_id",
         F.when(F.col("tissue_id").isNotNull(), F.col("delivered_at") == latest).alias("is_latest"),
-        "source_name", "source_id",
+        "source_name",
     )
 
 
+def with_source_ids(inventory: DataFrame, dim_data_source: DataFrame) -> DataFrame:
+    """The inventory with each file's ``source_id``, null for a cohort that the dimension does not hold."""
+    return inventory.join(dim_data_source.select("source_id", "source_name"), "source_name", "left")
+
+
 def considered_rows(qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rows the load looks at: latest deliveries of resolved files, and all
     rows of files that resolve to no single tissue, with their file facts."""
-    inv = inventory.where(F.col("is_latest") | F.col("tissue_id").isNull()).select(
-        "file_path", "delivered_at", "n_matches", "tissue_id", "source_id"
-    )
+    wanted = [c for c in ("file_path", "delivered_at", "n_matches", "tissue_id", "source_id") if c in inventory.columns]
+    inv = inventory.where(F.col("is_latest") | F.col("tissue_id").isNull()).select(*wanted)
     return qtl_deliveries(qtl_raw).join(inv, ["file_path", "delivered_at"], "inner")
 
 
@@ -128,11 +125,11 @@ def load_qtl(qtl_raw: DataFrame, inventory: DataFrame, dim_gene: DataFrame) -> D
 def qtl_load_rejects(qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
     """Rows the load refuses (p < 0.1 rows of considered files), with the
     reason: no_tissue, ambiguous_tissue, no_source (a cohort that the source
-    dimension does not hold) or bad_variant."""
+    dimension does not hold; only if the inventory has source ids) or bad_variant."""
     rows = _with_variant(considered_rows(qtl_raw, inventory).where(F.col("pvalue") < F.lit(LOAD_MAX_P)))
     reason = (
         F.when(F.col("tissue_id").isNull(), F.when(F.col("n_matches") == 0, F.lit("no_tissue")).otherwise(F.lit("ambiguous_tissue")))
-        .when(F.col("source_id").isNull(), F.lit("no_source"))
+        .when(F.col("source_id").isNull() if "source_id" in inventory.columns else F.lit(False), F.lit("no_source"))
         .when(~F.col("v_valid"), F.lit("bad_variant"))
     )
     return (

@@ -62,7 +62,7 @@ def reload_redelivered_tissues(wh: Warehouse) -> DataFrame:
 
     The second load writes no other slice, and leaves the fact as one load of all latest
     deliveries would."""
-    raw, files = wh.inputs.qtl_raw, wh.table("qtl_file_inventory")
+    raw, files = wh.inputs.qtl_raw, qtl_load.with_source_ids(wh.table("qtl_file_inventory"), wh.table("dim_data_source"))
     first = F.min("delivered_at").over(Window.partitionBy("source_name", "tissue_id"))
     files = files.withColumn("_first", F.col("delivered_at") == first)
     again = files.where(F.col("is_latest") & ~F.col("_first"))
@@ -80,8 +80,8 @@ def load_overridden_files(wh: Warehouse, overrides: DataFrame) -> DataFrame:
     tissues are loaded again.  Files still without a tissue stay in ``qtl_load_rejects``."""
     raw, genes = wh.inputs.qtl_raw, wh.table("dim_gene")
     wh.table("fact_qtl")
-    inventory = qtl_load.qtl_file_inventory(raw, wh.table("dim_tissue"), wh.table("dim_data_source"), overrides)
-    files = wh.publish("overridden_inventory", inventory)
+    inventory = qtl_load.qtl_file_inventory(raw, wh.table("dim_tissue"), overrides)
+    files = wh.publish("overridden_inventory", qtl_load.with_source_ids(inventory, wh.table("dim_data_source")))
     named = files.where((F.col("n_matches") != 1) & F.col("tissue_id").isNotNull())
     touched = files.join(named.select(*SLICE).distinct(), SLICE, "left_semi").select(*FILE)
     wh.redeliver(raw.join(touched, FILE, "left_semi"), overrides)

@@ -233,13 +233,19 @@ class Warehouse:
 
         self.publish("gwas_located", locate_gwas_snps(self.inputs.gwas_stats, self.inputs.snp_positions))
 
+    def _build_gwas_loci(self) -> None:
+        from qtlforge.plans.loci import GENOME_WIDE_P, greedy_loci
+
+        located = self.table("gwas_located")
+        self.publish("gwas_loci", greedy_loci(located.where((F.col("p") >= 0) & (F.col("p") < GENOME_WIDE_P))))
+
     def _build_dim_gene_rekeyed(self) -> None:
         self.publish("dim_gene_rekeyed", dims.rekey_dim_gene(self.inputs.qtl_legacy, self.inputs.gene_annotation))
 
     def _build_qtl_file_inventory(self) -> None:
         self.publish(
             "qtl_file_inventory",
-            qtl_load.qtl_file_inventory(self.inputs.qtl_raw, self.table("dim_tissue"), self.table("dim_data_source")),
+            qtl_load.qtl_file_inventory(self.inputs.qtl_raw, self.table("dim_tissue")),
         )
 
     def _build_fact_qtl(self) -> None:
@@ -263,12 +269,13 @@ class Warehouse:
         none or several."""
         with self._lock:
             self.table("fact_qtl")
-            files = qtl_load.qtl_file_inventory(qtl_raw, self.table("dim_tissue"), self.table("dim_data_source"), overrides)
+            files = qtl_load.qtl_file_inventory(qtl_raw, self.table("dim_tissue"), overrides)
             return self._load_slices(qtl_raw, self.publish("redelivered_files", files))
 
     def _load_slices(self, qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
         """Write the slices of the delivered files as a load of their own, then switch readers to them."""
         self._loads += 1
+        inventory = qtl_load.with_source_ids(inventory, self.table("dim_data_source"))
         latest = inventory.where(F.col("source_id").isNotNull() & F.col("is_latest"))
         found = {(s, t): at for s, t, at in latest.select("source_id", "tissue_id", "delivered_at").distinct().collect()}
         late = [k for k, at in found.items() if k in self._slices and at < self._slices[k][1]]

@@ -34,7 +34,9 @@ def _relative(spark: SparkSession, root: str) -> F.Column:
     full = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     below = F.substring(full, len(folder) + 2, 1 << 30)
     name = folder.rpartition("/")[2]
-    return F.when(below.contains("/"), below).otherwise(F.concat(F.lit(f"{name}/"), below))
+    found = F.when(below.contains("/"), below).otherwise(F.concat(F.lit(f"{name}/"), below))
+    # Spark gives paths as in a URI, with %20 for a space but with a plain +.
+    return F.url_decode(F.replace(found, F.lit("+"), F.lit("%2B")))
 
 
 def scan_qtl_directory(spark: SparkSession, root: str, header: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from qtlforge.plans import maintenance
+from qtlforge.plans import maintenance, qtl_load
 from qtlforge.plans.warehouse import Warehouse
 
 from conftest import data_dir
@@ -19,7 +19,7 @@ def test_a_redelivered_tissue_replaces_only_its_slice(spark):
     one = before.groupBy("source_id", "tissue_id").agg(F.count_distinct("chromosome").alias("n")).orderBy(F.desc("n"), "source_id", "tissue_id").first()
     assert one.n > 1
     own = (F.col("source_id") == one.source_id) & (F.col("tissue_id") == one.tissue_id)
-    path = wh.table("qtl_file_inventory").where(own & F.col("is_latest")).first().file_path
+    path = qtl_load.with_source_ids(wh.table("qtl_file_inventory"), wh.table("dim_data_source")).where(own & F.col("is_latest")).first().file_path
     stays = before.where(own).agg(F.min("chromosome")).first()[0]
     rows = wh.inputs.qtl_raw.where((F.col("file_path") == path) & F.col("snp_id").startswith(f"{stays}_"))
     # A variant id and a cohort made up for the test: both rows are refused.

@@ -81,9 +81,9 @@ def test_gene_ids_stay_when_the_annotation_grows(spark):
 def test_overrides_load_files_without_a_tissue(spark):
     wh = Warehouse(spark, data_dir("sf0.001"))
     before, refused = wh.table("fact_qtl"), wh.table("qtl_load_rejects")
-    files = wh.table("qtl_file_inventory").where("n_matches <> 1 and source_id is not null")
-    one = files.orderBy("file_path", F.desc("delivered_at")).first()
-    known = wh.table("qtl_file_inventory").where(f"is_latest and source_id = {one.source_id}").orderBy("tissue_id").first()
+    files = wh.table("qtl_file_inventory")
+    one = files.where("n_matches <> 1").orderBy("file_path", F.desc("delivered_at")).first()
+    known = files.where(F.col("is_latest") & (F.col("source_name") == one.source_name)).orderBy("tissue_id").first()
     # The second override names a file that has a tissue already, and does nothing.
     overrides = spark.createDataFrame([(one.file_path, 99), (known.file_path, 98)], "file_path string, tissue_id int")
     added = reload.load_overridden_files(wh, overrides)
