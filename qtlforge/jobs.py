@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qtlforge.plans import analysis, dimensions as dims, eqtls, loci, maintenance, qtl_load
+from qtlforge.plans import analysis, dimensions as dims, eqtls, loci, maintenance, profiles, qtl_load
 from qtlforge.plans.reload import reload_failed_samples as _reload_failed_samples, reload_redelivered_tissues as _reload_redelivered_tissues
 from qtlforge.plans.warehouse import Warehouse, warehouse_for
 
@@ -294,6 +294,10 @@ trait_tissue_enrichment = _analysis("trait_tissue_enrichment", loci)
 gwas_expression_smr = _analysis("gwas_expression_smr", loci)
 colocalise_gwas_qtls = _analysis("colocalise_gwas_qtls", loci)
 prioritise_trait_genes = _analysis("prioritise_trait_genes", loci)
+check_sample_tissues = _analysis("check_sample_tissues", profiles)
+coexpressed_genes = _analysis("coexpressed_genes", profiles)
+normalise_expression = _analysis("normalise_expression", profiles)
+tissue_marker_genes = _analysis("tissue_marker_genes", profiles)
 
 
 def browse_region(spark: SparkSession, tables_dir: str, chromosome: int = 7, start: int = 41_000_000, end: int = 42_000_000) -> DataFrame:

@@ -41,13 +41,11 @@ def tested_associations(wh: Warehouse) -> DataFrame:
 def adjusted_pvalues(rows: DataFrame, family: list[str], p: str, name: str = "qvalue") -> DataFrame:
     """Add the Benjamini-Hochberg adjusted value of ``p`` over all rows of a family.
 
-    Only distinct p-values are put in order, so that equal ones share their rank."""
-    counts = rows.groupBy(*family, p).agg(F.count(F.lit(1)).alias("_n"))
-    up = Window.partitionBy(*family).orderBy(p)
-    ranked = counts.withColumns({"_rank": F.sum("_n").over(up), "_all": F.sum("_n").over(Window.partitionBy(*family))})
+    Equal p-values share their rank.  A family has a row for each gene, so its size is bounded."""
+    up, every = Window.partitionBy(*family).orderBy(p), Window.partitionBy(*family)
+    ranked = rows.withColumns({"_rank": F.count(F.lit(1)).over(up), "_all": F.count(F.lit(1)).over(every)})
     down = Window.partitionBy(*family).orderBy(F.desc(p))
-    adjusted = F.min(F.col(p) * F.col("_all") / F.col("_rank")).over(down)
-    return rows.join(ranked.select(*family, p, adjusted.alias(name)), [*family, p])
+    return ranked.withColumn(name, F.min(F.col(p) * F.col("_all") / F.col("_rank")).over(down)).drop("_rank", "_all")
 
 
 def discover_egenes(wh: Warehouse) -> DataFrame:

@@ -20,8 +20,9 @@ STATUS_OK = "ok"
 DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def _number(cell: str) -> F.Column:
-    return F.when(F.col(cell).rlike(DECIMAL), F.col(cell).try_cast("double"))
+def number_of(cell: F.Column) -> F.Column:
+    """The number in a matrix cell, null if there is none."""
+    return F.when(cell.rlike(DECIMAL), cell.try_cast("double"))
 
 
 def unpivot_expression(gene_lines: DataFrame, samples: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def unpivot_expression(gene_lines: DataFrame, samples: DataFrame) -> DataFrame:
     ).where(F.col("_pos") >= 2)
     cols = samples.select("file_path", F.col("sample_pos").alias("_pos"), "sample_id")
     return cells.join(cols, ["file_path", "_pos"], "inner").select(
-        "file_path", "ensembl_id", "gene_symbol", "sample_id", _number("_value").alias("rpkm")
+        "file_path", "ensembl_id", "gene_symbol", "sample_id", number_of(F.col("_value")).alias("rpkm")
     )
 
 
@@ -95,7 +96,7 @@ def expression_cells(matched: DataFrame, resolved_samples: DataFrame) -> DataFra
     cells = matched.select(
         "file_path", "gene_id", F.posexplode(F.split(F.col("line"), TAB, -1)).alias("sample_pos", "_value")
     ).where(F.col("sample_pos") >= 2)
-    rpkm = _number("_value")
+    rpkm = number_of(F.col("_value"))
     finite = rpkm.isNotNull() & (F.abs(rpkm) != F.lit(float("inf")))
     return (
         cells.join(resolved_samples, ["file_path", "sample_pos"], "inner")

@@ -336,6 +336,11 @@ class Warehouse:
         cells = expr.expression_cells(self.matched_gene_lines(), self.resolved_samples(self.table("sample_tissue_map")))
         self.publish("fact_expr", cells, prepare=layout_fact_expr)
 
+    def _build_gene_profiles(self) -> None:
+        from qtlforge.plans.profiles import gene_profiles
+
+        self.publish("gene_profiles", gene_profiles(self.table("fact_expr"), self.table("dim_gene")))
+
     def failed_samples(self) -> DataFrame:
         """Matrix samples the expression load could not resolve, with the reason."""
         return self.table("sample_tissue_map").where(F.col("status") != expr.STATUS_OK)
