@@ -57,6 +57,8 @@ def _measures(key: str, text: str, source: str) -> list[Column]:
 
 def _planned(rows: DataFrame, work: Workspace, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """Per source its size, target, whole copies, and the threshold (``found``) for one more."""
+    if most != int(most):
+        raise ValueError("texts are taken as a whole, so the most copies must be a whole number")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = work.save(targets.withColumn("copies", whole).withColumns({"left": F.col("target") - F.col("copies") * F.col("source_size"), "found": F.lit(0).cast("long")}))

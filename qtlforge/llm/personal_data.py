@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qtlforge.llm.spans import SPANS, SPANS_ARROW, free
+from qtlforge.llm.spans import SPANS, SPANS_ARROW, Taken
 
 KINDS = ("email", "ip", "card", "phone", "name")
 SLICE = 256  # Texts turned into Python strings at a time.
@@ -113,9 +113,9 @@ def candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, i
         found += [(m.start(), 3, m.end()) for m in _LOCAL_PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 12]
     found += [(m.start(), 4, m.end()) for m in _NAME.finditer(text)]
     out: list[tuple[int, int, int]] = []
-    taken, at = [(a, b) for a, _, b in base], 0
+    taken, at = Taken((a, b) for a, _, b in base), 0
     for start, kind, end in sorted(found):
-        if start >= at and free(start, end, taken):
+        if start >= at and taken.free(start, end):
             out.append((start, kind, end))
             at = end
     return out

@@ -95,7 +95,7 @@ def _place(key: str, text: str) -> F.Column:
     return F.coalesce(F.col(key).cast("long"), F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text), 2))
 
 
-_STRETCH = np.dtype([("gram", np.uint32), ("count", np.uint8), ("whole", np.uint64), ("doc", np.int64), ("start", np.uint32)])
+_STRETCH = np.dtype([("gram", np.uint32), ("count", np.uint16), ("whole", np.uint64), ("doc", np.int64), ("start", np.uint32)])
 
 
 def _cut_to_blocks(docs: DataFrame, length: int, blocks: int) -> DataFrame:
@@ -279,6 +279,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     one.  Texts without a key come after all others.  Rows that repeat a key must
     repeat the text; they count as one text.  Other columns are not read.
     """
+    if not GRAM <= length < 1 << 16:
+        raise ValueError(f"strings must have {GRAM} to 65535 bytes")
     work = Workspace(docs.sparkSession, "repeats")
     texts = docs.select(_place(key, text).alias("doc"), F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qtlforge.llm.spans import SPANS, SPANS_ARROW, free
+from qtlforge.llm.spans import SPANS, SPANS_ARROW, Taken
 
 KINDS = ("assign", "access", "hex", "secret")
 SLICE = 256  # Texts turned into Python strings at a time.
 PASSAGES = 4000  # Passages trained on.
 AROUND = 48  # Characters on each side of a string that belong to its passage.
+LONGEST = 2400  # Characters of a passage that training looks at together,
+TOGETHER = 128  # and tokens; longer ones are cut.
 BITS = 14  # Features are hashed to 2**BITS weights for each tag.
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -206,12 +208,11 @@ def learn_secrets(docs: DataFrame, text: str = "text", rows: int = PASSAGES) ->
             out = []
             for t in texts:
                 base, seen = None, None
-                for start, end in passages(t):
-                    if end - start > 50 * AROUND:
-                        continue  # tables of figures
+                pieces = ((a, min(a + LONGEST, end)) for start, end in passages(t) for a in range(start, end, LONGEST))
+                for start, end in pieces:
                     if base is None:
-                        base, seen = base_spans(t), look(t)
-                    inner = [(max(a, start) - start, min(b, end) - start) for a, _, b in base if a < end and start < b]
+                        base, seen = Taken((a, b) for a, _, b in base_spans(t)), look(t)
+                    inner = [(max(a, start) - start, min(b, end) - start) for a, b in base.overlapping(start, end)]
                     out.append((t[start:end], [x for s in inner for x in s], *seen))
             if out:
                 part, inner, signs, size = zip(*out)
@@ -230,8 +231,11 @@ def learn_secrets(docs: DataFrame, text: str = "text", rows: int = PASSAGES) ->
             own = any(x < b and a < y for x, y in spans) and b - a >= 6 and (tokens[i][0] in _PART) and any(map(str.isdigit, tokens[i]))
             tags[i] = (INSIDE if last == i - 1 else BEGIN) if own else OUTSIDE
             last = i if own else last
-        if len(tokens):
-            sequences.append((token_features(tokens, (r.signs, r["size"])), tags))
+        features = token_features(tokens, (r.signs, r["size"]))
+        for k in range(0, len(tokens), TOGETHER):
+            own = tags[k : k + TOGETHER]
+            own[0] = BEGIN if own[0] == INSIDE else own[0]
+            sequences.append((features[k : k + TOGETHER], own))
     return fit_tagger(sequences)
 
 
@@ -246,7 +250,7 @@ def secrets(docs: DataFrame, tagger: Tagger, key: str = "doc_id", text: str = "t
 
     def spans_of(t: str) -> list[tuple[int, int, int, bool]]:
         base = base_spans(t)
-        taken, out = [(a, b) for a, _, b in base], [(*s, True) for s in base]
+        taken, out = Taken((a, b) for a, _, b in base), [(*s, True) for s in base]
         seen = None
         for start, end in passages(t):
             seen = seen or look(t)
@@ -254,7 +258,7 @@ def secrets(docs: DataFrame, tagger: Tagger, key: str = "doc_id", text: str = "t
             now = None
             for (a, b), tag in [*zip(places, sent.value.tags(token_features(tokens, seen))), ((0, 0), OUTSIDE)]:
                 if now and tag != INSIDE:
-                    if free(*now, [x for x in taken if x[0] < now[1] and now[0] < x[1]]):
+                    if taken.free(*now):
                         out.append((now[0], 3, now[1], False))
                     now = None
                 if tag != OUTSIDE:

@@ -7,6 +7,10 @@ then kind.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
+from itertools import accumulate
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +33,20 @@ def number_of(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s.base & (s.kind == kind))).cast("long")
 
 
-def free(start: int, end: int, taken: list[tuple[int, int]]) -> bool:
-    """Whether a span overlaps none of the taken ones."""
-    return all(end <= a or b <= start for a, b in taken)
+class Taken:
+    """Spans in order of start, which tell quickly what lies where."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.spans = sorted(spans)
+        self.starts = [a for a, _ in self.spans]
+        self.ends = list(accumulate((b for _, b in self.spans), max))  # the furthest so far
+
+    def overlapping(self, start: int, end: int) -> list[tuple[int, int]]:
+        """The spans that share a place with this one."""
+        near = self.spans[bisect_right(self.ends, start) : bisect_left(self.starts, end)]
+        return [(a, b) for a, b in near if b > start]
+
+    def free(self, start: int, end: int) -> bool:
+        """Whether a span overlaps none of them."""
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from conftest import data_dir
-from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, prefix_trie, quality_model, repeated_text, secrets, tree_bpe, url_lists, vector_search, whitening
+from qtlforge.llm import bpe, host_rules, mixing, ngram_join, personal_data, prefix_trie, quality_model, repeated_text, secrets, spans, tree_bpe, url_lists, vector_search, whitening
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size long, row string, key string, score double, host string, spans string"
@@ -427,3 +428,33 @@ def test_trie_of_hardly_any_conversations(spark):
     assert [tuple(r)[:7] for r in prefix_trie.prefix_trie(none, spark.createDataFrame([(4,)], "conv_id long")).collect()] == [(4, 0, None, 1, 0, 1, 0)]
     one = spark.createDataFrame([(4, 1, "user", "yes"), (4, 1, "user", "yes")], schema)
     assert {tuple(r)[:7] for r in prefix_trie.prefix_trie(one).collect()} == {(4, 0, None, 1, 1, 1, 0), (4, 1, 4, 1, 1, 1, 0), (4, 2, 4, 1, 0, 1, 0)}
+
+
+def test_long_texts_full_of_spans_take_time_in_proportion():
+    # Made-up addresses and credentials.
+    text = "Ann Lee (ann at) x.org, ann@x.org 10.0.0.1 token=a1b2c3d4e5 x9y8z7w6v5u4 " * 20_000
+    start = time.monotonic()
+    base = personal_data.base_spans(text)
+    found = personal_data.candidates(text, base)
+    assert len(base) == 40_000 and time.monotonic() - start < 60
+    assert all(spans.Taken((a, b) for a, _, b in base[:50]).free(a, b) for a, _, b in found[:20])
+
+
+def test_taken_spans_tell_what_is_free():
+    draw = random.Random(6)
+    every = [(a, a + draw.randint(1, 9)) for a in (draw.randint(0, 80) for _ in range(12))]
+    taken = spans.Taken(every)
+    for a in range(90):
+        for b in range(a + 1, 95):
+            hit = sorted((x, y) for x, y in every if x < b and a < y)
+            assert taken.overlapping(a, b) == hit and taken.free(a, b) == (not hit)
+
+
+def test_strings_of_any_length_are_cut(spark):
+    draw = random.Random(9)
+    shared = "".join(draw.choices("abcdefgh ", k=3000))
+    rows = [(1, "x" + shared), (2, shared + "y"), (3, shared[:900])]
+    found = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=1000)
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 3000, 3: 0}
+    with pytest.raises(ValueError):
+        repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=20)
