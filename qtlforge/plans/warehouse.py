@@ -371,14 +371,18 @@ def layout_fact_qtl(fact: DataFrame, size: int, slices: int) -> DataFrame:
     return spread.sortWithinPartitions(*folder, "build_37_pos", "gene_id").drop("_stretch")
 
 
+# Neighbouring genes that are written together.
+GENE_BIN = 64
+
+
 def layout_fact_expr(fact: DataFrame) -> DataFrame:
-    """Range-partition and sort by gene and tissue, the keys of expression
-    lookups: every file covers a narrow range of gene ids, so a lookup of a
-    few genes skips almost every file and row group.  A gene has one row per
-    sample, so no gene is a hot range."""
-    keys = ["gene_id", "tissue_id"]
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fact.repartitionByRange(n, *keys).sortWithinPartitions(*keys, "source_id", "sample_id")
+    """Bring neighbouring genes together and sort by gene and tissue, the keys of
+    expression lookups, so that a lookup of a few genes skips almost every row group.
+
+    Adaptive execution sizes the partitions by the data that reach them; the matrix is
+    unpivoted once only, as no key is sampled first."""
+    spread = fact.withColumn("_bin", F.floor(F.col("gene_id") / F.lit(GENE_BIN))).hint("rebalance", "_bin")
+    return spread.sortWithinPartitions("gene_id", "tissue_id", "source_id", "sample_id").drop("_bin")
 
 
 _REGISTRY: dict[tuple, Warehouse] = {}
