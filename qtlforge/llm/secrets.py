@@ -1,19 +1,22 @@
 """Secrets in texts, by fixed patterns and a linear-chain conditional random field.
 
 The patterns find assigned passwords, access keys and long hexadecimal strings.  The random
-field looks at every other string with a digit: it tags the tokens around it as
-the beginning of a secret, its inside or outside, from their shape, the words next to them
-and what the whole text looks like.  Viterbi's algorithm gives the best tags.
+field looks at every other string that does not read like a word: it tags the tokens around
+it as the beginning of a secret, its inside or outside, from their shape, the words next to
+them and what the whole text looks like.  Viterbi's algorithm gives the best tags.
 
 Nobody has labelled secrets, so the field is trained on what the patterns find in a
-bounded sample of passages, with numpy.  Now and then the words around are hidden from
-it, so that it learns to tell secrets by their shape too.
+bounded sample of passages, with numpy.  Those passages come again with random strings of
+other alphabets in the secrets' places, mostly without a name, since the patterns find few forms of secrets.  Now
+and then the words around are hidden, so that the field learns to tell secrets by their shape too.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -29,6 +32,9 @@ from qtlforge.llm.spans import SPANS, SPANS_ARROW, Taken
 KINDS = ("assign", "access", "hex", "secret")
 SLICE = 256  # Texts turned into Python strings at a time.
 PASSAGES = 4000  # Passages trained on.
+SHOWN = 0.3  # Share of tokens that training sees with the words around them.
+UNNAMED = 0.7  # Share of the other forms of secrets that stand without a name.
+FORMS = 5  # Times that a passage with secrets comes again with others.
 AROUND = 48  # Characters on each side of a string that belong to its passage.
 LONGEST = 2400  # Characters of a passage that training looks at together,
 TOGETHER = 128  # and tokens; longer ones are cut.
@@ -39,11 +45,21 @@ _ASSIGN = re.compile(r"(?ai:password|passwd|secret|token|api_?key)[\"']? *[:=] *
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SIGN = re.compile(r"[:=]")
-_DIGITS = re.compile(r"[0-9]+")
-_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+_STRING = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+_NO_WORD = re.compile(r"[0-9+/_=]|[a-z][A-Z]|[A-Za-z]{16}")
+_PART = frozenset(string.ascii_letters + string.digits + "+/_.=-")
+_RUNS = re.compile(r"[A-Z]+|[a-z]+|[0-9]+")
+# What generated keys and passwords are made of.
+ALPHABETS = (string.ascii_letters, string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "_-", string.ascii_uppercase + string.digits)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+|[^\sA-Za-z0-9+/_.=-]+")
 
 
+def values(text: str) -> list[tuple[int, int]]:
+    """Where the secrets themselves lie in what the patterns find, without the names before them."""
+    named = {m.start(): m.start(1) for m in _ASSIGN.finditer(text)} if _SIGN.search(text) else {}
+    return [(named[a] if KINDS[kind] == "assign" else a, b) for a, kind, b in base_spans(text)]
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of every match of the fixed patterns."""
     out = [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
@@ -55,19 +71,11 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def strings(text: str) -> Iterator[tuple[int, int]]:
-    """Strings of 8 or more letters, digits and ``+/_.=-`` that hold a digit."""
-    end = 0
-    for m in _DIGITS.finditer(text):
-        if m.start() < end:
-            continue
-        start, last = m.start(), m.end()
-        while start > end and text[start - 1] in _PART:
-            start -= 1
-        while last < len(text) and text[last] in _PART:
-            last += 1
-        end = last
-        if last - start >= 8:
-            yield start, last
+    """Strings of 8 or more letters, digits and ``+/_.=-`` that do not read like words.
+
+    They hold a digit, one of ``+/_=``, a capital after a small letter, or 16 letters in a row.
+    """
+    return (m.span() for m in _STRING.finditer(text) if _NO_WORD.search(m[0]))
 
 
 def passages(text: str) -> Iterator[tuple[int, int]]:
@@ -94,12 +102,12 @@ def look(text: str) -> tuple[int, int]:
 def _shape(token: str) -> list[str]:
     if token[0] not in _PART:
         return ["sign " + token[:3]]
-    n, counts = len(token), Counter(token[:256])
+    n, counts = len(token), Counter(token)
     size = sum(counts.values())
     entropy = -sum(c / size * math.log2(c / size) for c in counts.values())
     classes = "".join(k for k, f in (("U", str.isupper), ("l", str.islower), ("d", str.isdigit)) if any(map(f, counts)))
     marks = "".join(sorted(c for c in counts if c in "+/_.=-"))
-    return [f"kind {classes}{marks}", f"kind {classes} {min(n // 4, 10)}", f"length {min(n // 4, 10)}", f"entropy {int(entropy * 2)}", f"digits {sum(counts[c] for c in '0123456789') * 4 // size} {classes}"]
+    return [f"kind {classes}{marks}", f"kind {classes} {min(n // 4, 10)}", f"runs {len(_RUNS.findall(token)) * 8 // n}", f"entropy {int(entropy * 2)}", f"digits {sum(counts[c] for c in '0123456789') * 4 // size} {classes}"]
 
 
 def token_features(tokens: list[str], seen: tuple[int, int]) -> np.ndarray:
@@ -151,12 +159,12 @@ def fit_tagger(sequences: list[tuple[np.ndarray, np.ndarray]], turns: int = 80,
     for i, (f, t) in enumerate(sequences):
         features[i, : len(t)], gold[i, : len(t)], real[i, : len(t)] = f, t, True
     tied = real[:, 1:]
-    speed, speed_steps = np.full_like(weights, 1e-6), np.full_like(steps, 1e-6)
+    speed, speed_steps = np.full_like(weights, 1e-8), np.full_like(steps, 1e-6)
     wanted = np.zeros((3, 3))
     np.add.at(wanted, (gold[:, :-1][tied], gold[:, 1:][tied]), 1)
     for _ in range(turns):
         shown = np.ones((n, width, 11))
-        shown[:, :, 5:9] = random.random((n, width, 1)) < 0.7
+        shown[:, :, 5:9] = random.random((n, width, 1)) < SHOWN
         scores = (weights[features] * shown[..., None]).sum(2)
         scores[:, 0, INSIDE] = -1e9
         ahead = [scores[:, 0]]
@@ -200,8 +208,26 @@ def _tokens(text: str, start: int, end: int) -> tuple[list[str], list[tuple[int,
     return [m[0] for m in found], [m.span() for m in found]
 
 
+def in_other_forms(part: str, spans: list[tuple[int, int]], draw: random.Random) -> tuple[str, list[tuple[int, int]]]:
+    """A passage with random strings of one alphabet in its secrets' places, and where they lie.
+
+    Mostly the names before the secrets go too, as in ``password=``.
+    """
+    alphabet, out, places, last = draw.choice(ALPHABETS), "", [], 0
+    names = {m.start(1): m.start() for m in _ASSIGN.finditer(part)} if draw.random() < UNNAMED else {}
+    for a, b in spans:
+        out += part[last : names.get(a, a)]
+        places.append((len(out), len(out) + draw.randint(12, 48)))
+        out += "".join(draw.choices(alphabet, k=places[-1][1] - places[-1][0]))
+        last = b
+    return out + part[last:], places
+
+
 def learn_secrets(docs: DataFrame, text: str = "text", rows: int = PASSAGES) -> Tagger:
-    """Train on at most ``rows`` passages of all texts, picked by a hash; half hold a secret."""
+    """Train on at most ``rows`` passages of all texts, picked by a hash.
+
+    Half of them hold a secret, other forms of the same passages counted.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _texts(batches, 0):
@@ -211,7 +237,7 @@ def learn_secrets(docs: DataFrame, text: str = "text", rows: int = PASSAGES) ->
                 pieces = ((a, min(a + LONGEST, end)) for start, end in passages(t) for a in range(start, end, LONGEST))
                 for start, end in pieces:
                     if base is None:
-                        base, seen = Taken((a, b) for a, _, b in base_spans(t)), look(t)
+                        base, seen = Taken(values(t)), look(t)
                     inner = [(max(a, start) - start, min(b, end) - start) for a, b in base.overlapping(start, end)]
                     out.append((t[start:end], [x for s in inner for x in s], *seen))
             if out:
@@ -220,22 +246,24 @@ def learn_secrets(docs: DataFrame, text: str = "text", rows: int = PASSAGES) ->
 
     found = docs.select(text).mapInArrow(cut, "part string, inner array<int>, signs int, size int").dropDuplicates(["part"])
     order = F.xxhash64("part"), F.col("part")
-    picked = [r for some in ("size(inner) > 0", "size(inner) = 0") for r in found.where(some).orderBy(*order).limit(rows // 2).collect()]
-    sequences = []
+    shares = {"size(inner) > 0": rows // 2 // (1 + FORMS), "size(inner) = 0": rows // 2}
+    picked = [r for some, most in shares.items() for r in found.where(some).orderBy(*order).limit(most).collect()]
+    sequences, draw = [], random.Random(3)
     for r in picked:
-        tokens, places = _tokens(r.part, 0, len(r.part))
-        tags, last = np.zeros(len(tokens), int), None
         spans = list(zip(r.inner[::2], r.inner[1::2]))
-        for i, (a, b) in enumerate(places):
-            # The secret is the string itself, not the word that names it.
-            own = any(x < b and a < y for x, y in spans) and b - a >= 6 and (tokens[i][0] in _PART) and any(map(str.isdigit, tokens[i]))
-            tags[i] = (INSIDE if last == i - 1 else BEGIN) if own else OUTSIDE
-            last = i if own else last
-        features = token_features(tokens, (r.signs, r["size"]))
-        for k in range(0, len(tokens), TOGETHER):
-            own = tags[k : k + TOGETHER]
-            own[0] = BEGIN if own[0] == INSIDE else own[0]
-            sequences.append((features[k : k + TOGETHER], own))
+        forms = [(r.part, spans), *(in_other_forms(r.part, spans, draw) for _ in range(FORMS if spans else 0))]
+        for part, spans in forms:
+            tokens, places = _tokens(part, 0, len(part))
+            tags, last = np.zeros(len(tokens), int), None
+            for i, (a, b) in enumerate(places):
+                own = any(x < b and a < y for x, y in spans) and b - a >= 6 and tokens[i][0] in _PART
+                tags[i] = (INSIDE if last == i - 1 else BEGIN) if own else OUTSIDE
+                last = i if own else last
+            features = token_features(tokens, (r.signs, r["size"]))
+            for k in range(0, len(tokens), TOGETHER):
+                own = tags[k : k + TOGETHER]
+                own[0] = BEGIN if own[0] == INSIDE else own[0]
+                sequences.append((features[k : k + TOGETHER], own))
     return fit_tagger(sequences)
 
 
