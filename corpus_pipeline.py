@@ -38,6 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the kind of each piece of personal data in its place."""
     hidden = personal_data.without_personal_data(docs, personal_data.learn_spans(docs))
+    if "n_chars" not in docs.columns:
+        return hidden
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
