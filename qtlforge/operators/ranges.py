@@ -75,6 +75,25 @@ def band_join(
     return l_side.join(r_side, cond, "inner").drop(l_side[_BIN]).drop(r_side[_BIN])
 
 
+# Bins that a chromosome has for ``in_reach``; positions beyond them share the last one.
+LAST_BIN = 25_000
+
+
+def in_reach(
+    rows: DataFrame, points: DataFrame, row_chrom: str, row_pos: str, point_chrom: str, point_pos: str, radius: int
+) -> DataFrame:
+    """The rows that may lie within ``radius`` bases of a point, by bins of 10,000 bases.
+
+    Drops most rows before they are aggregated or shuffled for a band join.  A
+    chromosome has at most ``LAST_BIN`` bins, however many points there are, so the
+    distinct bins always fit a broadcast."""
+    at = F.col(point_pos).cast("bigint")
+    bins = _bins_over(F.least(at, F.lit(LAST_BIN * BAND_BIN)) - F.lit(radius), F.least(at + F.lit(radius), F.lit(LAST_BIN * BAND_BIN)), BAND_BIN)
+    near = points.where(at.isNotNull()).select(F.col(point_chrom).alias("_near_chrom"), bins.alias("_near_bin")).distinct()
+    own = F.least(_bin_of(F.col(row_pos), BAND_BIN), F.lit(LAST_BIN))
+    return rows.join(F.broadcast(near), (F.col(row_chrom) == F.col("_near_chrom")) & (own == F.col("_near_bin")), "left_semi")
+
+
 def interval_overlap_join(
     left: DataFrame,
     right: DataFrame,

@@ -26,7 +26,7 @@ from qtlforge.functions import (
 )
 from qtlforge.functions.scores import GWAS_EPS
 from qtlforge.operators.numbering import number_rows
-from qtlforge.operators.ranges import band_join, interval_overlap_join, point_in_interval_join
+from qtlforge.operators.ranges import band_join, in_reach, interval_overlap_join, point_in_interval_join
 from qtlforge.operators.ranking import TOP_TISSUES, label_top_tissues, tissue_scores
 from qtlforge.operators.stats import DENSITY_POINTS, approx_quartiles, box_plot, kernel_density
 from qtlforge.plans import gwas
@@ -339,10 +339,9 @@ def _rsid_targets(wh: Warehouse, snps: DataFrame | list[str] | None = None) -> D
     return targets.join(placed, "snp", "inner")
 
 
-def _qtl_sites(wh: Warehouse, rows: DataFrame | None = None) -> DataFrame:
+def _qtl_sites(rows: DataFrame) -> DataFrame:
     """Per variant position and gene symbol: row count and best p-value.
     Pre-aggregating shrinks the fact before any join on position."""
-    rows = _gene_rows(wh) if rows is None else rows
     return rows.groupBy("chromosome", "build_37_pos", "gene_symbol").agg(
         F.count(F.lit(1)).alias("_n"), F.min("pvalue").alias("_minp")
     )
@@ -357,10 +356,10 @@ def genes_near_snp(wh: Warehouse, radius: int = SNP_RADIUS, snps: DataFrame | li
     """Gene symbols with an eQTL within ``radius`` bases of each rsID of the
     uploads, or of the given ``snps``."""
     placed = _rsid_targets(wh, snps).select("snp", F.col("chromosome").alias("s_chrom"), F.col("pos").alias("s_pos"))
-    rows = _gene_rows(wh)
+    rows = in_reach(_gene_rows(wh), placed, "chromosome", "build_37_pos", "s_chrom", "s_pos", radius)
     if snps is not None:
         rows = rows.where(_rows_near(placed, radius))
-    pairs = band_join(placed, _qtl_sites(wh, rows), "s_chrom", "s_pos", "chromosome", "build_37_pos", radius)
+    pairs = band_join(placed, _qtl_sites(rows), "s_chrom", "s_pos", "chromosome", "build_37_pos", radius)
     return pairs.select("snp", "gene_symbol").distinct()
 
 
@@ -390,7 +389,8 @@ def qtls_near_gwas_snps(wh: Warehouse, radius: int = SNP_RADIUS) -> DataFrame:
     positions = wh.table("gwas_located").select(
         "study", F.col("chromosome").alias("g_chrom"), F.col("pos").alias("g_pos")
     ).distinct()
-    pairs = band_join(positions, _qtl_sites(wh), "g_chrom", "g_pos", "chromosome", "build_37_pos", radius)
+    rows = in_reach(_gene_rows(wh), positions, "chromosome", "build_37_pos", "g_chrom", "g_pos", radius)
+    pairs = band_join(positions, _qtl_sites(rows), "g_chrom", "g_pos", "chromosome", "build_37_pos", radius)
     return pairs.groupBy("study", F.col("g_chrom").alias("chromosome"), F.col("g_pos").alias("pos")).agg(
         F.sum("_n").alias("n_qtls"), F.count_distinct("gene_symbol").alias("n_genes"), F.min("_minp").alias("min_qtl_pvalue")
     )

@@ -101,41 +101,56 @@ def _with_variant(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[c.alias(f"v_{k}") for k, c in parsed.items()])
 
 
-def load_qtl(qtl_raw: DataFrame, inventory: DataFrame, dim_gene: DataFrame) -> DataFrame:
-    """fact_qtl rows: latest deliveries of resolved files, p < 0.1, valid
-    variants, one row per dim_gene row with the same unversioned id."""
-    rows = considered_rows(qtl_raw, inventory).where(F.col("tissue_id").isNotNull())
-    rows = _with_variant(rows.where(F.col("pvalue") < F.lit(LOAD_MAX_P))).where(F.col("v_valid"))
-    genes = dim_gene.select("gene_id", F.col("ensembl_id").alias("_gene_key"))
-    joined = rows.join(genes, gene_key(rows["ensembl_id"]) == genes["_gene_key"], "inner")
-    return joined.select(
-        "gene_id",
+def parsed_rows(qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every row with p < 0.1 of the considered files, its variant parsed once, with the
+    ``reason`` why the load refuses it: no_tissue, ambiguous_tissue, no_source (a cohort that
+    the source dimension does not hold; only if the inventory has source ids) or
+    bad_variant.  Rows that are loaded have none.
+
+    A row carries only what its destination needs: the parsed variant, or the id as delivered."""
+    rows = _with_variant(considered_rows(qtl_raw, inventory).where(F.col("pvalue") < F.lit(LOAD_MAX_P)))
+    if "source_id" not in rows.columns:
+        rows = rows.withColumn("source_id", F.lit(0).cast("tinyint"))
+    reason = (
+        F.when(F.col("tissue_id").isNull(), F.when(F.col("n_matches") == 0, F.lit("no_tissue")).otherwise(F.lit("ambiguous_tissue")))
+        .when(F.col("source_id").isNull(), F.lit("no_source"))
+        .when(~F.col("v_valid"), F.lit("bad_variant"))
+    )
+    return rows.withColumn("reason", reason).select(
         "tissue_id",
         F.col("v_chromosome").alias("chromosome"),
         F.col("v_build_37_pos").alias("build_37_pos"),
         F.col("v_A1").alias("A1"),
         F.col("v_A2").alias("A2"),
-        "beta",
-        "tstat",
-        "pvalue",
-        "source_id",
+        "beta", "tstat", "pvalue", "source_id", "ensembl_id",
+        *(F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("file_path", "delivered_at", "snp_id")),
+        "reason",
     )
 
 
+def fact_rows(parsed: DataFrame, dim_gene: DataFrame) -> DataFrame:
+    """fact_qtl rows: those that nothing speaks against, one per dim_gene row with the
+    same unversioned id."""
+    genes = dim_gene.select("gene_id", F.col("ensembl_id").alias("_gene_key"))
+    rows = parsed.where(F.col("reason").isNull())
+    joined = rows.join(genes, gene_key(rows["ensembl_id"]) == genes["_gene_key"], "inner")
+    return joined.select("gene_id", "tissue_id", "chromosome", "build_37_pos", "A1", "A2", "beta", "tstat", "pvalue", "source_id")
+
+
+def refused_rows(parsed: DataFrame) -> DataFrame:
+    """The rows that the load refuses, as delivered, with the reason."""
+    refused = parsed.where(F.col("reason").isNotNull())
+    return refused.select("file_path", "delivered_at", "ensembl_id", "snp_id", "pvalue", "reason")
+
+
+def load_qtl(qtl_raw: DataFrame, inventory: DataFrame, dim_gene: DataFrame) -> DataFrame:
+    """fact_qtl rows of the latest deliveries of resolved files."""
+    return fact_rows(parsed_rows(qtl_raw, inventory), dim_gene)
+
+
 def qtl_load_rejects(qtl_raw: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Rows the load refuses (p < 0.1 rows of considered files), with the
-    reason: no_tissue, ambiguous_tissue, no_source (a cohort that the source
-    dimension does not hold; only if the inventory has source ids) or bad_variant."""
-    rows = _with_variant(considered_rows(qtl_raw, inventory).where(F.col("pvalue") < F.lit(LOAD_MAX_P)))
-    reason = (
-        F.when(F.col("tissue_id").isNull(), F.when(F.col("n_matches") == 0, F.lit("no_tissue")).otherwise(F.lit("ambiguous_tissue")))
-        .when(F.col("source_id").isNull() if "source_id" in inventory.columns else F.lit(False), F.lit("no_source"))
-        .when(~F.col("v_valid"), F.lit("bad_variant"))
-    )
-    return (
-        rows.select("file_path", "delivered_at", "ensembl_id", "snp_id", "pvalue", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    """Rows of the considered files that the load refuses, with the reason."""
+    return refused_rows(parsed_rows(qtl_raw, inventory))
 
 
 LOAD_STEPS = ["raw", "latest_delivery", "p_below_0_1", "tissue_resolved", "variant_parsed", "fact"]

@@ -36,7 +36,7 @@ from qtlforge.plans import dimensions as dims
 from qtlforge.plans import expression as expr
 from qtlforge.plans import qtl_load
 from qtlforge.session import shared_dir
-from qtlforge.sources.tables import file_marks, Inputs, Notes, table_path
+from qtlforge.sources.tables import file_marks, Inputs, Notes, remove_folder, table_path
 
 
 def _view_sql(df: DataFrame, path: str) -> str:
@@ -283,11 +283,17 @@ class Warehouse:
             slice_ = F.coalesce(F.concat_ws("/", "source_id", "tissue_id").isin([f"{s}/{t}" for s, t in late]), F.lit(False))
             inventory = inventory.withColumn("is_latest", F.col("is_latest") & ~slice_)
         slices = {k: (self._loads, at) for k, at in found.items() if k not in late}
-        fact = qtl_load.load_qtl(qtl_raw, inventory.where(F.col("source_id").isNotNull()), self.table("dim_gene"))
+        # Written once, so that the fact and the refused rows need no second look at the delivery.
+        path = f"{self.root}/_parsed/load={self._loads}-{uuid.uuid4().hex}"
+        parsed = qtl_load.parsed_rows(qtl_raw, inventory)
+        parsed.write.parquet(path)
+        parsed = self.spark.read.schema(parsed.schema).parquet(path)
+        fact = qtl_load.fact_rows(parsed, self.table("dim_gene"))
         laid_out = layout_fact_qtl(fact, _stored_bytes(qtl_raw), len(slices))
         laid_out.write.partitionBy("source_id", "tissue_id", "chromosome").parquet(f"{self.root}/fact_qtl_slices/load={self._loads}")
         self._slices |= slices
-        self._write_rejects(qtl_load.qtl_load_rejects(qtl_raw, inventory), inventory, slices)
+        self._write_rejects(qtl_load.refused_rows(parsed), inventory, slices)
+        remove_folder(self.spark, path)
         if whole := self._paths.pop("fact_qtl", None):
             self._paths[f"fact_qtl@load{self._loads}"] = whole
         self._show_slices(fact.schema)

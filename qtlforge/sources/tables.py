@@ -27,6 +27,12 @@ def file_marks(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(marks))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder, on any file system; only for tables that the caller wrote itself."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 class Notes:
     """A folder of small numbered text files, on any file system; the newest one counts.
 
@@ -81,15 +87,18 @@ class Inputs:
         raise AttributeError(name)
 
 
+# Bytes of new files that one batch of a stream takes, about, however much waits.
+BATCH_BYTES = 64 << 30
+
+
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files landing in the folder ``path``.
 
     A file source watches a folder; when ``path`` is a single local file, the
     stream watches its folder for that file name only.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(os.path.abspath(path))
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from qtlforge.operators.numbering import number_rows
-from qtlforge.operators.ranges import band_join, interval_overlap_join, point_in_interval_join
+from qtlforge.operators.ranges import band_join, in_reach, interval_overlap_join, point_in_interval_join
 from qtlforge.operators.stats import approx_quartiles, box_plot, kernel_density
 
 
@@ -58,6 +58,17 @@ def test_band_join_matches_brute_force(spark):
     assert got == want
 
 
+def test_rows_in_reach_of_a_point_are_all_kept(spark):
+    rng = random.Random(12)
+    far = 2_000_000_000  # beyond the last bin
+    rows = [(i, rng.choice([1, 2]), rng.randint(0, 900_000)) for i in range(500)] + [(900, 1, far), (901, 1, None), (902, None, 5)]
+    points = [(1, rng.randint(0, 900_000)) for _ in range(12)] + [(1, far + 30), (1, 249_999_990), (2, None), (1, 20)]
+    r_df, p_df = spark.createDataFrame(rows, "a int, rc int, rp int"), spark.createDataFrame(points, "pc int, pp int")
+    kept = Counter(r.a for r in in_reach(r_df, p_df, "rc", "rp", "pc", "pp", 50).collect())
+    near = {i for i, c, at in rows if at is not None and any(c == pc and pp is not None and abs(at - pp) <= 50 for pc, pp in points)}
+    assert near <= kept.keys() and max(kept.values()) == 1 and len(kept) < len(rows) / 2
+
+
 def test_interval_overlap_join_gives_each_pair_once(spark):
     rng = random.Random(5)
     a, b = _intervals(rng, 60), _intervals(rng, 60)
