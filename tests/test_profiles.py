@@ -103,6 +103,16 @@ def test_partners_of_every_gene(spark, monkeypatch):
         assert all(a[0] == b[1] for a, b in zip(found.get(gene, []), best) if sum(abs(c - b[0]) < 3e-9 for c, _ in every) == 1)
 
 
+def test_genes_are_not_copied_for_each_block_that_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "BLOCK", 16)
+    rows = [(g, 1, 0, f"s{s}", float(g * s % 7)) for g in range(100) for s in range(5)]
+    genes = spark.createDataFrame([(g, f"E{g:02d}") for g in range(100)], "gene_id int, ensembl_id string")
+    found = profiles.coexpressed_genes(Tables(gene_profiles=profiles.gene_profiles(_cells(spark, rows), genes)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "FlatMapCoGroups" not in plan
+    assert found.select("ensembl_id").distinct().count() > 16
+
+
 def test_normal_scores(spark):
     cells = [(1, [0.5, 9.0, 9.0, 20.0]), (2, [0.6, 1.0, 1.0, 1.0]), (3, [0.7, 0.0, 0.0, 0.0]), (4, [0.05, 0.0, 0.1, 0.1])]
     rows = [(g, 1, 1, f"s{i}", v) for g, values in cells for i, v in enumerate(values)]
