@@ -47,7 +47,8 @@ def start_gwas_lead_stream(
     tables.create()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tables.write("leads", batch_id, batch.coalesce(1))
+        # A shuffle of the few leads; coalesced, one task would hold the state of all partitions.
+        tables.write("leads", batch_id, batch.repartition(1))
 
     writer = (
         leads.writeStream.outputMode("complete")

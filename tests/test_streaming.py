@@ -19,6 +19,7 @@ import pyarrow.parquet as pq
 
 from qtlforge import jobs
 from qtlforge.plans.warehouse import warehouse_for
+from qtlforge.streaming.batch_tables import BatchTables
 from qtlforge.streaming.expression_stream import current_fact_expr, start_expression_stream
 from qtlforge.streaming.gwas_leads import current_leads, start_gwas_lead_stream
 from qtlforge.streaming.qtl_stream import current_fact_qtl, current_rejects, start_qtl_stream
@@ -74,6 +75,21 @@ def test_gwas_leads_survive_restart(spark):
     assert_same_rows(current_leads(spark, out).toPandas(), jobs.region_lead_snps(spark, FOLDER).toPandas())
 
 
+def test_gwas_leads_update_each_part_of_the_state_in_its_own_task(spark, monkeypatch):
+    landing, out, checkpoint = _scratch()
+    _land(landing, [_table("gwas_stats")], 0)
+    wh, plans, write = warehouse_for(spark, FOLDER), [], BatchTables.write
+
+    def noted(self, table, batch_id, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(self, table, batch_id, rows)
+
+    monkeypatch.setattr(BatchTables, "write", noted)
+    _run(start_gwas_lead_stream(spark, landing, wh.inputs.snp_positions, wh.inputs.search_regions, out, checkpoint))
+    # Without a shuffle, the one task that writes the leads would also hold the whole state.
+    assert plans and all("Repartition 1, true" in plan for plan in plans)
+
+
 def test_qtl_stream_replaces_slices_and_survives_restart(spark):
     rows = _table("qtl_raw")
     keys = rows.select(["file_path", "delivered_at"]).to_pylist()
