@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from statistics import NormalDist
 
 import numpy as np
@@ -125,6 +126,16 @@ def test_normal_scores(spark):
     assert found[2, 2, "s0"] == 0
 
 
+def test_normal_scores_shuffle_no_sample_names(spark):
+    rows = [(g, 1, 0, f"s{s}", float(g + s)) for g in range(5) for s in range(4)]
+    found = profiles.normalise_expression(Tables(fact_expr=_cells(spark, rows)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    # Besides the short list of samples, values are shuffled by gene, by sample number, and by gene.
+    of_values = [keys for keys in shuffles if "gene_id" in keys or "at#" in keys]
+    assert len(of_values) == 3 and not any("sample_id" in keys for keys in of_values)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_marker_genes(spark, folder):
     cells = jobs.load_expression_matrix(spark, data_dir(folder)).toPandas()
